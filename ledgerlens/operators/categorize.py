@@ -35,31 +35,28 @@ def first_match_category(desc: Column | str, taxonomy: Taxonomy = TAXONOMY,
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body``, so a large expression that
-    is used several times is not copied into the plan several times."""
-    return F.transform(F.array(value), lambda v: body(v))[0]
-
-
 def _best(candidates: list[Column], default: str, default_confidence: float,
           floor: float = 0.0) -> Column:
     """struct(category, confidence) of the candidate struct(s, c) with the greatest
-    s above ``floor``; the earlier candidate wins a tie; none above gives the default."""
-    init = F.struct(F.lit(floor).alias("s"), F.lit(default).alias("c"), F.lit(False).alias("hit"))
-    arr = F.array(*[F.struct(x["s"].alias("s"), x["c"].alias("c"), F.lit(True).alias("hit"))
-                    for x in candidates])
-    return F.aggregate(
-        arr, init,
-        lambda acc, x: F.when(x["s"] > acc["s"], x).otherwise(acc),
-        lambda acc: F.struct(acc["c"].alias("category"),
-                             F.when(acc["hit"], acc["s"]).otherwise(F.lit(default_confidence))
-                             .alias("confidence")))
+    s above ``floor``; the earlier candidate wins a tie; none above gives the default.
+
+    ``greatest`` over struct(s, -position, c) picks the best in generated code; the
+    candidates must be built from column references, not from large expressions.
+    """
+    ranked = [F.struct(x["s"].alias("s"), F.lit(-i).alias("p"), x["c"].alias("c"))
+              for i, x in enumerate(candidates)]
+    best = F.greatest(*ranked) if len(ranked) > 1 else ranked[0]
+    return F.when(best["s"] > floor, F.struct(best["c"].alias("category"),
+                                              best["s"].alias("confidence"))) \
+        .otherwise(F.struct(F.lit(default).alias("category"),
+                            F.lit(default_confidence).alias("confidence")))
 
 
 def scored_category(normalized: Column | str, taxonomy: Taxonomy = TAXONOMY,
                     default: str = "other", default_confidence: float = 0.1) -> Column:
     """struct(category, confidence): share of each category's keywords found in the
-    normalized text; the best share wins, the earlier category on a tie."""
+    normalized text; the best share wins, the earlier category on a tie.
+    ``normalized`` should name a column (see ``with_categories``)."""
     text = _c(normalized)
     scored = []
     for cat, keywords in taxonomy:
@@ -69,25 +66,28 @@ def scored_category(normalized: Column | str, taxonomy: Taxonomy = TAXONOMY,
     return _best(scored, default, default_confidence)
 
 
-def prototype_category(normalized: Column | str,
+def text_tokens(normalized: Column | str) -> Column:
+    """Distinct non-empty tokens of a normalized text."""
+    return F.array_distinct(F.filter(F.split(_c(normalized), " "), lambda t: t != ""))
+
+
+def prototype_category(tokens: Column | str,
                        prototypes: Sequence[tuple[str, str]] = CATEGORY_PROTOTYPES,
                        default: str = "other", default_confidence: float = 0.1) -> Column:
     """struct(category, confidence) of the prototype sentence most similar to the
     text. Texts and prototypes are embedded as binary bags of words, so the cosine
-    is |A n B| / sqrt(|A| |B|) over distinct tokens. Without any shared token the
-    result is the default."""
-    def body(tokens: Column) -> Column:
-        n = F.size(tokens)
-        sims = []
-        for cat, sentence in prototypes:
-            proto = sorted(set(sentence.lower().split()))
-            shared = F.size(F.array_intersect(tokens, F.array(*[F.lit(w) for w in proto])))
-            cos = F.when(n > 0, shared.cast("double") / F.sqrt(n.cast("double") * len(proto))) \
-                .otherwise(F.lit(0.0))
-            sims.append(F.struct(cos.alias("s"), F.lit(cat).alias("c")))
-        return _best(sims, default, default_confidence)
-    tokens = F.array_distinct(F.filter(F.split(_c(normalized), " "), lambda t: t != ""))
-    return let(tokens, body)
+    is |A n B| / sqrt(|A| |B|) over distinct tokens (``text_tokens``). Without any
+    shared token the result is the default."""
+    tokens = _c(tokens)
+    n = F.size(tokens)
+    sims = []
+    for cat, sentence in prototypes:
+        proto = sorted(set(sentence.lower().split()))
+        shared = F.size(F.array_intersect(tokens, F.array(*[F.lit(w) for w in proto])))
+        cos = F.when(n > 0, shared.cast("double") / F.sqrt(n.cast("double") * len(proto))) \
+            .otherwise(F.lit(0.0))
+        sims.append(F.struct(cos.alias("s"), F.lit(cat).alias("c")))
+    return _best(sims, default, default_confidence)
 
 
 def vector_prototype_category(vec: Column | str, prototypes: Sequence[tuple[str, Sequence[float]]],
@@ -95,66 +95,69 @@ def vector_prototype_category(vec: Column | str, prototypes: Sequence[tuple[str,
     """struct(category, confidence) of the most cosine-similar prototype vector, for
     descriptions that already carry an embedding column (array<float>). Vectors of
     another length or of zero norm give the default."""
-    def body(v: Column) -> Column:
-        vnorm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x))
-        sims = []
-        for cat, pv in prototypes:
-            pnorm = float(sum(x * x for x in pv)) ** 0.5
-            parr = F.array(*[F.lit(float(x)) for x in pv])
-            dot = F.aggregate(F.zip_with(v, parr, lambda a, b: a * b), F.lit(0.0),
-                              lambda acc, x: acc + x)
-            ok = (vnorm > 0) & (F.size(v) == len(pv)) & F.lit(pnorm > 0)
-            cos = F.when(ok, dot / (vnorm * F.lit(pnorm or 1.0))).otherwise(F.lit(-2.0))
-            sims.append(F.struct(cos.alias("s"), F.lit(cat).alias("c")))
-        return _best(sims, default, default_confidence, floor=-2.0)
-    return let(_c(vec), body)
-
-
-def ensemble_category(rule: Column, embedding: Column | None = None,
+    v = _c(vec)
+    vnorm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x))
+    sims = []
+    for cat, pv in prototypes:
+        pnorm = float(sum(x * x for x in pv)) ** 0.5
+        parr = F.array(*[F.lit(float(x)) for x in pv])
+        dot = F.aggregate(F.zip_with(v, parr, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+        ok = (vnorm > 0) & (F.size(v) == len(pv)) & F.lit(pnorm > 0)
+        cos = F.when(ok, dot / (vnorm * F.lit(pnorm or 1.0))).otherwise(F.lit(-2.0))
+        sims.append(F.struct(cos.alias("s"), F.lit(cat).alias("c")))
+    return _best(sims, default, default_confidence, floor=-2.0)
+
+
+def ensemble_category(rule: Column | str, embedding: Column | None = None,
                       agree_threshold: float = 0.5, rule_weight: float = 0.4) -> Column:
     """struct(category, confidence) combining a rule and an embedding result.
 
     Agreeing results both above ``agree_threshold`` blend their confidences;
     otherwise the more confident wins and the embedding wins a tie. Without an
-    embedding model the embedding result is ('other', 0.1).
+    embedding model the embedding result is ('other', 0.1). ``rule`` and
+    ``embedding`` should name columns.
+    """
+    r = _c(rule)
+    e = embedding if embedding is not None else \
+        F.struct(F.lit("other").alias("category"), F.lit(0.1).alias("confidence"))
+    rc, ec = r["confidence"], e["confidence"]
+    agree = (r["category"] == e["category"]) & (rc > agree_threshold) & (ec > agree_threshold)
+    blended = F.struct(r["category"].alias("category"),
+                       (rc * rule_weight + ec * (1 - rule_weight)).alias("confidence"))
+    pick_rule = F.struct(r["category"].alias("category"), rc.alias("confidence"))
+    pick_emb = F.struct(e["category"].alias("category"), ec.alias("confidence"))
+    return F.when(agree, blended).when(rc > ec, pick_rule).otherwise(pick_emb)
+
+
+def with_categories(df: DataFrame, desc: str = "description", taxonomy: Taxonomy = TAXONOMY,
+                    embedding: Column | None = None, threshold: float = 0.3,
+                    prefix: str = "") -> DataFrame:
+    """Add, in stages so each step is computed once per row:
+
+    * ``{prefix}rule``: the scored rule result struct(category, confidence)
+    * ``{prefix}ensemble``: the ensemble result struct(category, confidence)
+    * ``{prefix}smart``: the ensemble result, or ('other', 0) for invalid text
+    * ``{prefix}ledger_category``: ensemble category when its confidence exceeds
+      ``threshold``, else the first-match rule
     """
-    if embedding is None:
-        embedding = F.struct(F.lit("other").alias("category"), F.lit(0.1).alias("confidence"))
-
-    def body(pair: Column) -> Column:
-        r, e = pair["r"], pair["e"]
-        rc, ec = r["confidence"], e["confidence"]
-        agree = (r["category"] == e["category"]) & (rc > agree_threshold) & (ec > agree_threshold)
-        blended = F.struct(r["category"].alias("category"),
-                           (rc * rule_weight + ec * (1 - rule_weight)).alias("confidence"))
-        pick_rule = F.struct(r["category"].alias("category"), rc.alias("confidence"))
-        pick_emb = F.struct(e["category"].alias("category"), ec.alias("confidence"))
-        return F.when(agree, blended).when(rc > ec, pick_rule).otherwise(pick_emb)
-    return let(F.struct(rule.alias("r"), embedding.alias("e")), body)
-
-
-def ledger_category(desc: Column | str, taxonomy: Taxonomy = TAXONOMY,
-                    embedding: Column | None = None, threshold: float = 0.3) -> Column:
-    """The ledger's category: the ensemble result when its confidence exceeds
-    ``threshold``, else the first-match rule."""
-    ens = ensemble_category(scored_category(normalized_text(desc), taxonomy), embedding)
-    return let(ens, lambda e: F.when(e["confidence"] > threshold, e["category"]).otherwise(
-        first_match_category(desc, taxonomy)))
+    norm = f"{prefix}__norm"
+    staged = df.withColumn(norm, normalized_text(desc))
+    staged = staged.withColumn(f"{prefix}rule", scored_category(norm, taxonomy))
+    staged = staged.withColumn(f"{prefix}ensemble", ensemble_category(f"{prefix}rule", embedding))
+    ens = F.col(f"{prefix}ensemble")
+    return staged.withColumns({
+        f"{prefix}smart": F.when(is_valid_text(desc), ens).otherwise(
+            F.struct(F.lit("other").alias("category"), F.lit(0.0).alias("confidence"))),
+        f"{prefix}ledger_category": F.when(ens["confidence"] > threshold, ens["category"])
+        .otherwise(first_match_category(desc, taxonomy)),
+    }).drop(norm)
 
 
 def categorize_ensemble(df: DataFrame, desc: str = "description",
                         embedding: Column | None = None) -> DataFrame:
     """Adds category, confidence, rule_category and rule_confidence."""
-    staged = df.withColumn("__rule", scored_category(normalized_text(desc)))
-    staged = staged.withColumn("__ens", ensemble_category(F.col("__rule"), embedding))
+    staged = with_categories(df, desc, embedding=embedding, prefix="__c")
     return staged.withColumns({
-        "category": F.col("__ens.category"), "confidence": F.col("__ens.confidence"),
-        "rule_category": F.col("__rule.category"), "rule_confidence": F.col("__rule.confidence"),
-    }).drop("__rule", "__ens")
-
-
-def smart_category(desc: Column | str, embedding: Column | None = None) -> Column:
-    """The ensemble result for valid text; ('other', 0) for invalid text."""
-    ens = ensemble_category(scored_category(normalized_text(desc)), embedding)
-    return F.when(is_valid_text(desc), ens).otherwise(
-        F.struct(F.lit("other").alias("category"), F.lit(0.0).alias("confidence")))
+        "category": F.col("__censemble.category"), "confidence": F.col("__censemble.confidence"),
+        "rule_category": F.col("__crule.category"), "rule_confidence": F.col("__crule.confidence"),
+    }).drop("__crule", "__censemble", "__csmart", "__cledger_category")

@@ -17,17 +17,23 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 1 << 20
 
 
-def running_total(df: DataFrame, by: Sequence[str], order: str, value: Column | str,
-                  out: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over rows of the same ``by`` key with
-    ``order`` up to and including this row. ``order`` is a unique integer column
-    within the key (an id or a line number)."""
+def running_total(df: DataFrame, by: Sequence[str], order: str | Sequence[str], value: Column | str,
+                  out: str, block_size: int = DEFAULT_BLOCK, block: Column | None = None) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over rows of the same ``by`` key up to and
+    including this row in ``order``.
+
+    Rows are cut into blocks: by default ``floor(order / block_size)`` of a single
+    integer order column, or the given ``block`` expression, which must be
+    non-decreasing in ``order`` (for example the day of a time column).
+    """
     by = list(by)
+    order = [order] if isinstance(order, str) else list(order)
     value = F.col(value) if isinstance(value, str) else value
     blk = "__blk"
-    staged = df.withColumns({blk: F.floor(F.col(order) / F.lit(block_size)), "__v": value})
-    inner = Window.partitionBy(*by, blk).orderBy(order).rowsBetween(Window.unboundedPreceding,
-                                                                     Window.currentRow)
+    block = block if block is not None else F.floor(F.col(order[0]) / F.lit(block_size))
+    staged = df.withColumns({blk: block, "__v": value})
+    inner = Window.partitionBy(*by, blk).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                      Window.currentRow)
     staged = staged.withColumn("__in", F.sum("__v").over(inner))
     blocks = staged.groupBy(*by, blk).agg(F.sum("__v").alias("__bt"))
     before = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)

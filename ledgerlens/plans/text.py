@@ -33,16 +33,16 @@ def categorize_first_match(spark: SparkSession, data_dir: str, basic: bool = Fal
 
 
 def categorize_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = stored_txns(spark, data_dir).select(
-        "id", ct.scored_category(normalized_text("description")).alias("r")).select(
-        "id", "r.category", "r.confidence")
+    staged = stored_txns(spark, data_dir).withColumn("__n", normalized_text("description"))
+    out = staged.withColumn("r", ct.scored_category("__n")).select("id", "r.category", "r.confidence")
     return conform(out, "id bigint, category string, confidence double")
 
 
 def categorize_by_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest category prototype in a bag-of-words embedding of the normalized text."""
-    out = stored_txns(spark, data_dir).select(
-        "id", ct.prototype_category(normalized_text("description")).alias("r")).select(
+    staged = stored_txns(spark, data_dir).withColumn(
+        "__t", ct.text_tokens(normalized_text("description")))
+    out = staged.withColumn("r", ct.prototype_category("__t")).select(
         "id", "r.category", "r.confidence")
     return conform(out, "id bigint, category string, confidence double")
 
@@ -54,14 +54,15 @@ def categorize_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categorize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = stored_txns(spark, data_dir).select(
-        "id", ct.ledger_category("description").alias("category"))
+    out = ct.with_categories(stored_txns(spark, data_dir)).select(
+        "id", F.col("ledger_category").alias("category"))
     return conform(out, "id bigint, category string")
 
 
 def _smart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger(spark, data_dir).withColumn("__s", ct.smart_category("description")).withColumns({
-        "smart_category": F.col("__s.category"), "smart_confidence": F.col("__s.confidence")})
+    return ct.with_categories(ledger(spark, data_dir), prefix="__c").withColumns({
+        "smart_category": F.col("__csmart.category"),
+        "smart_confidence": F.col("__csmart.confidence")})
 
 
 def smart_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +99,7 @@ def category_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = stored_txns(spark, data_dir).select(
-        "id", st.lexicon_sentiment("description").alias("s")).select("id", "s.*")
+    out = st.lexicon_sentiment(stored_txns(spark, data_dir), out="s").select("id", "s.*")
     return conform(out, "id bigint, sentiment string, confidence double, polarity double, "
                         "subjectivity double")
 
