@@ -19,16 +19,6 @@ def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return cf.monthly_cash_flow(ledger(spark, data_dir))
 
 
-MONTHLY_CASH_FLOW_SQL = """
-SELECT user_id, CAST(date_trunc('month', date) AS DATE) AS month,
-       sum(CASE WHEN transaction_type = 'deposit' THEN amount ELSE 0 END) AS income,
-       sum(CASE WHEN transaction_type = 'withdrawal' THEN amount ELSE 0 END) AS expenses,
-       sum(CASE WHEN transaction_type = 'deposit' THEN amount ELSE 0 END)
-         - sum(CASE WHEN transaction_type = 'withdrawal' THEN amount ELSE 0 END) AS net_flow
-FROM stored_txns GROUP BY 1, 2
-"""
-
-
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, expenses and net flow per owner and month that has rows."""
     return conform(monthly(spark, data_dir),
