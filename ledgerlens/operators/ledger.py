@@ -35,3 +35,18 @@ def ledger_view(stored: DataFrame) -> DataFrame:
 def expense_rows(ledger: DataFrame) -> DataFrame:
     """Rows that spend money: ``withdrawal > 0``."""
     return ledger.filter(F.col("withdrawal") > 0)
+
+
+def recurring_flags(ledger: DataFrame, by: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """(id, recurring): true for every row whose (key, description, deposit,
+    withdrawal) occurs at least twice; NULL texts are equal, case matters.
+
+    Repeats are counted by a partially-aggregated group-by and joined back
+    NULL-safely, instead of a window that would sort every row of a key together.
+    """
+    keys = [*by, "description", "deposit", "withdrawal"]
+    groups = (ledger.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+              .filter(F.col("__n") > 1).drop("__n").withColumn("__rec", F.lit(True)))
+    cond = [ledger[k].eqNullSafe(groups[k]) for k in keys]
+    return ledger.join(groups, cond, "left").select(
+        ledger["id"], F.coalesce(groups["__rec"], F.lit(False)).alias("recurring"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.schema import conform
 from ledgerlens.operators import filters as fl
 from ledgerlens.operators.cashflow import trailing_window
+from ledgerlens.operators.ledger import recurring_flags
 from ledgerlens.operators.sequence import running_total, sequence_number
 from ledgerlens.plans.cashflow import ledger
 from ledgerlens.sources.tables import read_table, stored_txns
@@ -32,19 +33,8 @@ def order_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_recurring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True for every row whose (owner, description, deposit, withdrawal) occurs twice or more.
-
-    The repeats are counted by a partially-aggregated group-by and joined back
-    (NULL-safe), instead of a window that would sort every row of a key together.
-    """
-    led = ledger(spark, data_dir)
-    keys = ["user_id", "description", "deposit", "withdrawal"]
-    groups = (led.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-              .filter(F.col("__n") > 1).drop("__n").withColumn("__rec", F.lit(True)))
-    cond = [led[k].eqNullSafe(groups[k]) for k in keys]
-    out = led.join(groups, cond, "left").select(
-        led["id"], F.coalesce(groups["__rec"], F.lit(False)).alias("recurring"))
-    return conform(out, "id bigint, recurring boolean")
+    """True for every row whose (owner, description, deposit, withdrawal) occurs twice or more."""
+    return conform(recurring_flags(ledger(spark, data_dir)), "id bigint, recurring boolean")
 
 
 def ledger_head_tail(spark: SparkSession, data_dir: str, n: int = 5, end: str = "head") -> DataFrame:

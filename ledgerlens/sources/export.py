@@ -16,8 +16,8 @@ from ledgerlens.functions.schema import STORE_COLUMNS, conform, parse_columns
 from ledgerlens.operators.filters import category_predicate, date_range_predicate
 
 # Options that make CSV round-trip exactly: RFC 4180 quoting (quotes doubled),
-# quoted line breaks, NULL as an empty field and "" as a quoted empty field.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+# quoted line breaks, NULL written as an empty field and "" as a quoted empty field.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "multiLine": "true",
                "encoding": "UTF-8"}
 
@@ -37,8 +37,14 @@ def export_csv(df: DataFrame, path: str, columns: Sequence[str] = ()) -> str:
     return path
 
 
+# Reading back: an unquoted empty field is NULL and a quoted one ("") the empty
+# string. The parser reports unquoted empty fields as the null marker, so a marker
+# that no text contains keeps the two apart.
+_READ_NULL = {"nullValue": "\u0001", "emptyValue": ""}
+
+
 def read_csv_export(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(ddl).csv(path)
+    return spark.read.options(**CSV_OPTIONS).options(**_READ_NULL).schema(ddl).csv(path)
 
 
 def export_json(df: DataFrame, path: str) -> str:
@@ -101,7 +107,7 @@ def read_formatted(spark: SparkSession, path: str, fmt: str, encoding: str = "UT
                               "amount decimal(18,2), transaction_type string, category string") -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
-    opts = dict(CSV_OPTIONS, sep="," if fmt == "csv" else "\t", encoding=encoding)
+    opts = dict(CSV_OPTIONS, sep="," if fmt == "csv" else "\t", encoding=encoding, **_READ_NULL)
     return spark.read.options(**opts).schema(_ddl(parse_columns(ddl))).csv(path)
 
 

@@ -54,6 +54,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 def start_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     stream = (spark.readStream.schema(FILE_COLUMNS).option("maxFilesPerTrigger", files_per_batch)
+              .option("recursiveFileLookup", "true")
               .parquet(landing_dir))
     writer = (stream.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, out_dir))
               .option("checkpointLocation", checkpoint_dir))

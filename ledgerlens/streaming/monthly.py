@@ -24,6 +24,7 @@ def start_monthly_stream(spark: SparkSession, source_dir: str, out_dir: str, che
                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the stream over Parquet files of store rows arriving in ``source_dir``."""
     stream = (spark.readStream.schema(STORE_COLUMNS).option("maxFilesPerTrigger", files_per_batch)
+              .option("recursiveFileLookup", "true")
               .parquet(source_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
