@@ -7,6 +7,7 @@ text (separators ``/ - .``) is read by position. The clock is never used.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -16,9 +17,37 @@ from ledgerlens.functions.rules import DATE_FORMATS
 
 _RUN = r"(\d+)[/.\-](\d+)[/.\-](\d+)"
 
+# A cheap necessary condition on the text's shape for each pattern letter group, so
+# that a pattern is only tried on text it could match; parse attempts that fail
+# are far costlier than a regular-expression test.
+_SHAPE_PARTS = [("yyyy", r"\d{4,}"), ("MMMM", r"[^\W\d_]+"), ("MMM", r"[^\W\d_]+"), ("MM", r"\d{1,2}"),
+                ("dd", r"\d{1,2}"), ("M", r"\d{1,2}"), ("d", r"\d{1,2}"), ("H", r"\d{1,2}"),
+                ("mm", r"\d{2}"), ("ss", r"\d{2}"), ("SSSSSS", r"\d{1,9}")]
 
-def _try(text: Column, fmt: str) -> Column:
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+
+def format_shape(fmt: str) -> str:
+    """A regular expression that every text matching the pattern ``fmt`` matches."""
+    out, i = [], 0
+    while i < len(fmt):
+        if fmt[i] == "'":
+            j = fmt.index("'", i + 1)
+            out.append(re.escape(fmt[i + 1:j]))
+            i = j + 1
+            continue
+        for token, rx in _SHAPE_PARTS:
+            if fmt.startswith(token, i):
+                out.append(rx)
+                i += len(token)
+                break
+        else:
+            out.append(r"\s+" if fmt[i] == " " else re.escape(fmt[i]))
+            i += 1
+    return "(?U)^" + "".join(out) + "$"
+
+
+def _try(text: Column, fmt: str, guard: bool = False) -> Column:
+    parsed = F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    return F.when(text.rlike(format_shape(fmt)), parsed) if guard else parsed
 
 
 def _ymd(y: Column, m: Column, d: Column) -> Column:
@@ -53,7 +82,7 @@ def parse_date(cell: Column | str, formats: Sequence[str] = DATE_FORMATS,
     """TIMESTAMP_NTZ of a date cell, or NULL when it cannot be read."""
     cell = F.col(cell) if isinstance(cell, str) else cell
     text = F.trim(cell)
-    tries = [_try(text, f) for f in formats]
+    tries = [_try(text, f, guard=True) for f in formats]
     if fallback:
         tries.append(fallback_date(text))
     return F.when(text.isNull() | (text == ""), F.lit(None).cast("timestamp_ntz")).otherwise(

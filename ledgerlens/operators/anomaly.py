@@ -6,9 +6,9 @@ Plan, all on Spark:
    most ``trees * sample_size`` of them. Hash choice makes the sample
    independent of partitioning.
 2. Grow: ``applyInPandas`` per owner builds ``trees`` trees, each on
-   ``sample_size`` rows picked from the pool by a per-tree hash; splits use a
-   generator seeded from (owner, tree), so the forest is reproducible. The model
-   is a small node table (owner, tree, node, feature, threshold, left, right, size).
+   ``sample_size`` rows picked from the pool by a per-tree hash, all trees level
+   by level in vectorized steps; splits come from a generator seeded by the
+   owner, so the forest is reproducible. The model is a small node table.
 3. Score: an owner that fits one task is scored where it was grown. A larger
    owner's rows are salted into groups of bounded size, its node table is
    replicated to each salt, and ``cogroup().applyInPandas`` scores every group
@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 OWNER = ("user_id",)
-NODE_SCHEMA = ("user_id bigint, tree int, node int, feature int, threshold double, left int, "
-               "right int, size bigint")
+NODE_SCHEMA = ("user_id bigint, node int, feature int, threshold double, left int, right int, "
+               "size bigint")
 EULER = 0.5772156649015329
 
 
@@ -41,33 +41,6 @@ def average_path(n: np.ndarray | float) -> np.ndarray:
     return out
 
 
-def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
-    """Nodes (feature, threshold, left, right, size) of one isolation tree."""
-    nodes: list[list] = []
-    stack = [(np.arange(len(x)), 0, -1, 0)]
-    while stack:
-        idx, depth, parent, side = stack.pop()
-        me = len(nodes)
-        nodes.append([-1, 0.0, -1, -1, len(idx)])
-        if parent >= 0:
-            nodes[parent][2 + side] = me
-        if depth >= max_depth or len(idx) <= 1:
-            continue
-        sub = x[idx]
-        lo, hi = sub.min(axis=0), sub.max(axis=0)
-        free = np.flatnonzero(hi > lo)
-        if free.size == 0:
-            continue
-        f = int(free[rng.integers(free.size)])
-        t = float(rng.uniform(lo[f], hi[f]))
-        nodes[me][0], nodes[me][1] = f, t
-        left = idx[sub[:, f] < t]
-        right = idx[sub[:, f] >= t]
-        stack.append((right, depth + 1, me, 1))
-        stack.append((left, depth + 1, me, 0))
-    return [tuple(n) for n in nodes]
-
-
 def _tree_hash(keys: np.ndarray, tree: int) -> np.ndarray:
     """A per-tree pseudo-random order of row keys (SplitMix64 finalizer)."""
     with np.errstate(over="ignore"):
@@ -78,46 +51,92 @@ def _tree_hash(keys: np.ndarray, tree: int) -> np.ndarray:
 
 
 def _forest(x_pool: np.ndarray, keys: np.ndarray, owner: int, trees: int, sample_size: int,
-            seed: int) -> list[np.ndarray]:
-    """Grow ``trees`` trees on per-tree hash samples of the pool; each tree is an
-    array of rows (feature, threshold, left, right, size)."""
-    psi = min(sample_size, len(keys))
+            seed: int) -> np.ndarray:
+    """Grow ``trees`` isolation trees at once, level by level.
+
+    Each tree takes the ``sample_size`` pool rows first in its own hash order.
+    Returns one node table (feature, threshold, left, right, size) for all trees;
+    node t (t < trees) is the root of tree t; leaves have feature -1.
+    """
+    n = len(keys)
+    psi = min(sample_size, n)
     depth = max(1, math.ceil(math.log2(max(psi, 2))))
-    out = []
-    for t in range(trees):
-        rng = np.random.default_rng([seed, (owner >> 32) & 0xFFFFFFFF, owner & 0xFFFFFFFF, t])
-        pick = np.lexsort((keys, _tree_hash(keys, t)))[:psi]
-        out.append(np.array(_grow_tree(x_pool[pick], rng, depth), dtype=float))
-    return out
+    picks = [np.lexsort((keys, _tree_hash(keys, t)))[:psi] for t in range(trees)]
+    x = x_pool[np.concatenate(picks)]
+    node = np.repeat(np.arange(trees), psi)
+    rng = np.random.default_rng([seed, (owner >> 32) & 0xFFFFFFFF, owner & 0xFFFFFFFF])
+    feat = np.full(trees, -1, dtype=np.int64)
+    thr = np.zeros(trees)
+    left = np.full(trees, -1, dtype=np.int64)
+    right = np.full(trees, -1, dtype=np.int64)
+    size = np.full(trees, psi, dtype=np.int64)
+    frontier = np.arange(trees)
+    for _ in range(depth):
+        if frontier.size == 0:
+            break
+        n_nodes = len(feat)
+        lo = np.full((n_nodes, 2), np.inf)
+        hi = np.full((n_nodes, 2), -np.inf)
+        np.minimum.at(lo, node, x)
+        np.maximum.at(hi, node, x)
+        lo_f, hi_f = lo[frontier], hi[frontier]
+        spread = hi_f > lo_f
+        splittable = (size[frontier] > 1) & spread.any(axis=1)
+        split = frontier[splittable]
+        if split.size == 0:
+            break
+        choice = rng.random(split.size)
+        both = spread[splittable].all(axis=1)
+        f = np.where(both, (choice < 0.5).astype(np.int64), np.argmax(spread[splittable], axis=1))
+        a = lo_f[splittable][np.arange(split.size), f]
+        b = hi_f[splittable][np.arange(split.size), f]
+        t = a + rng.random(split.size) * (b - a)
+        first_child = n_nodes + 2 * np.arange(split.size)
+        feat[split], thr[split] = f, t
+        left[split], right[split] = first_child, first_child + 1
+        feat = np.concatenate([feat, np.full(2 * split.size, -1, dtype=np.int64)])
+        thr = np.concatenate([thr, np.zeros(2 * split.size)])
+        left = np.concatenate([left, np.full(2 * split.size, -1, dtype=np.int64)])
+        right = np.concatenate([right, np.full(2 * split.size, -1, dtype=np.int64)])
+        # move the samples of split nodes to their children
+        where = np.full(n_nodes, -1, dtype=np.int64)
+        where[split] = np.arange(split.size)
+        k = where[node]
+        moving = k >= 0
+        go_right = x[moving, f[k[moving]]] >= t[k[moving]]
+        node[moving] = first_child[k[moving]] + go_right
+        counts = np.bincount(node, minlength=len(feat)).astype(np.int64)
+        size = np.concatenate([size, counts[n_nodes:]])
+        frontier = np.arange(n_nodes, len(feat))
+    return np.column_stack([feat, thr, left, right, size]).astype(float)
 
 
 def _pool(pdf: pd.DataFrame, pool_size: int) -> pd.DataFrame:
     return pdf.sort_values(["__h", "id"], kind="stable").head(pool_size)
 
 
-def _score(forest: list[np.ndarray], x: np.ndarray) -> np.ndarray:
-    """Isolation score of each row of ``x`` (vectorized traversal of every tree)."""
+def _score(nodes: np.ndarray, trees: int, x: np.ndarray) -> np.ndarray:
+    """Isolation score of each row of ``x`` over the node table of ``_forest``."""
+    feat = nodes[:, 0].astype(np.int64)
+    thr = nodes[:, 1]
+    left, right = nodes[:, 2].astype(np.int64), nodes[:, 3].astype(np.int64)
+    size = nodes[:, 4]
     total = np.zeros(len(x))
-    psi = 1.0
-    for tree in forest:
-        feat = tree[:, 0].astype(np.int64)
-        thr, left, right, size = tree[:, 1], tree[:, 2].astype(np.int64), \
-            tree[:, 3].astype(np.int64), tree[:, 4]
-        psi = float(size[0])
-        cur = np.zeros(len(x), dtype=np.int64)
+    for t in range(trees):
+        cur = np.full(len(x), t, dtype=np.int64)
         depth = np.zeros(len(x))
         active = feat[cur] >= 0
         while active.any():
             rows = np.flatnonzero(active)
-            node = cur[rows]
-            go_right = x[rows, feat[node]] >= thr[node]
-            cur[rows] = np.where(go_right, right[node], left[node])
+            nd = cur[rows]
+            go_right = x[rows, feat[nd]] >= thr[nd]
+            cur[rows] = np.where(go_right, right[nd], left[nd])
             depth[rows] += 1
             active = feat[cur] >= 0
         total += depth + average_path(size[cur])
-    mean_path = total / max(len(forest), 1)
+    psi = float(size[0]) if len(size) else 1.0
     norm = float(average_path(np.array([psi]))[0]) or 1.0
-    return np.power(2.0, -mean_path / norm)
+    return np.power(2.0, -(total / max(trees, 1)) / norm)
 
 
 def _grow_and_score(trees: int, sample_size: int, seed: int):
@@ -125,11 +144,11 @@ def _grow_and_score(trees: int, sample_size: int, seed: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         owner = int(pdf["user_id"].iloc[0])
         pool = _pool(pdf, trees * sample_size)
-        forest = _forest(pool[["deposit", "withdrawal"]].to_numpy(dtype=float),
-                         pool["id"].to_numpy(dtype=np.int64), owner, trees, sample_size, seed)
+        nodes = _forest(pool[["deposit", "withdrawal"]].to_numpy(dtype=float),
+                        pool["id"].to_numpy(dtype=np.int64), owner, trees, sample_size, seed)
         x = pdf[["deposit", "withdrawal"]].to_numpy(dtype=float)
         return pd.DataFrame({"id": pdf["id"].to_numpy(dtype=np.int64),
-                             "anomaly_score": _score(forest, x)})
+                             "anomaly_score": _score(nodes, trees, x)})
     return run
 
 
@@ -138,27 +157,26 @@ def _grow_nodes(trees: int, sample_size: int, seed: int):
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         owner = int(pdf["user_id"].iloc[0])
         pool = _pool(pdf, trees * sample_size)
-        forest = _forest(pool[["deposit", "withdrawal"]].to_numpy(dtype=float),
-                         pool["id"].to_numpy(dtype=np.int64), owner, trees, sample_size, seed)
-        parts = []
-        for t, tree in enumerate(forest):
-            parts.append(pd.DataFrame({
-                "user_id": owner, "tree": t, "node": np.arange(len(tree)),
-                "feature": tree[:, 0].astype(np.int32), "threshold": tree[:, 1],
-                "left": tree[:, 2].astype(np.int32), "right": tree[:, 3].astype(np.int32),
-                "size": tree[:, 4].astype(np.int64)}))
-        return pd.concat(parts, ignore_index=True)
+        nodes = _forest(pool[["deposit", "withdrawal"]].to_numpy(dtype=float),
+                        pool["id"].to_numpy(dtype=np.int64), owner, trees, sample_size, seed)
+        return pd.DataFrame({
+            "user_id": owner, "node": np.arange(len(nodes), dtype=np.int32),
+            "feature": nodes[:, 0].astype(np.int32), "threshold": nodes[:, 1],
+            "left": nodes[:, 2].astype(np.int32), "right": nodes[:, 3].astype(np.int32),
+            "size": nodes[:, 4].astype(np.int64)})
     return grow
 
 
-def _score_nodes(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-    if rows.empty or nodes.empty:
-        return pd.DataFrame({"id": pd.Series(dtype="int64"), "anomaly_score": pd.Series(dtype=float)})
-    forest = [tree[["feature", "threshold", "left", "right", "size"]].to_numpy(dtype=float)
-              for _, tree in nodes.sort_values(["tree", "node"]).groupby("tree", sort=True)]
-    x = rows[["deposit", "withdrawal"]].to_numpy(dtype=float)
-    return pd.DataFrame({"id": rows["id"].to_numpy(dtype=np.int64),
-                         "anomaly_score": _score(forest, x)})
+def _score_nodes(trees: int):
+    def score(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or nodes.empty:
+            return pd.DataFrame({"id": pd.Series(dtype="int64"), "anomaly_score": pd.Series(dtype=float)})
+        table = nodes.sort_values("node")[["feature", "threshold", "left", "right", "size"]].to_numpy(
+            dtype=float)
+        x = rows[["deposit", "withdrawal"]].to_numpy(dtype=float)
+        return pd.DataFrame({"id": rows["id"].to_numpy(dtype=np.int64),
+                             "anomaly_score": _score(table, trees, x)})
+    return score
 
 
 def isolation_scores(ledger: DataFrame, trees: int = 100, sample_size: int = 256, seed: int = 42,
@@ -194,7 +212,7 @@ def isolation_scores(ledger: DataFrame, trees: int = 100, sample_size: int = 256
              .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.col("__salts") - 1)))
              .drop("__salts"))
     large = (salted.groupBy(*by, "__salt").cogroup(model.groupBy(*by, "__salt"))
-             .applyInPandas(_score_nodes, out_schema))
+             .applyInPandas(_score_nodes(trees), out_schema))
     scored = small.unionByName(large)
     return scored.join(base.select("id", *by), "id", "inner")
 

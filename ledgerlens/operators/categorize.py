@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.keywords import keyword_hits
 from ledgerlens.functions.rules import CATEGORY_PROTOTYPES, TAXONOMY
 from ledgerlens.functions.text import is_valid_text, normalized_text
 
@@ -23,9 +24,10 @@ def _c(col: Column | str) -> Column:
 
 
 def first_match_category(desc: Column | str, taxonomy: Taxonomy = TAXONOMY,
-                         default: str = "other") -> Column:
-    """First category in order with a keyword inside the lower-cased raw text."""
-    low = F.lower(_c(desc))
+                         default: str = "other", lowered: bool = False) -> Column:
+    """First category in order with a keyword inside the lower-cased raw text
+    (``lowered``: the column is already lower-cased)."""
+    low = _c(desc) if lowered else F.lower(_c(desc))
     expr = None
     for cat, keywords in taxonomy:
         hit = F.lit(False)
@@ -40,30 +42,48 @@ def _best(candidates: list[Column], default: str, default_confidence: float,
     """struct(category, confidence) of the candidate struct(s, c) with the greatest
     s above ``floor``; the earlier candidate wins a tie; none above gives the default.
 
-    ``greatest`` over struct(s, -position, c) picks the best in generated code; the
-    candidates must be built from column references, not from large expressions.
+    The best score is a numeric ``greatest``; the category is the first candidate
+    equal to it. Candidates should be built from column references.
     """
-    ranked = [F.struct(x["s"].alias("s"), F.lit(-i).alias("p"), x["c"].alias("c"))
-              for i, x in enumerate(candidates)]
-    best = F.greatest(*ranked) if len(ranked) > 1 else ranked[0]
-    return F.when(best["s"] > floor, F.struct(best["c"].alias("category"),
-                                              best["s"].alias("confidence"))) \
+    scores = [x["s"] for x in candidates]
+    top = F.greatest(*scores) if len(scores) > 1 else scores[0]
+    cat = None
+    for x in candidates:
+        cat = F.when(x["s"] == top, x["c"]) if cat is None else cat.when(x["s"] == top, x["c"])
+    return F.when(top > floor, F.struct(cat.alias("category"), top.alias("confidence"))) \
         .otherwise(F.struct(F.lit(default).alias("category"),
                             F.lit(default_confidence).alias("confidence")))
 
 
+def keyword_scores(normalized: Column | str, taxonomy: Taxonomy = TAXONOMY) -> list[Column]:
+    """Per category, the share of its keywords found in the normalized text."""
+    text = _c(normalized)
+    out = []
+    for _, keywords in taxonomy:
+        hits = sum((F.when(text.contains(kw), 1).otherwise(0) for kw in keywords), F.lit(0))
+        out.append(hits.cast("double") / float(len(keywords)))
+    return out
+
+
 def scored_category(normalized: Column | str, taxonomy: Taxonomy = TAXONOMY,
                     default: str = "other", default_confidence: float = 0.1) -> Column:
     """struct(category, confidence): share of each category's keywords found in the
     normalized text; the best share wins, the earlier category on a tie.
-    ``normalized`` should name a column (see ``with_categories``)."""
-    text = _c(normalized)
-    scored = []
-    for cat, keywords in taxonomy:
-        hits = sum((F.when(text.contains(kw), 1).otherwise(0) for kw in keywords), F.lit(0))
-        score = hits.cast("double") / float(len(keywords))
-        scored.append(F.struct(score.alias("s"), F.lit(cat).alias("c")))
-    return _best(scored, default, default_confidence)
+    For large inputs prefer ``add_scored_category``, which stages the scores."""
+    scores = keyword_scores(normalized, taxonomy)
+    return _best([F.struct(sc.alias("s"), F.lit(cat).alias("c"))
+                  for sc, (cat, _) in zip(scores, taxonomy)], default, default_confidence)
+
+
+def add_scored_category(df: DataFrame, normalized: str, out: str, taxonomy: Taxonomy = TAXONOMY,
+                        default: str = "other", default_confidence: float = 0.1) -> DataFrame:
+    """Add ``out`` = ``scored_category`` with the per-category scores computed once
+    as columns, so that choosing the best works on column references."""
+    names = [f"{out}__s{i}" for i in range(len(taxonomy))]
+    staged = df.withColumns(dict(zip(names, keyword_scores(normalized, taxonomy))))
+    best = _best([F.struct(F.col(n).alias("s"), F.lit(cat).alias("c"))
+                  for n, (cat, _) in zip(names, taxonomy)], default, default_confidence)
+    return staged.withColumn(out, best).drop(*names)
 
 
 def text_tokens(normalized: Column | str) -> Column:
@@ -129,6 +149,22 @@ def ensemble_category(rule: Column | str, embedding: Column | None = None,
     return F.when(agree, blended).when(rc > ec, pick_rule).otherwise(pick_emb)
 
 
+def taxonomy_keywords(taxonomy: Taxonomy) -> tuple[list[str], list[list[int]]]:
+    """(distinct keywords, per category the indices of its keywords)."""
+    words: list[str] = []
+    index: dict[str, int] = {}
+    per_cat = []
+    for _, keywords in taxonomy:
+        ids = []
+        for kw in keywords:
+            if kw not in index:
+                index[kw] = len(words)
+                words.append(kw)
+            ids.append(index[kw])
+        per_cat.append(sorted(set(ids)))
+    return words, per_cat
+
+
 def with_categories(df: DataFrame, desc: str = "description", taxonomy: Taxonomy = TAXONOMY,
                     embedding: Column | None = None, threshold: float = 0.3,
                     prefix: str = "") -> DataFrame:
@@ -139,18 +175,46 @@ def with_categories(df: DataFrame, desc: str = "description", taxonomy: Taxonomy
     * ``{prefix}smart``: the ensemble result, or ('other', 0) for invalid text
     * ``{prefix}ledger_category``: ensemble category when its confidence exceeds
       ``threshold``, else the first-match rule
+
+    Keyword occurrences in the raw and the normalized text are found in one pass
+    each (``functions.keywords``); scores and choices are Spark expressions.
     """
-    norm = f"{prefix}__norm"
-    staged = df.withColumn(norm, normalized_text(desc))
-    staged = staged.withColumn(f"{prefix}rule", scored_category(norm, taxonomy))
+    words, per_cat = taxonomy_keywords(taxonomy)
+    hits = keyword_hits(words)
+    raw, norm = f"{prefix}__raw_hits", f"{prefix}__norm_hits"
+    staged = df.withColumns({raw: hits(F.lower(F.col(desc))), norm: hits(normalized_text(desc))})
+    score_cols = {f"{prefix}__s{i}": F.size(F.array_intersect(F.col(norm), F.array(*[F.lit(j) for j in ids])))
+                  .cast("double") / float(len(kws))
+                  for i, (ids, (_, kws)) in enumerate(zip(per_cat, taxonomy))}
+    staged = staged.withColumns(score_cols)
+    rule = _best([F.struct(F.col(n).alias("s"), F.lit(cat).alias("c"))
+                  for n, (cat, _) in zip(score_cols, taxonomy)], "other", 0.1)
+    first = None
+    for ids, (cat, _) in zip(per_cat, taxonomy):
+        hit = F.arrays_overlap(F.col(raw), F.array(*[F.lit(j) for j in ids]))
+        first = F.when(hit, F.lit(cat)) if first is None else first.when(hit, F.lit(cat))
+    first = first.otherwise(F.lit("other")) if first is not None else F.lit("other")
+    staged = staged.withColumns({f"{prefix}rule": rule, f"{prefix}__first": first})
     staged = staged.withColumn(f"{prefix}ensemble", ensemble_category(f"{prefix}rule", embedding))
     ens = F.col(f"{prefix}ensemble")
     return staged.withColumns({
         f"{prefix}smart": F.when(is_valid_text(desc), ens).otherwise(
             F.struct(F.lit("other").alias("category"), F.lit(0.0).alias("confidence"))),
         f"{prefix}ledger_category": F.when(ens["confidence"] > threshold, ens["category"])
-        .otherwise(first_match_category(desc, taxonomy)),
-    }).drop(norm)
+        .otherwise(F.col(f"{prefix}__first")),
+    }).drop(raw, norm, f"{prefix}__first", *score_cols)
+
+
+def with_first_match(df: DataFrame, desc: str = "description", taxonomy: Taxonomy = TAXONOMY,
+                     out: str = "category") -> DataFrame:
+    """Add ``out`` = first category in order with a keyword in the lower-cased text."""
+    words, per_cat = taxonomy_keywords(taxonomy)
+    staged = df.withColumn("__raw_hits", keyword_hits(words)(F.lower(F.col(desc))))
+    first = None
+    for ids, (cat, _) in zip(per_cat, taxonomy):
+        hit = F.arrays_overlap(F.col("__raw_hits"), F.array(*[F.lit(j) for j in ids]))
+        first = F.when(hit, F.lit(cat)) if first is None else first.when(hit, F.lit(cat))
+    return staged.withColumn(out, first.otherwise(F.lit("other"))).drop("__raw_hits")
 
 
 def categorize_ensemble(df: DataFrame, desc: str = "description",

@@ -46,12 +46,15 @@ def top_words(df: DataFrame, k: int = 20, by: Sequence[str] = OWNER) -> DataFram
 
 def word_cloud_weights(df: DataFrame, k: int = 100, by: Sequence[str] = OWNER,
                        stop_words: Sequence[str] | None = None) -> DataFrame:
-    """Top ``k`` normalized words per key, weight = count / the key's top count."""
-    stop_words = english_stop_words() if stop_words is None else stop_words
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    toks = F.filter(F.split(normalized_text("description"), " "),
-                    lambda t: (t != "") & ~F.array_contains(stop, t))
-    top = top_k_tokens(df.select(*by, F.explode(toks).alias("token")), k, by)
+    """Top ``k`` normalized words per key, weight = count / the key's top count.
+    Stop words are removed by a broadcast anti-join of the (small) list."""
+    stop_words = english_stop_words() if stop_words is None else list(stop_words)
+    toks = F.filter(F.split(normalized_text("description"), " "), lambda t: t != "")
+    tokens = df.select(*by, F.explode(toks).alias("token"))
+    if stop_words:
+        stop = df.sparkSession.createDataFrame([(w,) for w in sorted(set(stop_words))], "token string")
+        tokens = tokens.join(F.broadcast(stop), "token", "left_anti")
+    top = top_k_tokens(tokens, k, by)
     w = Window.partitionBy(*by)
     return top.withColumn("weight", F.col("n") / F.max("n").over(w))
 

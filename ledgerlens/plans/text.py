@@ -27,14 +27,13 @@ def normalize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorize_first_match(spark: SparkSession, data_dir: str, basic: bool = False) -> DataFrame:
     taxonomy = BASIC_TAXONOMY if basic else TAXONOMY
-    out = stored_txns(spark, data_dir).select(
-        "id", ct.first_match_category("description", taxonomy).alias("category"))
+    out = ct.with_first_match(stored_txns(spark, data_dir), "description", taxonomy, "category")
     return conform(out, "id bigint, category string")
 
 
 def categorize_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = stored_txns(spark, data_dir).withColumn("__n", normalized_text("description"))
-    out = staged.withColumn("r", ct.scored_category("__n")).select("id", "r.category", "r.confidence")
+    out = ct.with_categories(stored_txns(spark, data_dir), prefix="__c").select(
+        "id", "__crule.category", "__crule.confidence")
     return conform(out, "id bigint, category string, confidence double")
 
 
