@@ -77,8 +77,11 @@ def _forest(x_pool: np.ndarray, keys: np.ndarray, owner: int, trees: int, sample
         n_nodes = len(feat)
         lo = np.full((n_nodes, 2), np.inf)
         hi = np.full((n_nodes, 2), -np.inf)
-        np.minimum.at(lo, node, x)
-        np.maximum.at(hi, node, x)
+        order = np.argsort(node, kind="stable")
+        ns, xs = node[order], x[order]
+        starts = np.flatnonzero(np.r_[True, ns[1:] != ns[:-1]])
+        lo[ns[starts]] = np.minimum.reduceat(xs, starts, axis=0)
+        hi[ns[starts]] = np.maximum.reduceat(xs, starts, axis=0)
         lo_f, hi_f = lo[frontier], hi[frontier]
         spread = hi_f > lo_f
         splittable = (size[frontier] > 1) & spread.any(axis=1)
@@ -115,28 +118,35 @@ def _pool(pdf: pd.DataFrame, pool_size: int) -> pd.DataFrame:
     return pdf.sort_values(["__h", "id"], kind="stable").head(pool_size)
 
 
-def _score(nodes: np.ndarray, trees: int, x: np.ndarray) -> np.ndarray:
-    """Isolation score of each row of ``x`` over the node table of ``_forest``."""
+def _score(nodes: np.ndarray, trees: int, x: np.ndarray, chunk: int = 20_000) -> np.ndarray:
+    """Isolation score of each row of ``x`` over the node table of ``_forest``.
+
+    All trees are traversed at once for a chunk of rows (trees x rows positions),
+    one vectorized step per tree level.
+    """
     feat = nodes[:, 0].astype(np.int64)
     thr = nodes[:, 1]
     left, right = nodes[:, 2].astype(np.int64), nodes[:, 3].astype(np.int64)
     size = nodes[:, 4]
-    total = np.zeros(len(x))
-    for t in range(trees):
-        cur = np.full(len(x), t, dtype=np.int64)
-        depth = np.zeros(len(x))
-        active = feat[cur] >= 0
-        while active.any():
-            rows = np.flatnonzero(active)
-            nd = cur[rows]
-            go_right = x[rows, feat[nd]] >= thr[nd]
-            cur[rows] = np.where(go_right, right[nd], left[nd])
-            depth[rows] += 1
-            active = feat[cur] >= 0
-        total += depth + average_path(size[cur])
     psi = float(size[0]) if len(size) else 1.0
     norm = float(average_path(np.array([psi]))[0]) or 1.0
-    return np.power(2.0, -(total / max(trees, 1)) / norm)
+    out = np.empty(len(x))
+    for a in range(0, len(x), chunk):
+        xc = x[a:a + chunk]
+        m = len(xc)
+        cur = np.repeat(np.arange(trees, dtype=np.int64), m)
+        row = np.tile(np.arange(m), trees)
+        depth = np.zeros(trees * m)
+        active = np.flatnonzero(feat[cur] >= 0)
+        while active.size:
+            nd = cur[active]
+            go_right = xc[row[active], feat[nd]] >= thr[nd]
+            cur[active] = np.where(go_right, right[nd], left[nd])
+            depth[active] += 1
+            active = active[feat[cur[active]] >= 0]
+        path = (depth + average_path(size[cur])).reshape(trees, m).sum(axis=0)
+        out[a:a + chunk] = np.power(2.0, -(path / max(trees, 1)) / norm)
+    return out
 
 
 def _grow_and_score(trees: int, sample_size: int, seed: int):
