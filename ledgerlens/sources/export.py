@@ -16,10 +16,12 @@ from ledgerlens.functions.schema import STORE_COLUMNS, conform, parse_columns
 from ledgerlens.operators.filters import category_predicate, date_range_predicate
 
 # Options that make CSV round-trip exactly: RFC 4180 quoting (quotes doubled),
-# quoted line breaks, NULL written as an empty field and "" as a quoted empty field.
+# quoted line breaks, NULL written as an empty field and "" as a quoted empty field,
+# white space around values kept (Spark's writer trims it unless told not to).
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "multiLine": "true",
-               "encoding": "UTF-8"}
+               "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 DATE_STYLES = ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy", "dd-MMM-yyyy")
 COMPRESSIONS = ("none", "gzip", "bzip2")

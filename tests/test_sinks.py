@@ -21,6 +21,7 @@ def odd_store(spark):
         dict(id=2, user_id=1, description="", amount=Decimal("12345.67"), balance=Decimal("-3.50"),
              date=dt.datetime(2024, 2, 29, 23, 59, 59, 123456), sentiment_score=0.25),
         dict(id=3, user_id=2, description=None, transaction_type="deposit", is_recurring=None),
+        dict(id=4, user_id=2, description="  padded\t ", notes=" "),
     ])
 
 
@@ -52,7 +53,8 @@ def test_formatted_refuses_and_checks_encoding(spark, odd_store):
                             encoding="ASCII")
     ex.export_formatted(odd_store, base + "/tsv", fmt="tsv", date_style="dd-MMM-yyyy", compression="gzip")
     back = ex.read_formatted(spark, base + "/tsv", "tsv")
-    assert sorted(r.date for r in back.collect()) == ["01-Jan-2024", "01-Jan-2024", "29-Feb-2024"]
+    assert sorted(r.date for r in back.collect()) == ["01-Jan-2024", "01-Jan-2024", "01-Jan-2024",
+                                                      "29-Feb-2024"]
 
 
 def test_monthly_stream_survives_restart(spark):

@@ -74,3 +74,25 @@ def test_signed_amount_and_bad_dates(spark):
         stm.read_statements(df)).collect())
     assert split[0] == (1, Decimal("12.50"), Decimal("0.00"))
     assert split[3] == (4, Decimal("0.00"), Decimal("4.00"))
+
+
+def test_csv_reader_keeps_file_order_across_splits(spark, tmp_path):
+    lines = ["Date,Description,Deposits,Withdrawls,Balance"]
+    for i in range(1, 401):
+        day = 1 + (i * 7) % 28  # dates out of order on purpose
+        lines.append(f"2024-03-{day:02d},Item {i},0,{i % 9 + 1}.00,")
+    (tmp_path / "statement.csv").write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        ledger, rejected = stm.read_ledger_csv(spark, str(tmp_path))
+        rows = sorted((r.seq, r.description, r.withdrawal, r.balance) for r in ledger.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rejected.count() == 0
+    assert [r[0] for r in rows] == list(range(1, 401))
+    assert [r[1] for r in rows] == [f"Item {i}" for i in range(1, 401)]
+    run = 0
+    for _, _, wd, bal in rows:
+        run -= wd
+        assert bal == run
