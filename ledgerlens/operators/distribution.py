@@ -1,9 +1,10 @@
 """Distributions: histograms, quantiles, box statistics and summaries.
 
-Exact quantiles use ``percentile``, whose partial state is a map from value to
-count, so a key with many rows but few distinct amounts stays small. The
-approximate variants use ``percentile_approx`` and ``approx_count_distinct``,
-whose state is bounded whatever the data size.
+Exact quantiles (``exact_quantiles``) never gather a key's values in one task:
+distinct values are counted per key, cumulative counts come from a two-level
+running total over value blocks of bounded width, and each requested order
+statistic is found by an equi-join on the key followed by a range test. The
+approximate variant uses ``percentile_approx``, whose state is bounded.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ledger import expense_rows
+from ledgerlens.operators.sequence import running_total
 
 OWNER = ("user_id",)
 
@@ -50,47 +52,92 @@ def equal_width_histogram(df: DataFrame, value: str, n_bins: int = 20,
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
+BLOCK_UNITS = 1 << 16
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = OWNER,
+                    scale: int = 100, names: Sequence[str] | None = None) -> DataFrame:
+    """Per key, quantiles of ``value`` by linear interpolation between order
+    statistics (position p * (n - 1) from 0), as Spark's ``percentile`` computes
+    them. ``value * scale`` must be integral (cents for money). Keys whose values
+    are all NULL get no row.
+
+    Work per task is bounded: distinct (key, value) pairs are aggregated, running
+    counts use blocks of at most ``BLOCK_UNITS`` distinct values, and each key
+    carries only ``2 * len(probs)`` targets into the range join.
+    """
+    by = list(by)
+    names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
+    units = (F.col(value) * F.lit(scale)).cast("long")
+    counts = (df.select(*by, units.alias("__u")).filter(F.col("__u").isNotNull())
+              .groupBy(*by, "__u").agg(F.count(F.lit(1)).alias("__c")))
+    cum = running_total(counts, by, "__u", "__c", "__cum", block=F.floor(F.col("__u") / BLOCK_UNITS))
+    sizes = counts.groupBy(*by).agg(F.sum("__c").alias("__n"))
+    probs_arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"))
+                          for i, p in enumerate(probs)])
+    targets = (sizes.select(*by, "__n", F.explode(probs_arr).alias("__q"))
+               .select(*by, F.col("__q.i").alias("__i"),
+                       (F.col("__q.p") * (F.col("__n") - 1)).alias("__pos")))
+    targets = targets.withColumns({"__lr": F.floor("__pos").cast("long"),
+                                   "__hr": F.ceil("__pos").cast("long")})
+    ends = targets.select(*by, "__i", "__pos", F.explode(F.array(
+        F.struct(F.lit("lo").alias("side"), F.col("__lr").alias("rank")),
+        F.struct(F.lit("hi").alias("side"), F.col("__hr").alias("rank")))).alias("__e"))
+    ends = ends.select(*by, "__i", "__pos", "__e.side", "__e.rank")
+    hit = (ends.join(cum, by, "inner")
+           .filter((F.col("__cum") - F.col("__c") <= F.col("rank")) & (F.col("rank") < F.col("__cum")))
+           .select(*by, "__i", "__pos", "side", "rank", (F.col("__u") / F.lit(float(scale))).alias("v")))
+    both = hit.groupBy(*by, "__i", "__pos").agg(
+        F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("lo"),
+        F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("hi"),
+        F.max(F.when(F.col("side") == "lo", F.col("rank"))).alias("lr"),
+        F.max(F.when(F.col("side") == "hi", F.col("rank"))).alias("hr"))
+    q = F.when(F.col("hr") == F.col("lr"), F.col("lo")).otherwise(
+        (F.col("hr") - F.col("__pos")) * F.col("lo") + (F.col("__pos") - F.col("lr")) * F.col("hi"))
+    long = both.select(*by, "__i", q.alias("__v"))
+    return long.groupBy(*by).agg(*[F.max(F.when(F.col("__i") == i, F.col("__v"))).alias(n)
+                                   for i, n in enumerate(names)])
+
+
 def describe_ledger(ledger: DataFrame, by: Sequence[str] = OWNER) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of deposit,
     withdrawal and balance per key, over non-NULL values; a measure with only
     NULLs has n = 0. Means are exact decimal sums divided by the count."""
+    by = list(by)
     measures = ["deposit", "withdrawal", "balance"]
     stack = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"),
                                          F.col(m).cast("decimal(28,2)").alias("d"))
                                 for m in measures]))
     long = ledger.select(*by, stack.alias("__m")).select(*by, "__m.measure", "__m.d")
     v = F.col("d").cast("double")
-    return long.groupBy(*by, "measure").agg(
+    stats = long.groupBy(*by, "measure").agg(
         F.count("d").alias("n"),
         (F.sum("d").cast("double") / F.count("d")).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("__q"),
-        F.max(v).alias("max"),
-    ).select(*by, "measure", "n", "mean", "std", "min",
-             F.col("__q")[0].alias("q25"), F.col("__q")[1].alias("q50"),
-             F.col("__q")[2].alias("q75"), "max")
+        F.max(v).alias("max"))
+    quart = exact_quantiles(long, "d", [0.25, 0.5, 0.75], [*by, "measure"], names=["q25", "q50", "q75"])
+    return stats.join(quart, [*by, "measure"], "left").select(
+        *by, "measure", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def expense_distribution(ledger: DataFrame, by: Sequence[str] = OWNER) -> DataFrame:
+    by = list(by)
     exp = expense_rows(ledger)
     v = F.col("withdrawal").cast("double")
-    return exp.groupBy(*by).agg(
+    stats = exp.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         (F.sum("withdrawal").cast("double") / F.count(F.lit(1))).alias("mean"),
-        F.percentile(v, [0.5, 0.9]).alias("__q"),
-        F.stddev_samp(v).alias("std"),
-    ).select(*by, "n", "mean", F.col("__q")[0].alias("median"), "std",
-             F.col("__q")[1].alias("p90"))
+        F.stddev_samp(v).alias("std"))
+    q = exact_quantiles(exp, "withdrawal", [0.5, 0.9], by, names=["median", "p90"])
+    return stats.join(q, by, "inner").select(*by, "n", "mean", "median", "std", "p90")
 
 
 def expense_box_stats(ledger: DataFrame, by: Sequence[str] = OWNER, whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (furthest values within ``whisker`` IQRs) and outlier count."""
     by = list(by)
     exp = expense_rows(ledger).withColumn("__v", F.col("withdrawal").cast("double"))
-    q = exp.groupBy(*by).agg(F.percentile("__v", [0.25, 0.5, 0.75]).alias("__q")).select(
-        *by, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-        F.col("__q")[2].alias("q3"))
+    q = exact_quantiles(exp, "withdrawal", [0.25, 0.5, 0.75], by, names=["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
         "__lo": F.col("q1") - whisker * F.col("iqr"), "__hi": F.col("q3") + whisker * F.col("iqr")})
     inside = (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
