@@ -1,5 +1,5 @@
 """Statement ingestion on files built here, in several dialects, checked against
-the rows they were made from."""
+the rows they were made from. All statement content is made up for the tests."""
 
 import datetime as dt
 from decimal import Decimal
