@@ -238,6 +238,11 @@ SELECT user_id, measure, count(d) AS n, CAST(sum(d) AS DOUBLE) / count(d) AS mea
 FROM v GROUP BY user_id, measure
 """
 
+# x rounded to one decimal, half to even, in exact decimal arithmetic.
+HALF_EVEN_TENTHS = ("(CASE WHEN ({x}) * 10 - floor(({x}) * 10) = 0.5 "
+                    "THEN floor(({x}) * 10) + CAST(floor(({x}) * 10) AS HUGEINT) % 2 "
+                    "ELSE round(({x}) * 10) END) / 10")
+
 BUDGET_LIMITS = """, b AS (
   SELECT user_id, category, arg_max(budget_limit, budget_id) AS budget_limit
   FROM budgets GROUP BY user_id, category)
@@ -247,7 +252,7 @@ BUDGET_VS_ACTUAL_SQL = LEDGER_CTE + BUDGET_LIMITS + """, s AS (
   SELECT user_id, category, sum(withdrawal) AS spent FROM l GROUP BY user_id, category),
 j AS (SELECT s.user_id, s.category, s.spent, b.budget_limit,
              CASE WHEN b.budget_limit IS NULL OR b.budget_limit = 0 THEN NULL
-                  ELSE round_even(CAST(s.spent AS DECIMAL(38,10)) / b.budget_limit * 100, 1) END AS u
+                  ELSE """ + HALF_EVEN_TENTHS.format(x="CAST(s.spent AS DECIMAL(38,10)) * 100 / b.budget_limit") + """ END AS u
       FROM s LEFT JOIN b ON s.user_id = b.user_id AND s.category = b.category)
 SELECT user_id, category, CAST(spent AS DECIMAL(28,2)) AS spent,
        CAST(budget_limit AS DECIMAL(18,2)) AS budget_limit,
@@ -398,3 +403,133 @@ SELECT user_id, CAST(current_balance AS DECIMAL(28,2)) AS current_balance,
          AS savings_rate_change
 FROM k
 """
+
+SAVINGS_GAUGE_SQL = """
+SELECT user_id, savings_rate, 20.0 AS target, savings_rate - 20 AS gap,
+       CASE WHEN savings_rate < 0 THEN 'negative' WHEN savings_rate < 20 THEN 'below_target'
+            ELSE 'on_target' END AS band
+FROM (""" + EXECUTIVE_KPIS_SQL + """) k
+"""
+
+BUDGET_COMPLIANCE_SQL = """
+SELECT user_id, count(*) AS tracked, count(*) FILTER (WHERE over) AS n_over,
+       CAST(count(*) - count(*) FILTER (WHERE over) AS DOUBLE) / count(*) * 100 AS compliance
+FROM (""" + BUDGET_VS_ACTUAL_SQL + """) b GROUP BY user_id
+"""
+
+MONTHLY_BUDGET_VS_ACTUAL_SQL = LEDGER_CTE + BUDGET_LIMITS + """, s AS (
+  SELECT user_id, month, category, sum(withdrawal) AS spent FROM l GROUP BY user_id, month, category),
+j AS (SELECT s.user_id, s.month, s.category, s.spent, b.budget_limit,
+             CASE WHEN b.budget_limit IS NULL OR b.budget_limit = 0 THEN NULL
+                  ELSE """ + HALF_EVEN_TENTHS.format(x="CAST(s.spent AS DECIMAL(38,10)) * 100 / b.budget_limit") + """ END AS u
+      FROM s LEFT JOIN b ON s.user_id = b.user_id AND s.category = b.category)
+SELECT user_id, month, category, CAST(spent AS DECIMAL(28,2)) AS spent,
+       CAST(budget_limit AS DECIMAL(18,2)) AS budget_limit,
+       CAST(budget_limit - spent AS DECIMAL(29,2)) AS remaining, CAST(u AS DOUBLE) AS usage_pct,
+       coalesce(spent > budget_limit, false) AS over,
+       CASE WHEN u IS NULL THEN NULL WHEN u > 100 THEN 'red' WHEN u > 80 THEN 'orange' ELSE 'green' END AS band
+FROM j
+"""
+
+SEASONAL_EXTREMES_SQL = """
+WITH s AS (""" + SEASONAL_AVG_SPEND_SQL + """),
+k AS (SELECT * FROM s WHERE avg_withdrawal IS NOT NULL),
+p AS (SELECT user_id, month_of_year AS peak_month, avg_withdrawal AS peak_avg,
+             row_number() OVER (PARTITION BY user_id ORDER BY avg_withdrawal DESC, month_of_year) AS r FROM k),
+q AS (SELECT user_id, month_of_year AS low_month, avg_withdrawal AS low_avg,
+             row_number() OVER (PARTITION BY user_id ORDER BY avg_withdrawal, month_of_year) AS r FROM k)
+SELECT p.user_id, p.peak_month, p.peak_avg, q.low_month, q.low_avg
+FROM p JOIN q ON p.user_id = q.user_id AND p.r = 1 AND q.r = 1
+"""
+
+AMOUNT_HISTOGRAM_SQL = LEDGER_CTE + """, e AS (
+  SELECT user_id, CAST(withdrawal * 100 AS BIGINT) AS u FROM l WHERE withdrawal > 0),
+b AS (SELECT user_id, min(u) AS lo, max(u) AS hi FROM e GROUP BY user_id),
+c AS (SELECT e.user_id,
+             CASE WHEN b.hi = b.lo THEN 1 ELSE least((e.u - b.lo) * 20 // (b.hi - b.lo) + 1, 20) END AS bin,
+             count(*) AS n
+      FROM e JOIN b USING (user_id) GROUP BY 1, 2),
+g AS (SELECT user_id, lo, hi, CAST(k AS INTEGER) AS bin FROM b, range(1, 21) t(k))
+SELECT g.user_id, g.bin,
+       CAST(g.lo AS DOUBLE) / 100.0 + (g.bin - 1) * (CAST(g.hi - g.lo AS DOUBLE) / 100.0 / 20) AS bin_low,
+       CAST(g.lo AS DOUBLE) / 100.0 + g.bin * (CAST(g.hi - g.lo AS DOUBLE) / 100.0 / 20) AS bin_high,
+       coalesce(c.n, 0) AS count
+FROM g LEFT JOIN c ON g.user_id = c.user_id AND g.bin = c.bin
+"""
+
+FORECAST_BASE = LEDGER_CTE + MONTHLY + """, x AS (
+  SELECT user_id, month, CAST(net_flow AS DOUBLE) AS y,
+         CAST(row_number() OVER (PARTITION BY user_id ORDER BY month) - 1 AS DOUBLE) AS x FROM m),
+t AS (SELECT user_id, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+             count(*) AS n, max(month) AS last_month
+      FROM x GROUP BY user_id HAVING count(*) >= 3),
+r AS (SELECT x.user_id, stddev_pop(x.y - (t.intercept + t.slope * x.x)) AS sd
+      FROM x JOIN t USING (user_id) GROUP BY x.user_id),
+f AS (SELECT t.user_id, CAST(t.last_month + to_months(CAST(k AS INTEGER)) AS DATE) AS month,
+             CAST(k AS INTEGER) AS step, t.intercept + t.slope * (t.n - 1 + k) AS forecast, r.sd * 1.96 AS band
+      FROM t JOIN r USING (user_id), range(1, 7) s(k))
+"""
+
+NET_FLOW_FORECAST_SQL = FORECAST_BASE + """
+SELECT user_id, month, step, forecast, forecast - band AS lower, forecast + band AS upper FROM f
+"""
+
+FORECAST_INSIGHTS_SQL = FORECAST_BASE + """, a AS (
+  SELECT user_id, avg(forecast) AS mean_forecast, arg_min(forecast, step) AS first_f,
+         arg_max(forecast, step) AS last_f FROM f GROUP BY user_id),
+rc AS (SELECT user_id, CAST(sum(net_flow) AS DOUBLE) / count(*) AS recent_mean FROM (
+         SELECT user_id, net_flow, row_number() OVER (PARTITION BY user_id ORDER BY month DESC) AS r FROM m)
+       WHERE r <= 3 GROUP BY user_id)
+SELECT a.user_id, mean_forecast, recent_mean, mean_forecast - recent_mean AS gap,
+       CASE WHEN mean_forecast > 0 THEN 'Positive' ELSE 'Negative' END AS outlook,
+       CASE WHEN recent_mean = 0 THEN NULL ELSE (mean_forecast / abs(recent_mean) - 1) * 100 END AS change_pct,
+       CASE WHEN last_f > first_f THEN 'Improving' ELSE 'Declining' END AS trend
+FROM a JOIN rc USING (user_id)
+"""
+
+PREDICTION_SUMMARY_SQL = """
+WITH p AS (""" + SPEND_REGRESSION_SQL + """),
+a AS (""" + LEDGER_CTE + """ SELECT user_id, CAST(sum(withdrawal) AS DOUBLE) / count(*) AS mean_actual
+      FROM l GROUP BY user_id)
+SELECT p.user_id, avg(p.predicted) AS mean_predicted, a.mean_actual,
+       CASE WHEN a.mean_actual > 0 THEN (avg(p.predicted) - a.mean_actual) / a.mean_actual * 100 ELSE 0 END
+         AS pct_change
+FROM p JOIN a ON p.user_id = a.user_id GROUP BY p.user_id, a.mean_actual
+"""
+
+WEEKDAY_HOUR_MATRIX_SQL = LEDGER_CTE + """, e AS (SELECT * FROM l WHERE withdrawal > 0),
+c AS (SELECT user_id, CAST(isodow(day) - 1 AS INTEGER) AS weekday, CAST(hour(date) AS INTEGER) AS hour,
+             sum(withdrawal) AS total FROM e GROUP BY 1, 2, 3),
+h AS (SELECT DISTINCT user_id, hour FROM c),
+w AS (SELECT DISTINCT user_id, weekday FROM c),
+g AS (SELECT h.user_id, CAST(k AS INTEGER) AS weekday, h.hour FROM h, range(0, 7) t(k))
+SELECT g.user_id, g.weekday, g.hour,
+       CAST(CASE WHEN w.weekday IS NULL THEN NULL ELSE coalesce(c.total, 0) END AS DECIMAL(28,2)) AS total
+FROM g LEFT JOIN c ON g.user_id = c.user_id AND g.weekday = c.weekday AND g.hour = c.hour
+LEFT JOIN w ON g.user_id = w.user_id AND g.weekday = w.weekday
+"""
+
+WEEKDAY_CATEGORY_MATRIX_SQL = LEDGER_CTE + """,
+c AS (SELECT user_id, CAST(isodow(day) - 1 AS INTEGER) AS weekday, category, sum(withdrawal) AS total
+      FROM l GROUP BY 1, 2, 3),
+v AS (SELECT DISTINCT user_id, category FROM c),
+w AS (SELECT DISTINCT user_id, weekday FROM c),
+g AS (SELECT v.user_id, CAST(k AS INTEGER) AS weekday, v.category FROM v, range(0, 7) t(k))
+SELECT g.user_id, g.weekday, g.category,
+       CAST(CASE WHEN w.weekday IS NULL THEN NULL ELSE coalesce(c.total, 0) END AS DECIMAL(28,2)) AS total
+FROM g LEFT JOIN c ON g.user_id = c.user_id AND g.weekday = c.weekday
+                  AND g.category IS NOT DISTINCT FROM c.category
+LEFT JOIN w ON g.user_id = w.user_id AND g.weekday = w.weekday
+"""
+
+SENTIMENT_BREAKDOWN_SQL = LEDGER_CTE + """, s AS (
+  SELECT user_id, CAST(withdrawal AS DOUBLE) AS w,
+         CASE WHEN sentiment_score IS NULL THEN 'NEUTRAL' WHEN sentiment_score > 0.1 THEN 'POSITIVE'
+              WHEN sentiment_score < -0.1 THEN 'NEGATIVE' ELSE 'NEUTRAL' END AS sentiment
+  FROM l)
+SELECT user_id, sentiment, count(*) AS n_txn,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY user_id) AS share,
+       min(w) AS min, quantile_cont(w, 0.25) AS q1, quantile_cont(w, 0.5) AS median,
+       quantile_cont(w, 0.75) AS q3, max(w) AS max
+FROM s GROUP BY user_id, sentiment
+"""

@@ -55,6 +55,17 @@ CASES = [
     (text.sentiment_by_day, q.SENTIMENT_BY_DAY_SQL),
     (text.extract_financial_terms, q.EXTRACT_FINANCIAL_TERMS_SQL),
     (text.categorize_first_match, q.CATEGORIZE_FIRST_MATCH_SQL),
+    (patterns.savings_gauge, q.SAVINGS_GAUGE_SQL),
+    (patterns.budget_compliance, q.BUDGET_COMPLIANCE_SQL),
+    (patterns.monthly_budget_vs_actual, q.MONTHLY_BUDGET_VS_ACTUAL_SQL),
+    (patterns.seasonal_extremes, q.SEASONAL_EXTREMES_SQL),
+    (patterns.amount_histogram, q.AMOUNT_HISTOGRAM_SQL),
+    (cashflow.net_flow_forecast, q.NET_FLOW_FORECAST_SQL),
+    (cashflow.forecast_insights, q.FORECAST_INSIGHTS_SQL),
+    (cashflow.prediction_summary, q.PREDICTION_SUMMARY_SQL),
+    (patterns.weekday_hour_matrix, q.WEEKDAY_HOUR_MATRIX_SQL),
+    (patterns.weekday_category_matrix, q.WEEKDAY_CATEGORY_MATRIX_SQL),
+    (text.sentiment_breakdown, q.SENTIMENT_BREAKDOWN_SQL),
 ]
 
 
