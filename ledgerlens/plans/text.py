@@ -82,18 +82,22 @@ def smart_confidence_histogram(spark: SparkSession, data_dir: str, n_bins: int =
 
 def category_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored category x ensemble category counts per owner, zero-filled over the
-    values present for that owner."""
+    values present for that owner. The grid is built per owner from the owner's
+    (small) list of non-empty cells, so the categorized rows are read once."""
     smart = _smart(spark, data_dir)
-    cells = smart.groupBy(F.col("user_id").alias("__cu"), F.col("category").alias("__ca"),
-                          F.col("smart_category").alias("__cb")).agg(F.count(F.lit(1)).alias("__n"))
-    a = cells.select(F.col("__cu").alias("__u"), F.col("__ca").alias("__a")).distinct()
-    b = cells.select(F.col("__cu").alias("__v"), F.col("__cb").alias("__b")).distinct()
-    grid = a.join(b, F.col("__u") == F.col("__v"), "inner")
-    cond = [F.col("__u") == F.col("__cu"), F.col("__a").eqNullSafe(F.col("__ca")),
-            F.col("__b") == F.col("__cb")]
-    out = grid.join(cells, cond, "left").select(
-        F.col("__u").alias("user_id"), F.col("__a").alias("stored_category"),
-        F.col("__b").alias("ensemble_category"), F.coalesce("__n", F.lit(0)).alias("n_txn"))
+    cells = smart.groupBy("user_id", F.col("category").alias("a"), F.col("smart_category").alias("b")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    per_owner = cells.groupBy("user_id").agg(F.collect_list(F.struct("a", "b", "n")).alias("cells"))
+    grid = per_owner.select(
+        "user_id", "cells",
+        F.explode(F.array_distinct(F.transform("cells", lambda c: c["a"]))).alias("stored_category"))
+    grid = grid.select("user_id", "cells", "stored_category",
+                       F.explode(F.array_distinct(F.transform("cells", lambda c: c["b"])))
+                       .alias("ensemble_category"))
+    hit = F.filter("cells", lambda c: c["a"].eqNullSafe(F.col("stored_category"))
+                   & (c["b"] == F.col("ensemble_category")))
+    out = grid.select("user_id", "stored_category", "ensemble_category",
+                      F.coalesce(F.get(hit, 0)["n"], F.lit(0)).alias("n_txn"))
     return conform(out, "user_id bigint, stored_category string, ensemble_category string, n_txn bigint")
 
 

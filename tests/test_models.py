@@ -38,3 +38,18 @@ def test_salted_scoring_matches_single_task(planted):
     both = one.join(salted, "id").toPandas()
     assert len(both) == planted.count()
     assert (both.a - both.b).abs().max() < 1e-12
+
+
+def test_text_anomaly_laws(spark):
+    from ledgerlens.operators.textmodels import description_anomalies
+    # made-up descriptions: three large groups of repeated texts and two rare ones
+    texts = (["netflix monthly payment"] * 40 + ["grocery store purchase"] * 40 + ["salary deposit acme"] * 40
+             + ["zebra violin quartz"] + ["xylophone repair kit"])
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, description string")
+    out = description_anomalies(df, stop_words=[]).toPandas().set_index("id")
+    assert len(out) == len(texts) and out["cluster"].nunique() <= min(10, len(texts) // 5)
+    for text in set(texts):
+        ids = [i for i, t in enumerate(texts) if t == text]
+        assert out.loc[ids, "cluster"].nunique() == 1
+    assert out.groupby("cluster")["flagged"].nunique().max() == 1
+    assert out.loc[[120, 121], "flagged"].all() and not out.loc[0, "flagged"]
