@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.keywords import keyword_hits
 from ledgerlens.functions.rules import CATEGORY_PROTOTYPES, TAXONOMY
 from ledgerlens.functions.text import is_valid_text, normalized_text
+from ledgerlens.operators.parallel import spread
 
 Taxonomy = Sequence[tuple[str, Sequence[str]]]
 
@@ -182,7 +183,7 @@ def with_categories(df: DataFrame, desc: str = "description", taxonomy: Taxonomy
     words, per_cat = taxonomy_keywords(taxonomy)
     hits = keyword_hits(words)
     raw, norm = f"{prefix}__raw_hits", f"{prefix}__norm_hits"
-    staged = df.withColumns({raw: hits(F.lower(F.col(desc))), norm: hits(normalized_text(desc))})
+    staged = spread(df).withColumns({raw: hits(F.lower(F.col(desc))), norm: hits(normalized_text(desc))})
     score_cols = {f"{prefix}__s{i}": F.size(F.array_intersect(F.col(norm), F.array(*[F.lit(j) for j in ids])))
                   .cast("double") / float(len(kws))
                   for i, (ids, (_, kws)) in enumerate(zip(per_cat, taxonomy))}
