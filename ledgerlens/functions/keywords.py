@@ -11,7 +11,6 @@ call, so case rules are the JVM's.
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 
@@ -43,6 +42,3 @@ def keyword_hits(keywords: Sequence[str]):
 
     return hits
 
-
-def apply_hits(text: Column, keywords: Sequence[str]) -> Column:
-    return keyword_hits(keywords)(text)

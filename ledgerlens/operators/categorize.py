@@ -76,17 +76,6 @@ def scored_category(normalized: Column | str, taxonomy: Taxonomy = TAXONOMY,
                   for sc, (cat, _) in zip(scores, taxonomy)], default, default_confidence)
 
 
-def add_scored_category(df: DataFrame, normalized: str, out: str, taxonomy: Taxonomy = TAXONOMY,
-                        default: str = "other", default_confidence: float = 0.1) -> DataFrame:
-    """Add ``out`` = ``scored_category`` with the per-category scores computed once
-    as columns, so that choosing the best works on column references."""
-    names = [f"{out}__s{i}" for i in range(len(taxonomy))]
-    staged = df.withColumns(dict(zip(names, keyword_scores(normalized, taxonomy))))
-    best = _best([F.struct(F.col(n).alias("s"), F.lit(cat).alias("c"))
-                  for n, (cat, _) in zip(names, taxonomy)], default, default_confidence)
-    return staged.withColumn(out, best).drop(*names)
-
-
 def text_tokens(normalized: Column | str) -> Column:
     """Distinct non-empty tokens of a normalized text."""
     return F.array_distinct(F.filter(F.split(_c(normalized), " "), lambda t: t != ""))

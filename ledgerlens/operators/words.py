@@ -13,16 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import TOP_WORD_STOP_WORDS
-from ledgerlens.functions.text import first_word, lower_tokens, normalized_text, word_count
+from ledgerlens.functions.text import (english_stop_words, first_word, lower_tokens, normalized_text,
+                                       word_count)
 from ledgerlens.operators.distribution import equal_width_histogram
 
 OWNER = ("user_id",)
 
 
-def english_stop_words() -> list[str]:
-    from pyspark.ml.feature import StopWordsRemover
-    return StopWordsRemover.loadDefaultStopWords("english")
-
 
 def report_tokens(df: DataFrame, by: Sequence[str] = OWNER, min_len: int = 3,
                   stop_words: Sequence[str] = TOP_WORD_STOP_WORDS) -> DataFrame:

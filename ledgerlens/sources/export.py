@@ -128,7 +128,3 @@ def report_tables(ledger: DataFrame, monthly: DataFrame, out_dir: str) -> dict[s
     monthly.write.mode("errorifexists").parquet(paths["monthly"])
     return paths
 
-
-def store_snapshot(df: DataFrame, path: str) -> str:
-    conform(df, STORE_COLUMNS).write.mode("errorifexists").parquet(path)
-    return path
