@@ -533,3 +533,36 @@ SELECT user_id, sentiment, count(*) AS n_txn,
        quantile_cont(w, 0.75) AS q3, max(w) AS max
 FROM s GROUP BY user_id, sentiment
 """
+
+SAVED_FILTER_MATCHES = LEDGER_CTE + """, r AS (SELECT * FROM search_requests),
+hit AS (
+  SELECT r.request_id, l.id, r.user_id
+  FROM l JOIN r ON l.user_id = r.user_id
+  WHERE (r.start_date IS NULL OR l.day >= r.start_date)
+    AND (r.end_date IS NULL OR l.day <= r.end_date)
+    AND (len(r.categories) = 0 OR coalesce(list_contains(r.categories, l.category), false))
+    AND (r.withdrawal_min IS NULL OR l.withdrawal >= r.withdrawal_min)
+    AND (r.withdrawal_max IS NULL OR l.withdrawal <= r.withdrawal_max)
+    AND (r.deposit_min IS NULL OR l.deposit >= r.deposit_min)
+    AND (r.deposit_max IS NULL OR l.deposit <= r.deposit_max)
+    AND (CASE WHEN r.day_type = 'weekdays' THEN isodow(l.date) <= 5
+              WHEN r.day_type = 'weekends' THEN isodow(l.date) >= 6 ELSE true END)
+    AND (CASE WHEN r.query IS NULL OR r.query = '' THEN true
+              WHEN r.search_type = 'regex'
+                THEN coalesce(try(regexp_matches(l.description, r.query, 'i')), false)
+              ELSE coalesce(contains(lower(l.description), lower(r.query)), false) END))
+"""
+
+APPLY_SAVED_FILTERS_SQL = SAVED_FILTER_MATCHES + """
+SELECT request_id, id FROM hit
+"""
+
+FILTER_IMPACT_SQL = SAVED_FILTER_MATCHES + """, b AS (SELECT user_id, count(*) AS rows_before FROM l GROUP BY user_id),
+a AS (SELECT request_id, count(*) AS rows_after FROM hit GROUP BY request_id)
+SELECT r.request_id, r.user_id, coalesce(b.rows_before, 0) AS rows_before,
+       coalesce(a.rows_after, 0) AS rows_after,
+       CASE WHEN coalesce(b.rows_before, 0) = 0 THEN 0
+            ELSE CAST(b.rows_before - coalesce(a.rows_after, 0) AS DOUBLE) / b.rows_before * 100 END
+         AS pct_removed
+FROM r LEFT JOIN b ON r.user_id = b.user_id LEFT JOIN a ON r.request_id = a.request_id
+"""

@@ -8,7 +8,7 @@ import pytest
 from ledgerlens.plans import cashflow, oracle_sql as q, patterns, rows, text
 from tests.frames import assert_same
 
-TABLES = ("stored_txns", "budgets")
+TABLES = ("stored_txns", "budgets", "search_requests")
 
 CASES = [
     (cashflow.monthly_cash_flow, q.MONTHLY_CASH_FLOW_SQL),
@@ -66,6 +66,8 @@ CASES = [
     (patterns.weekday_hour_matrix, q.WEEKDAY_HOUR_MATRIX_SQL),
     (patterns.weekday_category_matrix, q.WEEKDAY_CATEGORY_MATRIX_SQL),
     (text.sentiment_breakdown, q.SENTIMENT_BREAKDOWN_SQL),
+    (rows.apply_saved_filters, q.APPLY_SAVED_FILTERS_SQL),
+    (rows.filter_impact, q.FILTER_IMPACT_SQL),
 ]
 
 
