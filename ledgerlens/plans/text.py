@@ -14,6 +14,7 @@ from ledgerlens.operators import sentiment as st
 from ledgerlens.operators import words as wd
 from ledgerlens.operators.distribution import equal_width_histogram
 from ledgerlens.plans.cashflow import ledger
+from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import read_table, stored_txns
 
 
@@ -64,20 +65,26 @@ def _smart(spark: SparkSession, data_dir: str) -> DataFrame:
         "smart_confidence": F.col("__csmart.confidence")})
 
 
-def smart_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _smart(spark, data_dir).groupBy("user_id", F.col("smart_category").alias("category")).agg(
+def smart_category_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows, spending and mean confidence per owner and ensemble category. The
+    per-owner 20-bin histogram of confidences is written beside it."""
+    smart = _smart(spark, data_dir)
+    smart_confidence_histogram(smart).write.mode("errorifexists").parquet(
+        out_dir or work_dir(spark, "confidence-histogram"))
+    out = smart.groupBy("user_id", F.col("smart_category").alias("category")).agg(
         F.count(F.lit(1)).alias("n_txn"), F.sum("withdrawal").alias("spent"),
         F.avg("smart_confidence").alias("mean_confidence"))
     return conform(out, "user_id bigint, category string, n_txn bigint, spent decimal(28,2), "
                         "mean_confidence double")
 
 
-def smart_confidence_histogram(spark: SparkSession, data_dir: str, n_bins: int = 20) -> DataFrame:
-    """Per owner, a histogram of ensemble confidences (confidences are multiples of
-    1/840 or blends of them, so they are binned on a 1e-9 integer grid)."""
-    smart = _smart(spark, data_dir)
-    return equal_width_histogram(smart.withColumn("c", F.round("smart_confidence", 9)), "c",
+def smart_confidence_histogram(smart: DataFrame, n_bins: int = 20) -> DataFrame:
+    """Per owner, a histogram of ensemble confidences. Confidences are keyword
+    shares (multiples of 1/7, 1/8, 1/10 or 1/12), blends of them, 0.1 or 0, so
+    binning them on a 1e-9 integer grid decides every bin exactly."""
+    hist = equal_width_histogram(smart.withColumn("c", F.round("smart_confidence", 9)), "c",
                                  n_bins, scale=10 ** 9)
+    return conform(hist, "user_id bigint, bin int, bin_low double, bin_high double, count bigint")
 
 
 def category_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
