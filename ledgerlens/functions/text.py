@@ -52,11 +52,6 @@ def lower_tokens(desc: Column | str) -> Column:
     return words(F.lower(_c(desc)))
 
 
-def contains_ci(desc: Column | str, needle: str) -> Column:
-    """Literal, case-insensitive substring test; NULL text never matches."""
-    return F.coalesce(F.contains(F.lower(_c(desc)), F.lower(F.lit(needle))), F.lit(False))
-
-
 def english_stop_words() -> list[str]:
     """Spark's default English stop-word list."""
     from pyspark.ml.feature import StopWordsRemover

@@ -125,3 +125,15 @@ def test_budget_bands(spark):
     assert got["c"].over and not got["b"].over
     assert got["d"].budget_limit is None and got["d"].usage_pct is None and got["d"].over is False
     assert got[None].over is False
+
+
+def test_vector_prototypes(spark):
+    from ledgerlens.operators.categorize import vector_prototype_category
+    protos = [("a", [1.0, 0.0]), ("b", [0.0, 1.0])]
+    df = spark.createDataFrame([(1, [0.9, 0.1]), (2, [0.1, 0.9]), (3, [0.0, 0.0]), (4, [1.0, 0.0, 0.0]),
+                                (5, None)], "id int, v array<float>")
+    got = {r.id: (r.c.category, r.c.confidence)
+           for r in df.select("id", vector_prototype_category("v", protos).alias("c")).collect()}
+    assert got[1][0] == "a" and got[2][0] == "b"
+    assert got[1][1] == pytest.approx(0.9 / (0.82 ** 0.5), rel=1e-6)
+    assert got[3] == ("other", 0.1) and got[4] == ("other", 0.1) and got[5] == ("other", 0.1)
