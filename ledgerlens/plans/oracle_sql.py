@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result SQL can state, written for DuckDB over
+"""Oracle SQL for the jobs whose result SQL can state, written for DuckDB over
 views named like the tables. Each constant is named for what it computes and is
 the test oracle of the job of the same name."""
 

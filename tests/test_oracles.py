@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables at sf0.01."""
+"""Each job against its oracle SQL, run by DuckDB over the same tables at sf0.01."""
 
 import os
 
@@ -81,7 +81,7 @@ def duck(sf):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf, duck, job, sql):
+def test_matches_oracle_sql(spark, sf, duck, job, sql):
     actual = job(spark, sf).toPandas()
     expected = duck.execute(sql).df()
     assert list(expected.columns) == list(actual.columns)
