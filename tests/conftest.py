@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -10,10 +9,6 @@ from ledgerlens.session import build_session
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=4, app_name="ledgerlens-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ledgerlens-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
