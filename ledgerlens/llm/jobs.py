@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, exact_dedup, importance, licenses, multi_index, packing, token_counts, wavelet
+from ledgerlens.llm import bpe, exact_dedup, importance, katz, licenses, minhash, multi_index, packing, token_counts, wavelet
 from ledgerlens.llm.encoder import tokenizer_path
 from ledgerlens.sources.tables import read_table
 
@@ -55,3 +55,13 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents stay when each distinct text is kept once, by a new digest index."""
     return exact_dedup.DigestIndex(spark).decisions(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 3-word shingle sets are at least 85 % alike."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), threshold=(85, 100), shingle_words=3)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document under a model of nine tenths of them."""
+    return katz.score(read_table(spark, data_dir, "documents"))
