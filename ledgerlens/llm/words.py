@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 _WORKER_HASHES: dict[bytes, int] = {}
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_ODD = 0x9E3779B97F4A7C15  # its powers weigh the places of an n-gram
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -32,8 +32,8 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """A hash of every run of ``n`` words (n up to 3), in order."""
+    """A hash of every run of ``n`` words, in order."""
     total = np.full(max(0, len(hashes) - n + 1), n, np.uint64)
     for k in range(n):
-        total = total + hashes[k:len(hashes) - n + 1 + k] * _MULTIPLIERS[k]
+        total = total + hashes[k:len(hashes) - n + 1 + k] * np.uint64(pow(_ODD, k + 1, 1 << 64))
     return mixed(total)
