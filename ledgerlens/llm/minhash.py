@@ -8,7 +8,8 @@ is dropped. Pairs that survive are decided on their full shingle sets.
 
 A band shared by many classes does not make all their pairs. All are first compared
 with the smallest of them, which joins groups of near copies at once; afterwards only
-pairs from components that are still apart are compared.
+pairs from components that are still apart are compared, and of these only such as
+could be similar at all, given how many of their shingles no other candidate has.
 """
 
 from __future__ import annotations
@@ -133,12 +134,9 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame, threshold: float, miss: f
         prune, pairs.select("a", "b").schema)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, threshold: tuple[int, int], shingle_words: int,
-              id_col: str, text_col: str) -> DataFrame:
-    """The pairs whose full sets have ``threshold[1]`` * intersection >= ``threshold[0]`` * union."""
-    part, whole = threshold
+def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and ``shingles`` (64-bit hashes) of the documents named in ``wanted``."""
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     schema = T.StructType([named.schema["id"], T.StructField("shingles", T.BinaryType())])
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +144,34 @@ def confirmed(pairs: DataFrame, docs: DataFrame, threshold: tuple[int, int], shi
             sets = pa.array([shingle_set(t.as_py(), shingle_words).tobytes() for t in batch.column("text")], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), sets], names=["id", "shingles"])
 
-    sets = stored(named.join(needed, "id", "left_semi").mapInArrow(shingles, schema), "shingles").dropDuplicates(["id"])
+    sets = named.join(wanted, "id", "left_semi").mapInArrow(shingles, schema)
+    return stored(sets.dropDuplicates(["id"]), "shingles")
+
+
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """``id``, its set's ``size``, and ``own``: how many of its shingles no other set has."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                sizes = [len(s.as_py()) // 8 for s in part.column("shingles")]
+                hashes = np.frombuffer(b"".join(part.column("shingles").to_pylist()), np.int64)
+                ids = part.column("id").take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(hashes)], names=["id", "shingle"])
+
+    spread_schema = T.StructType([sets.schema["id"], T.StructField("shingle", T.LongType())])
+    own = (
+        sets.mapInArrow(spread, spread_schema).groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1")
+        .groupBy("id").agg(F.count(F.lit(1)).alias("own"))
+    )
+    return sets.select("id", (F.length("shingles") / 8).cast("long").alias("size")).join(own, "id", "left").fillna(0, ["own"])
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, threshold: tuple[int, int]) -> DataFrame:
+    """The pairs whose full sets have ``threshold[1]`` * intersection >= ``threshold[0]`` * union."""
+    part, whole = threshold
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,24 +213,33 @@ def near_duplicates(docs: DataFrame, threshold: tuple[int, int] = (80, 100), shi
     shared = banded.groupBy("key").agg(F.min("class").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     buckets = stored(banded.join(shared.drop("n"), "key"), "buckets")
 
+    sets = full_sets(docs, buckets.select(F.col("class").alias("id")).distinct(), shingle_words, id_col, text_col)
+
     def links(pairs: DataFrame) -> DataFrame:
         likely = stored(likely_pairs(pairs, classes, level, miss, batch_hashes), "likely-pairs")
-        return stored(confirmed(likely, docs, threshold, shingle_words, id_col, text_col), "confirmed-pairs")
+        return stored(confirmed(likely, sets, threshold), "confirmed-pairs")
 
     pair = lambda df, a, b: df.select(F.col(a).alias("a"), F.col(b).alias("b")).distinct()
     found = [links(pair(buckets.where("class <> hub"), "hub", "class"))]
     groups = connected_components(found[0])
-    # A bucket still holds work if some member is in another component than its hub.
     label = lambda c, name: groups.select(F.col("node").alias(c), F.col("component").alias(name))
     labelled = (
         buckets.join(label("class", "of"), "class", "left").join(label("hub", "hub_of"), "hub", "left")
         .select("key", "class", F.coalesce("of", "class").alias("of"), F.coalesce("hub_of", "hub").alias("hub_of"))
+        .withColumn("apart", F.col("of") != F.col("hub_of"))
     )
-    apart = stored(labelled.withColumn("apart", F.col("of") != F.col("hub_of")), "apart")
-    left = apart.where("apart").select("key", F.col("class").alias("x"), F.col("of").alias("x_of"))
-    right = apart.select("key", F.col("class").alias("y"), F.col("of").alias("y_of"), F.col("apart").alias("y_apart"))
-    rest = left.join(right, "key").where("x_of <> y_of and (x < y or not y_apart)")
-    rest = rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    # Shingles that no other candidate has can't be shared. They bound the similarity of a pair
+    # from its two sizes alone, which settles most heavily edited copies without comparing them.
+    part, whole = threshold
+    apart = stored(
+        labelled.join(own_shingles(sets).withColumnRenamed("id", "class"), "class")
+        .where((F.col("size") - F.col("own")) * whole >= F.col("size") * part), "apart")
+    x, y = (apart.select("key", *(F.col(c).alias(f"{n}_{c}") for c in ("class", "of", "apart", "size", "own"))) for n in "xy")
+    common = F.least(F.col("x_size") - F.col("x_own"), F.col("y_size") - F.col("y_own"))
+    rest = x.where("x_apart").join(y, "key").where(
+        "x_of <> y_of and (x_class < y_class or not y_apart)"
+    ).where(common * whole >= (F.col("x_size") + F.col("y_size") - common) * part)
+    rest = rest.select(F.least("x_class", "y_class").alias("a"), F.greatest("x_class", "y_class").alias("b")).distinct()
     hubs = pair(buckets.where("class <> hub"), "hub", "class")  # compared already
     found.append(links(rest.join(hubs, ["a", "b"], "left_anti")))
     groups = connected_components(reduce(DataFrame.unionByName, found))
