@@ -7,7 +7,7 @@ probability that the similarity reaches the threshold falls below ``miss``, the
 is dropped. Pairs that survive are decided on their full shingle sets.
 
 A band shared by many classes does not make all their pairs. All are first compared
-with the smallest of them, which joins groups of near copies at once; afterwards only
+with one in their middle, which joins groups of near copies at once; afterwards only
 pairs from components that are still apart are compared, and of these only such as
 could be similar at all, given how many of their shingles no other candidate has.
 """
@@ -210,38 +210,43 @@ def near_duplicates(docs: DataFrame, threshold: tuple[int, int] = (80, 100), shi
         usable.join(members, (usable.digest == members.digest) & (usable.id == members["class"]))
         .select("class", "signature", "keys").dropDuplicates(["class"]), "classes")
     banded = classes.select("class", F.explode("keys").alias("key"))
-    shared = banded.groupBy("key").agg(F.min("class").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    buckets = stored(banded.join(shared.drop("n"), "key"), "buckets")
+    shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    candidates = stored(banded.join(shared.drop("n"), "key"), "candidates")
+    sets = full_sets(docs, candidates.select(F.col("class").alias("id")).distinct(), shingle_words, id_col, text_col)
+    sized = candidates.join(own_shingles(sets).withColumnRenamed("id", "class"), "class")
+    # The member with the fewest shingles of its own lies in the middle of its copies.
+    hubs = sized.groupBy("key").agg(F.min(F.struct("own", "class"))["class"].alias("hub"))
+    buckets = stored(sized.join(hubs, "key"), "buckets")
 
-    sets = full_sets(docs, buckets.select(F.col("class").alias("id")).distinct(), shingle_words, id_col, text_col)
 
     def links(pairs: DataFrame) -> DataFrame:
         likely = stored(likely_pairs(pairs, classes, level, miss, batch_hashes), "likely-pairs")
         return stored(confirmed(likely, sets, threshold), "confirmed-pairs")
 
-    pair = lambda df, a, b: df.select(F.col(a).alias("a"), F.col(b).alias("b")).distinct()
-    found = [links(pair(buckets.where("class <> hub"), "hub", "class"))]
+    hub_pairs = buckets.where("class <> hub").select(
+        F.least("hub", "class").alias("a"), F.greatest("hub", "class").alias("b")).distinct()
+    found = [links(hub_pairs)]
     groups = connected_components(found[0])
     label = lambda c, name: groups.select(F.col("node").alias(c), F.col("component").alias(name))
     labelled = (
         buckets.join(label("class", "of"), "class", "left").join(label("hub", "hub_of"), "hub", "left")
-        .select("key", "class", F.coalesce("of", "class").alias("of"), F.coalesce("hub_of", "hub").alias("hub_of"))
+        .select("key", "class", "size", "own", F.coalesce("of", "class").alias("of"), F.coalesce("hub_of", "hub").alias("hub_of"))
         .withColumn("apart", F.col("of") != F.col("hub_of"))
     )
     # Shingles that no other candidate has can't be shared. They bound the similarity of a pair
     # from its two sizes alone, which settles most heavily edited copies without comparing them.
     part, whole = threshold
-    apart = stored(
-        labelled.join(own_shingles(sets).withColumnRenamed("id", "class"), "class")
-        .where((F.col("size") - F.col("own")) * whole >= F.col("size") * part), "apart")
-    x, y = (apart.select("key", *(F.col(c).alias(f"{n}_{c}") for c in ("class", "of", "apart", "size", "own"))) for n in "xy")
+    apart = stored(labelled.where((F.col("size") - F.col("own")) * whole >= F.col("size") * part), "apart")
+    apart = apart.join(classes.select("class", "keys"), "class")
+    x, y = (apart.select("key", *(F.col(c).alias(f"{n}_{c}") for c in ("class", "of", "apart", "size", "own", "keys"))) for n in "xy")
     common = F.least(F.col("x_size") - F.col("x_own"), F.col("y_size") - F.col("y_own"))
     rest = x.where("x_apart").join(y, "key").where(
         "x_of <> y_of and (x_class < y_class or not y_apart)"
     ).where(common * whole >= (F.col("x_size") + F.col("y_size") - common) * part)
+    # A pair comes from the first band it shares, not from each of them.
+    rest = rest.where(F.array_intersect("x_keys", "y_keys")[0] == F.col("key"))
     rest = rest.select(F.least("x_class", "y_class").alias("a"), F.greatest("x_class", "y_class").alias("b")).distinct()
-    hubs = pair(buckets.where("class <> hub"), "hub", "class")  # compared already
-    found.append(links(rest.join(hubs, ["a", "b"], "left_anti")))
+    found.append(links(rest.join(hub_pairs, ["a", "b"], "left_anti")))
     groups = connected_components(reduce(DataFrame.unionByName, found))
     return (
         sketches.select("id", "n_shingles", "digest").join(members, "digest", "left")
