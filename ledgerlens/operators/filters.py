@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OWNER = ("user_id",)
-MAX_PATTERNS_CHECKED = 200_000
 
 
 def date_range_predicate(start: dt.date | str | None, end: dt.date | str | None,
@@ -93,26 +92,14 @@ def filter_facets(ledger: DataFrame, by: Sequence[str] = OWNER) -> DataFrame:
         F.array_sort(F.collect_set("category")).alias("categories"))
 
 
-def invalid_patterns(spark: SparkSession, requests: DataFrame) -> DataFrame:
-    """Regex requests whose pattern Java cannot compile: (request_id, query).
-
-    Patterns are a small parameter table; their distinct values are checked on
-    the driver's JVM, with a bound on how many may be checked.
-    """
-    regex = requests.filter((F.col("search_type") == "regex") & F.col("query").isNotNull()
-                            & (F.col("query") != ""))
-    distinct = regex.select("query").distinct()
-    n = distinct.count()
-    if n > MAX_PATTERNS_CHECKED:
-        raise ValueError(f"{n} distinct patterns exceed the check bound {MAX_PATTERNS_CHECKED}")
-    bad = []
-    for row in distinct.collect():
-        try:
-            check_pattern(spark, row.query)
-        except ValueError:
-            bad.append(row.query)
-    bad_df = spark.createDataFrame([(q,) for q in bad], "query string")
-    return regex.join(F.broadcast(bad_df), "query", "left_semi").select("request_id", "query")
+def invalid_patterns(requests: DataFrame) -> DataFrame:
+    """Regex requests whose pattern does not compile: request_id, user_id, query, error."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("query"))
+    return requests.filter(
+        (F.col("search_type") == "regex") & F.col("query").isNotNull() & (F.col("query") != "")
+    ).withColumn("__compiled", compiled).filter(F.col("__compiled").isNull()).select(
+        "request_id", "user_id", "query",
+        F.concat(F.lit("not a valid regular expression: "), F.col("query")).alias("error"))
 
 
 def request_predicate() -> Column:
@@ -142,12 +129,12 @@ def request_predicate() -> Column:
 
 def apply_saved_filters(spark: SparkSession, ledger: DataFrame, requests: DataFrame,
                         by: Sequence[str] = OWNER) -> tuple[DataFrame, DataFrame]:
-    """(matches(request_id, id), invalid(request_id, query)).
+    """(matches(request_id, id), invalid(request_id, user_id, query, error)).
 
     Each request is joined to its owner's rows only. Requests with an invalid
     pattern are removed before any pattern is evaluated and reported instead.
     """
-    bad = invalid_patterns(spark, requests)
+    bad = invalid_patterns(requests)
     good = requests.join(bad.select("request_id"), "request_id", "left_anti")
     req = good.select("request_id", *by, "search_type", "query", "start_date", "end_date",
                       "categories", "withdrawal_min", "withdrawal_max", "deposit_min",

@@ -28,9 +28,12 @@ def semantic_search(vectors: DataFrame, query: Sequence[float], threshold: float
                     key: str = "vec_id", vec: str = "embedding") -> DataFrame:
     """Rows with cosine > ``threshold``, ranked 1.. by score, ties by lower key.
 
-    The global rank is computed with range partitioning, so the result is never
-    pulled into one task however many rows match.
+    The global rank is counted in bands of scores, so the result is never pulled
+    into one task however many rows match.
     """
     scored = vectors.select(key, cosine_to(vec, query).alias("score")).filter(
         F.col("score") > threshold)
-    return sequence_number(scored, [], [F.col("score").desc(), F.col(key)], "rank")
+    # A block is a band of scores a hundred-thousandth wide, so the bands are bounded in number.
+    falling = scored.withColumn("__falling", -F.col("score"))
+    return sequence_number(falling, [], ["__falling", key], "rank",
+                           block=F.floor(F.col("__falling") * 100_000)).drop("__falling")

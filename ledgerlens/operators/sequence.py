@@ -44,25 +44,12 @@ def running_total(df: DataFrame, by: Sequence[str], order: str | Sequence[str],
         blk, "__v", "__in", "__off")
 
 
-def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
-                    out: str) -> DataFrame:
+def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str,
+                    block: Column) -> DataFrame:
     """Add ``out`` = 1-based position within the key, by ``order``.
 
-    Ranks are computed by range-partitioning the whole input on (key, order),
-    numbering rows inside each sorted partition and adding, per key, the row
-    counts of earlier partitions. No task holds more than one range partition,
-    however large a single key is.
+    ``block`` must be non-decreasing in ``order``, such as the day of a time; it is the
+    unit that one task numbers. Blocks come from the data, so recomputed partitions give
+    the same numbers.
     """
-    by = list(by)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(*[F.col(c) for c in by], *order_cols).sortWithinPartitions(
-        *by, *order_cols)
-    pid = "__pid"
-    local = Window.partitionBy(pid, *by).orderBy(*order_cols)
-    numbered = ranged.withColumn(pid, F.spark_partition_id()).withColumn(
-        "__local", F.row_number().over(local))
-    counts = numbered.groupBy(*by, pid).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*by).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(*by, pid, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    return numbered.join(counts, [*by, pid], "left").withColumn(
-        out, (F.col("__off") + F.col("__local")).cast("bigint")).drop(pid, "__local", "__off")
+    return running_total(df, by, order, F.lit(1).cast("bigint"), out, block=block)

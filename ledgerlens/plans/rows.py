@@ -28,7 +28,8 @@ def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-based position of each row among its owner's rows by (date, id)."""
-    out = sequence_number(stored_txns(spark, data_dir), ["user_id"], ["date", "id"], "seq")
+    out = sequence_number(stored_txns(spark, data_dir), ["user_id"], ["date", "id"], "seq",
+                          block=F.to_date("date"))
     return conform(out, "id bigint, user_id bigint, seq bigint")
 
 
@@ -114,6 +115,12 @@ def apply_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(matches, "request_id bigint, id bigint")
 
 
+def saved_filter_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved requests whose regular expression does not compile, with the reason."""
+    return conform(fl.invalid_patterns(read_table(spark, data_dir, "search_requests")),
+                   "request_id bigint, user_id bigint, query string, error string")
+
+
 def filter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     matches, _ = saved_filter_matches(spark, data_dir)
     out = fl.filter_impact(ledger(spark, data_dir), read_table(spark, data_dir, "search_requests"),

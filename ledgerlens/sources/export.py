@@ -62,6 +62,10 @@ def read_json_export(spark: SparkSession, path: str, ddl: str = STORE_COLUMNS) -
         .schema(_ddl(parse_columns(ddl))).json(path)
 
 
+#: Names under which Spark knows an encoding, where they differ.
+_CHARSETS = {"ASCII": "US-ASCII"}
+
+
 def export_formatted(df: DataFrame, path: str, fmt: str = "csv", date_style: str = "yyyy-MM-dd",
                      compression: str = "none", encoding: str = "UTF-8",
                      start: dt.date | str | None = None, end: dt.date | str | None = None,
@@ -96,7 +100,7 @@ def export_formatted(df: DataFrame, path: str, fmt: str = "csv", date_style: str
         if offending:
             raise ValueError(f"text that {encoding} cannot hold; choose another encoding")
     out = rows.withColumn("date", F.date_format("date", date_style))
-    opts = dict(CSV_OPTIONS, sep="," if fmt == "csv" else "\t", encoding=encoding,
+    opts = dict(CSV_OPTIONS, sep="," if fmt == "csv" else "\t", encoding=_CHARSETS.get(encoding, encoding),
                 compression=compression)
     if encoding != "UTF-8":
         opts["multiLine"] = "true"
@@ -109,7 +113,7 @@ def read_formatted(spark: SparkSession, path: str, fmt: str, encoding: str = "UT
                               "amount decimal(18,2), transaction_type string, category string") -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
-    opts = dict(CSV_OPTIONS, sep="," if fmt == "csv" else "\t", encoding=encoding, **_READ_NULL)
+    opts = dict(CSV_OPTIONS, sep="," if fmt == "csv" else "\t", encoding=_CHARSETS.get(encoding, encoding), **_READ_NULL)
     return spark.read.options(**opts).schema(_ddl(parse_columns(ddl))).csv(path)
 
 

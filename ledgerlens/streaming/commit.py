@@ -29,5 +29,5 @@ def write_once(df: DataFrame, path: str) -> bool:
     Returns whether anything was written."""
     if committed(df.sparkSession, path):
         return False
-    df.write.mode("append").parquet(path)
+    df.write.mode("overwrite").parquet(path)  # a batch cut off before its marker starts anew
     return True

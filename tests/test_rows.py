@@ -40,7 +40,7 @@ def test_sequence_number_is_dense_per_key(spark):
     rows = [(u, i, dt.datetime(2024, 1, 1) + dt.timedelta(days=(i * 37) % 11)) for u in (1, 2, 3)
             for i in range(50)]
     df = spark.createDataFrame(rows, "user_id int, id long, date timestamp_ntz").repartition(7)
-    out = sequence_number(df, ["user_id"], ["date", "id"], "seq").toPandas()
+    out = sequence_number(df, ["user_id"], ["date", "id"], "seq", F.to_date("date")).toPandas()
     for _, g in out.groupby("user_id"):
         g = g.sort_values(["date", "id"])
         assert list(g["seq"]) == list(range(1, len(g) + 1))
