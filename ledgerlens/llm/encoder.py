@@ -16,7 +16,7 @@ from collections.abc import Iterable
 import numpy as np
 
 #: White space, a space, and white space again or the end: the run could form one token.
-_RUN = re.compile(r"\s (?:\s|\Z)")
+_RUN = re.compile(r" (?<=\s )(?!\S)")
 _WORKER_ENCODERS: dict[str, ChunkEncoder] = {}
 
 
@@ -32,7 +32,7 @@ class ChunkEncoder:
     starts anew, which costs time and changes no result.
     """
 
-    def __init__(self, path: str, max_cached: int = 700_000):
+    def __init__(self, path: str, max_cached: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -51,7 +51,8 @@ class ChunkEncoder:
         self.keeps_space = a != b
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)  # without offsets
+        return np.array(found[0].ids, dtype="<u4").tobytes()
 
     def _chunks(self, text: str) -> list[str]:
         if not self.keeps_space:
