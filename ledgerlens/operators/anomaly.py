@@ -210,7 +210,8 @@ def isolation_scores(ledger: DataFrame, trees: int = 100, sample_size: int = 256
     small = (sized.filter(F.col("__salts") == 1).drop("__n", "__salts")
              .groupBy(*by).applyInPandas(_grow_and_score(trees, sample_size, seed), out_schema))
     big = sized.filter(F.col("__salts") > 1)
-    unit = F.pmod(F.col("__h"), F.lit(1 << 30)).cast("double") / float(1 << 30)
+    # The smallest hashes, as in small owners: those below twice the share that the pool takes.
+    unit = F.col("__h").cast("double") / float(1 << 64) + 0.5
     thinned = big.filter(unit < F.least(F.lit(1.0), F.lit(2.0 * pool_size) / F.col("__n")))
     w = Window.partitionBy(*by).orderBy(F.col("__h"), F.col("id"))
     pool = (thinned.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= pool_size)
@@ -229,10 +230,18 @@ def isolation_scores(ledger: DataFrame, trees: int = 100, sample_size: int = 256
 
 def label_anomalies(scores: DataFrame, contamination: float = 0.01, by: Sequence[str] = OWNER,
                     accuracy: int = 10_000) -> DataFrame:
-    """anomaly = -1 for rows at or above the key's (1 - contamination) score quantile."""
+    """anomaly = -1 for rows at or above the key's (1 - contamination) score quantile.
+
+    Where rows tied at the quantile would more than double the share, only those above
+    it are anomalies; so many equal transactions are nothing unusual."""
     by = list(by)
     cut = scores.groupBy(*by).agg(
         F.percentile_approx("anomaly_score", 1.0 - contamination, accuracy).alias("__cut"))
+    counts = scores.groupBy(*by, "anomaly_score").agg(F.count(F.lit(1)).alias("__n"))
+    cut = counts.join(cut, by).groupBy(*by, "__cut").agg(
+        F.sum(F.when(F.col("anomaly_score") >= F.col("__cut"), F.col("__n"))).alias("__reached"),
+        F.sum("__n").alias("__rows"))
+    few = F.col("__reached") <= F.greatest(F.lit(1.0), 2 * contamination * F.col("__rows"))
+    unusual = (F.col("anomaly_score") > F.col("__cut")) | ((F.col("anomaly_score") == F.col("__cut")) & few)
     return scores.join(cut, by, "inner").withColumn(
-        "anomaly", F.when(F.col("anomaly_score") >= F.col("__cut"), F.lit(-1)).otherwise(F.lit(1))
-    ).drop("__cut")
+        "anomaly", F.when(unusual, F.lit(-1)).otherwise(F.lit(1))).drop("__cut", "__reached", "__rows")

@@ -65,7 +65,7 @@ def keyword_predicate(query: str | None, desc: str = "description") -> Column:
     """Literal, case-insensitive substring; an empty query keeps all rows."""
     if not query:
         return F.lit(True)
-    return F.coalesce(F.lower(F.col(desc)).contains(F.lit(query.lower())), F.lit(False))
+    return F.coalesce(F.lower(F.col(desc)).contains(F.lower(F.lit(query))), F.lit(False))
 
 
 def check_pattern(spark: SparkSession, pattern: str) -> None:
@@ -84,6 +84,25 @@ def regex_predicate(spark: SparkSession, pattern: str | None, desc: str = "descr
     return F.coalesce(F.col(desc).rlike("(?iu)" + pattern), F.lit(False))
 
 
+def apply_filters(ledger: DataFrame, start_date: dt.date | str | None = None,
+                  end_date: dt.date | str | None = None, categories: Sequence[str] | None = None,
+                  withdrawal_range: tuple | None = None, deposit_range: tuple | None = None,
+                  day_type: str | None = None, search_query: str | None = None,
+                  search_type: str | None = "keyword") -> DataFrame:
+    """The ledger rows that meet every given condition; a missing or empty one keeps all.
+
+    ``search_type`` is 'keyword', 'regex' or 'semantic', which searches literally too.
+    A pattern that does not compile is an error naming it."""
+    if search_type not in (None, "", "keyword", "regex", "semantic"):
+        raise ValueError(f"unknown search type {search_type!r}")
+    search = (regex_predicate(ledger.sparkSession, search_query) if search_type == "regex"
+              else keyword_predicate(search_query))
+    return ledger.filter(
+        date_range_predicate(start_date or None, end_date or None) & category_predicate(categories)
+        & amount_range_predicate(withdrawal_range or None, deposit_range or None)
+        & day_type_predicate(day_type or "all") & search)
+
+
 def filter_facets(ledger: DataFrame, by: Sequence[str] = OWNER) -> DataFrame:
     return ledger.groupBy(*by).agg(
         F.min("date").alias("min_date"), F.max("date").alias("max_date"),
@@ -128,8 +147,9 @@ def request_predicate() -> Column:
 
 
 def apply_saved_filters(spark: SparkSession, ledger: DataFrame, requests: DataFrame,
-                        by: Sequence[str] = OWNER) -> tuple[DataFrame, DataFrame]:
-    """(matches(request_id, id), invalid(request_id, user_id, query, error)).
+                        by: Sequence[str] = OWNER,
+                        columns: Sequence[str] = ("id",)) -> tuple[DataFrame, DataFrame]:
+    """(matches(request_id and ``columns`` of the row), invalid(request_id, user_id, query, error)).
 
     Each request is joined to its owner's rows only. Requests with an invalid
     pattern are removed before any pattern is evaluated and reported instead.
@@ -139,9 +159,9 @@ def apply_saved_filters(spark: SparkSession, ledger: DataFrame, requests: DataFr
     req = good.select("request_id", *by, "search_type", "query", "start_date", "end_date",
                       "categories", "withdrawal_min", "withdrawal_max", "deposit_min",
                       "deposit_max", "day_type")
-    rows = ledger.select("id", *by, "date", "day", "description", "category", "withdrawal",
-                         "deposit")
-    matches = rows.join(req, list(by), "inner").filter(request_predicate()).select("request_id", "id")
+    needed = ("date", "day", "description", "category", "withdrawal", "deposit")
+    rows = ledger.select(*dict.fromkeys(["id", *by, *needed, *columns]))
+    matches = rows.join(req, list(by), "inner").filter(request_predicate()).select("request_id", *columns)
     return matches, bad
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ledgerlens.operators import sentiment as st
 from ledgerlens.operators import words as wd
 from ledgerlens.operators.distribution import equal_width_histogram
 from ledgerlens.plans.cashflow import ledger
-from ledgerlens.session import work_dir
+from ledgerlens.session import checkpoint_root, work_dir
 from ledgerlens.sources.tables import read_table, stored_txns
 
 
@@ -69,7 +71,7 @@ def smart_category_summary(spark: SparkSession, data_dir: str, out_dir: str | No
     """Rows, spending and mean confidence per owner and ensemble category. The
     per-owner 20-bin histogram of confidences is written beside it."""
     smart = _smart(spark, data_dir)
-    smart_confidence_histogram(smart).write.mode("errorifexists").parquet(
+    confidence_histogram(smart).write.mode("errorifexists").parquet(
         out_dir or work_dir(spark, "confidence-histogram"))
     out = smart.groupBy("user_id", F.col("smart_category").alias("category")).agg(
         F.count(F.lit(1)).alias("n_txn"), F.sum("withdrawal").alias("spent"),
@@ -78,33 +80,34 @@ def smart_category_summary(spark: SparkSession, data_dir: str, out_dir: str | No
                         "mean_confidence double")
 
 
-def smart_confidence_histogram(smart: DataFrame, n_bins: int = 20) -> DataFrame:
-    """Per owner, a histogram of ensemble confidences. Confidences are keyword
-    shares (multiples of 1/7, 1/8, 1/10 or 1/12), blends of them, 0.1 or 0, so
-    binning them on a 1e-9 integer grid decides every bin exactly."""
-    hist = equal_width_histogram(smart.withColumn("c", F.round("smart_confidence", 9)), "c",
-                                 n_bins, scale=10 ** 9)
+def confidence_histogram(smart: DataFrame, n_bins: int = 20) -> DataFrame:
+    """Per owner, a histogram of ensemble confidences. Without an embedding model they
+    are shares of a category's keywords, 1/10 or 0, so all are whole numbers of one
+    common fraction, and every bin is decided in whole numbers."""
+    parts = math.lcm(10, *(len(keywords) for _, keywords in TAXONOMY))
+    hist = equal_width_histogram(smart.withColumn("c", F.round(F.col("smart_confidence") * parts)), "c", n_bins)
+    hist = hist.withColumns({c: F.col(c) / parts for c in ("bin_low", "bin_high")})
     return conform(hist, "user_id bigint, bin int, bin_low double, bin_high double, count bigint")
 
 
+def smart_confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How confident the smart categorization is, per owner."""
+    return confidence_histogram(_smart(spark, data_dir))
+
+
 def category_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored category x ensemble category counts per owner, zero-filled over the
-    values present for that owner. The grid is built per owner from the owner's
-    (small) list of non-empty cells, so the categorized rows are read once."""
+    values present for that owner. Counted cells are stored once; the zeros come from
+    joining an owner's stored categories to the owner's ensemble categories."""
     smart = _smart(spark, data_dir)
-    cells = smart.groupBy("user_id", F.col("category").alias("a"), F.col("smart_category").alias("b")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    per_owner = cells.groupBy("user_id").agg(F.collect_list(F.struct("a", "b", "n")).alias("cells"))
-    grid = per_owner.select(
-        "user_id", "cells",
-        F.explode(F.array_distinct(F.transform("cells", lambda c: c["a"]))).alias("stored_category"))
-    grid = grid.select("user_id", "cells", "stored_category",
-                       F.explode(F.array_distinct(F.transform("cells", lambda c: c["b"])))
-                       .alias("ensemble_category"))
-    hit = F.filter("cells", lambda c: c["a"].eqNullSafe(F.col("stored_category"))
-                   & (c["b"] == F.col("ensemble_category")))
-    out = grid.select("user_id", "stored_category", "ensemble_category",
-                      F.coalesce(F.get(hit, 0)["n"], F.lit(0)).alias("n_txn"))
+    checkpoint_root(spark)
+    cells = smart.groupBy("user_id", F.col("category").alias("stored_category"),
+                          F.col("smart_category").alias("ensemble_category")) \
+        .agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    grid = cells.select("user_id", "stored_category").distinct().join(
+        cells.select("user_id", "ensemble_category").distinct(), "user_id").withColumn("n", F.lit(0))
+    out = cells.unionByName(grid).groupBy("user_id", "stored_category", "ensemble_category").agg(
+        F.sum("n").alias("n_txn"))
     return conform(out, "user_id bigint, stored_category string, ensemble_category string, n_txn bigint")
 
 
@@ -114,6 +117,12 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
                         "subjectivity double")
 
 
+def score_sentiment_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment of every description by the stored list of scored words."""
+    out = st.word_list_sentiment(stored_txns(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon"))
+    return conform(out, "id bigint, sentiment string, confidence double, polarity double, subjectivity double")
+
+
 def sentiment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(st.sentiment_breakdown(ledger(spark, data_dir)),
                    "user_id bigint, sentiment string, n_txn bigint, share double, min double, "

@@ -126,9 +126,10 @@ def report_tables(ledger: DataFrame, monthly: DataFrame, out_dir: str) -> dict[s
     ).withColumn("net", F.col("total_income") - F.col("total_expenses"))
     paths = {k: f"{out_dir}/{k}" for k in ("summary", "transactions", "monthly")}
     summary.write.mode("errorifexists").parquet(paths["summary"])
+    # Ranges of (owner, date): an owner's rows lie together in a few files, a large owner's in several.
     ledger.select("id", "user_id", "date", "description", "deposit", "withdrawal", "balance",
-                  "category").write.partitionBy("user_id").mode("errorifexists").parquet(
-        paths["transactions"])
+                  "category").repartitionByRange("user_id", "date").sortWithinPartitions(
+        "user_id", "date").write.mode("errorifexists").parquet(paths["transactions"])
     monthly.write.mode("errorifexists").parquet(paths["monthly"])
     return paths
 

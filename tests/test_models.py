@@ -40,6 +40,20 @@ def test_salted_scoring_matches_single_task(planted):
     assert (both.a - both.b).abs().max() < 1e-12
 
 
+def test_large_owner_trains_on_the_same_rows(spark):
+    rows = spark.range(3000).selectExpr(
+        "id", "1L user_id", "cast(0 as decimal(18,2)) deposit", "cast(id * 37 % 500 as decimal(18,2)) withdrawal")
+    few = dict(trees=5, sample_size=64)  # a pool of 320 rows, far fewer than the owner has
+    one = isolation_scores(rows, **few).select("id", F.col("anomaly_score").alias("a"))
+    both = one.join(isolation_scores(rows, rows_per_group=500, **few), "id").toPandas()
+    assert len(both) == 3000 and (both.a - both.anomaly_score).abs().max() < 1e-12
+
+
+def test_equal_transactions_are_nothing_unusual(spark):
+    same = spark.range(100).selectExpr("id", "1L user_id", "0.5D anomaly_score")
+    assert label_anomalies(same).filter("anomaly = -1").count() == 0
+
+
 def test_text_anomaly_laws(spark):
     from ledgerlens.operators.textmodels import description_anomalies
     # made-up descriptions: three large groups of repeated texts and two rare ones
