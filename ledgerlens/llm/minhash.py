@@ -9,7 +9,8 @@ is dropped. Pairs that survive are decided on their full shingle sets.
 A band shared by many classes does not make all their pairs. All are first compared
 with one in their middle, which joins groups of near copies at once; afterwards only
 pairs from components that are still apart are compared, and of these only such as
-could be similar at all, given how many of their shingles no other candidate has.
+could be similar at all, by two exact bounds: how many of their shingles no other
+candidate has, and how far the parities of their shingle counts differ.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from ledgerlens.llm.storage import stored
 from ledgerlens.llm.words import mixed, ngram_hashes, split_words, word_hashes
 
 _BLOCK = 1 << 15  # shingles hashed at a time, to stay within the processor's cache
+_PARITY_WORDS = 16  # 64-bit words of a set's parity bits
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -65,6 +67,17 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     return out
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """1024 bits, each telling whether an odd number of the shingles falls to it.
+
+    Shingles that two sets share cancel out, so the sets differ in at least as many
+    shingles as their parity bits differ in places.
+    """
+    places = (shingles >> np.uint64(32)).astype(np.int64) % (64 * _PARITY_WORDS)
+    odd = np.bincount(places, minlength=64 * _PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def least_matches(checked: int, threshold: float, miss: float) -> int:
     """The fewest agreeing hashes of ``checked`` with which a pair may still be similar.
 
@@ -135,14 +148,17 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame, threshold: float, miss: f
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id`` and ``shingles`` (64-bit hashes) of the documents named in ``wanted``."""
+    """``id``, ``shingles`` (64-bit hashes) and their ``parity`` bits, of the documents named in ``wanted``."""
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = T.StructType([named.schema["id"], T.StructField("shingles", T.BinaryType())])
+    schema = T.StructType([
+        named.schema["id"], T.StructField("shingles", T.BinaryType()), T.StructField("parity", T.ArrayType(T.LongType()))])
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([shingle_set(t.as_py(), shingle_words).tobytes() for t in batch.column("text")], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), sets], names=["id", "shingles"])
+            sets = [shingle_set(t.as_py(), shingle_words) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([s.tobytes() for s in sets], pa.binary()),
+                 pa.array([parity_bits(s) for s in sets], pa.list_(pa.int64()))], names=schema.names)
 
     sets = named.join(wanted, "id", "left_semi").mapInArrow(shingles, schema)
     return stored(sets.dropDuplicates(["id"]), "shingles")
@@ -218,7 +234,6 @@ def near_duplicates(docs: DataFrame, threshold: tuple[int, int] = (80, 100), shi
     hubs = sized.groupBy("key").agg(F.min(F.struct("own", "class"))["class"].alias("hub"))
     buckets = stored(sized.join(hubs, "key"), "buckets")
 
-
     def links(pairs: DataFrame) -> DataFrame:
         likely = stored(likely_pairs(pairs, classes, level, miss, batch_hashes), "likely-pairs")
         return stored(confirmed(likely, sets, threshold), "confirmed-pairs")
@@ -237,12 +252,16 @@ def near_duplicates(docs: DataFrame, threshold: tuple[int, int] = (80, 100), shi
     # from its two sizes alone, which settles most heavily edited copies without comparing them.
     part, whole = threshold
     apart = stored(labelled.where((F.col("size") - F.col("own")) * whole >= F.col("size") * part), "apart")
-    apart = apart.join(classes.select("class", "keys"), "class")
-    x, y = (apart.select("key", *(F.col(c).alias(f"{n}_{c}") for c in ("class", "of", "apart", "size", "own", "keys"))) for n in "xy")
+    apart = apart.join(classes.select("class", "keys"), "class").join(sets.select(F.col("id").alias("class"), "parity"), "class")
+    columns = ("class", "of", "apart", "size", "own", "keys", "parity")
+    x, y = (apart.select("key", *(F.col(c).alias(f"{n}_{c}") for c in columns)) for n in "xy")
     common = F.least(F.col("x_size") - F.col("x_own"), F.col("y_size") - F.col("y_own"))
     rest = x.where("x_apart").join(y, "key").where(
         "x_of <> y_of and (x_class < y_class or not y_apart)"
     ).where(common * whole >= (F.col("x_size") + F.col("y_size") - common) * part)
+    # Linked sets differ in at most (whole - part) / (whole + part) of their sizes' sum.
+    differing = sum(F.bit_count(F.col("x_parity")[i].bitwiseXOR(F.col("y_parity")[i])) for i in range(_PARITY_WORDS))
+    rest = rest.where(differing * (whole + part) <= (F.col("x_size") + F.col("y_size")) * (whole - part))
     # A pair comes from the first band it shares, not from each of them.
     rest = rest.where(F.array_intersect("x_keys", "y_keys")[0] == F.col("key"))
     rest = rest.select(F.least("x_class", "y_class").alias("a"), F.greatest("x_class", "y_class").alias("b")).distinct()

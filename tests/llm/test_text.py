@@ -145,20 +145,51 @@ def test_exact_duplicates(spark, docs, rows):
     assert DigestIndex(spark, buckets=2).unseen(docs.limit(0)).count() == 0
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows):
+def groups_of_all_pairs(texts):
+    """Per text: its number of 3-word shingles, its group's first text, and whether it is that one."""
     def shingles(text):
         w = (text or "").encode().lower().split()
         return frozenset(zip(w, w[1:], w[2:])) if len(w) > 2 else frozenset([tuple(w)] if w else [])
 
-    sets, parent = [shingles(r[1]) for r in rows], list(range(len(rows)))
+    sets, parent = [shingles(t) for t in texts], list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 85 * len(a | b):
                 low, high = sorted((parent[i], parent[j]))
                 parent = [low if p == high else p for p in parent]
+    return {i: (len(sets[i]), parent[i], parent[i] == i) for i in range(len(texts))}
+
+
+def test_near_duplicates_equal_all_pairs(docs, rows):
     got = minhash.near_duplicates(docs, (85, 100), 3).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
-        i: (len(sets[i]), parent[i], parent[i] == i) for i in range(len(rows))}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == groups_of_all_pairs([r[1] for r in rows])
+
+
+def test_chains_of_edits_stay_whole(spark):
+    """Made-up copies of copies: only neighbours in a chain are alike, so no single text links to all."""
+    rng = random.Random(5)
+    start = [f"w{rng.randrange(500)}" for _ in range(120)]
+    texts = []
+    for _ in range(6):
+        words = list(start)
+        for step in range(20):
+            for _ in range(1 if step else 9):  # a chain's first text lies far from the common start
+                words[rng.randrange(len(words))] = f"w{rng.randrange(500)}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    expected = groups_of_all_pairs(texts)
+    assert 1 < sum(kept for *_, kept in expected.values()) < 60
+    got = minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), (85, 100), 3)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got.collect()} == expected
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(1)
+    for size, changed in ((5, 1), (150, 20), (5000, 900), (1, 1)):
+        a = rng.integers(0, 1 << 63, size, np.uint64)
+        b = np.concatenate([a[changed:], rng.integers(0, 1 << 63, changed // 2, np.uint64)])
+        x, y = (int.from_bytes(minhash.parity_bits(s).tobytes(), "little") for s in (a, b))
+        assert 0 < (x ^ y).bit_count() <= len(np.setxor1d(a, b))
 
 
 def test_language_model_scores(docs, rows):
