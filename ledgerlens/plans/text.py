@@ -166,16 +166,15 @@ def _directory(spark: SparkSession, data_dir: str):
 
 def tag_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     merchants, _ = _directory(spark, data_dir)
-    out = stored_txns(spark, data_dir).select(
-        "id", en.matched_names("description", merchants).alias("merchants"))
+    out = en.with_names(stored_txns(spark, data_dir).select("id", "description"), merchants, "merchants")
     return conform(out, "id bigint, merchants array<string>")
 
 
 def merchant_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     merchants, _ = _directory(spark, data_dir)
-    led = ledger(spark, data_dir)
-    out = (led.select("user_id", "withdrawal",
-                      F.explode(en.matched_names("description", merchants)).alias("merchant"))
+    led = ledger(spark, data_dir).select("user_id", "withdrawal", "description")
+    out = (en.with_names(led, merchants, "merchants")
+           .select("user_id", "withdrawal", F.explode("merchants").alias("merchant"))
            .groupBy("user_id", "merchant")
            .agg(F.sum("withdrawal").alias("spent"), F.count(F.lit(1)).alias("n_txn")))
     return conform(out, "user_id bigint, merchant string, spent decimal(28,2), n_txn bigint")
