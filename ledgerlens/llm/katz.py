@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.storage import stored
-from ledgerlens.llm.words import ngram_hashes, split_words, word_hashes
+from ledgerlens.llm.words import forget_words, ngram_hashes, split_words, word_hashes
 
 #: Hashes of the marks before and after a text; words hash to any other value.
 START, END = np.uint64(1), np.uint64(2)
@@ -159,17 +159,51 @@ def _eight(raw: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _halves(answers: np.ndarray) -> tuple[bytes, bytes | None]:
+    """The low 32 bits of each number and, if any number is larger, the high 32 bits."""
+    high = answers >> 32
+    return answers.astype(np.uint32).tobytes(), high.astype(np.uint32).tobytes() if high.any() else None
+
+
+def _whole(low: bytes, high: bytes | None) -> np.ndarray:
+    answers = np.frombuffer(low, np.uint32).astype(np.int64)
+    return answers if high is None else answers + (np.frombuffer(high, np.uint32).astype(np.int64) << 32)
+
+
+def _total(table: pa.Table, n: int) -> pa.Table:
+    """Add up one partition's counts and answer every block that asked; see :func:`_counts`."""
+    table = table.sort_by("block")
+    grams = [_eight(g) for g in table.column("grams").to_pylist()]
+    values = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
+    distinct, first, of = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
+    counts = np.bincount(of, values >> 1, len(distinct)).astype(np.int64)
+    asked = np.bincount(of, values & 1, len(distinct)) > 0
+    answer = (counts * 4 + asked)[of]
+    answer[first] += 2
+    usual = counts[distinct != START] if n == 1 else counts  # the mark before a text is no token
+    seen = [*np.bincount(np.minimum(usual, RELIABLE + 2), minlength=RELIABLE + 3).tolist(), int(usual.sum())]
+    found, high = zip(*map(_halves, np.split(answer, np.cumsum([len(g) for g in grams])[:-1])))
+    return pa.table({
+        "block": table.column("block"), "n": pa.array([n] * len(grams), pa.int32()), "part": table.column("part"),
+        "found": pa.array(found, pa.binary()), "high": pa.array(high, pa.binary()),
+        "seen": pa.array([seen] + [None] * (len(grams) - 1), pa.list_(pa.int64())),
+    })
+
+
 def _counts(blocks: DataFrame, n: int, parts: int) -> DataFrame:
     """Corpus counts of all n-grams, in ``parts`` partitions by hash, per asking block.
 
     ``found`` holds for each of the block's n-grams: its count times 4, plus 2 if this
-    block is the one that reports it, plus 1 if a held-out text asks for it. ``seen`` has,
+    block is the one that reports it, plus 1 if a held-out text asks for it. These are the
+    low 32 bits; ``high`` has the others and is null where all of them are 0. ``seen`` has,
     once a partition, the number of n-grams by count and, last, the sum of counts.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(batch.num_rows):  # a batch can hold many blocks
+                row = batch.slice(k, 1).to_pylist()[0]
                 hashes, counts, asked = _Block(row).grams(n)
                 order, ends = _shares(hashes, parts)
                 values = counts * 2 + (asked if n == 1 else 0)
@@ -181,26 +215,9 @@ def _counts(blocks: DataFrame, n: int, parts: int) -> DataFrame:
                     "counts": [values[s].astype(np.uint32).tobytes() for _, s in spans],
                 })
 
-    def total(table: pa.Table) -> pa.Table:
-        table = table.sort_by("block")
-        grams = [_eight(g) for g in table.column("grams").to_pylist()]
-        values = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
-        distinct, first, of = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
-        counts = np.bincount(of, values >> 1, len(distinct)).astype(np.int64)
-        asked = np.bincount(of, values & 1, len(distinct)) > 0
-        answer = (counts * 4 + asked)[of]
-        answer[first] += 2
-        usual = counts[distinct != START] if n == 1 else counts  # the mark before a text is no token
-        seen = [*np.bincount(np.minimum(usual, RELIABLE + 2), minlength=RELIABLE + 3).tolist(), int(usual.sum())]
-        cuts = np.cumsum([len(g) for g in grams])[:-1]
-        return pa.table({
-            "block": table.column("block"), "n": pa.array([n] * len(grams), pa.int32()), "part": table.column("part"),
-            "found": [a.astype(np.uint32).tobytes() for a in np.split(answer, cuts)],
-            "seen": pa.array([seen] + [None] * (len(grams) - 1), pa.list_(pa.int64())),
-        })
-
     asked = blocks.mapInArrow(ask, "part long, block long, grams binary, counts binary")
-    return asked.groupBy("part").applyInArrow(total, "block long, n int, part long, found binary, seen array<long>")
+    return asked.groupBy("part").applyInArrow(
+        lambda table: _total(table, n), "block long, n int, part long, found binary, high binary, seen array<long>")
 
 
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_tokens: int = 2_000_000,
@@ -230,13 +247,16 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block
         row = left.to_pylist()[0]
         block = _Block(row)
         answers = {1: [], 2: []}
-        for n, part, found in sorted(zip(*(right.column(c).to_pylist() for c in ("n", "part", "found")))):
+        for n, part, *found in sorted(zip(*(right.column(c).to_pylist() for c in ("n", "part", "found", "high")))):
             answers[n].append(found)
 
         def placed(n: int) -> tuple[np.ndarray, np.ndarray]:
             hashes, _, more = block.grams(n)
-            out = np.empty(len(hashes), np.int64)
-            out[_shares(hashes, parts[n])[0]] = np.frombuffer(b"".join(answers[n]), np.uint32)
+            order, out, at = _shares(hashes, parts[n])[0], np.empty(len(hashes), np.int64), 0
+            for found in answers.pop(n):
+                part = _whole(*found)
+                out[order[at:at + len(part)]] = part
+                at += len(part)
             return out, more
 
         word_answer, _ = placed(1)

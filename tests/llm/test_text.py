@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -228,6 +229,20 @@ def test_language_model_scores(docs, rows):
         assert r.score == pytest.approx(sum(np.log10(given(w, c)) for c, w in zip(["", *words], words)))
 
 
+def test_counts_of_very_common_words_stay_exact():
+    """Made-up counts of three blocks for two words, one of them seen more than 2^31 times."""
+    common, rare = 12345, 67890
+    asked = [([common, rare], [2**30, 3]), ([common], [2**30 + 7]), ([rare], [1])]
+    table = pa.table({
+        "part": [0, 0, 0], "block": [0, 1, 2], "grams": [katz._six(np.array(g, np.uint64)) for g, _ in asked],
+        "counts": [(np.array(c, np.uint32) * 2).tobytes() for _, c in asked],
+    })
+    got = katz._total(table, 1)
+    found = [katz._whole(*halves) >> 2 for halves in zip(got["found"].to_pylist(), got["high"].to_pylist())]
+    assert [f.tolist() for f in found] == [[2**31 + 7, 4], [2**31 + 7], [4]]
+    assert got["high"].to_pylist()[2] is None
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     folder = os.path.dirname(tokenizer_path("byte_bpe_50k.json"))
