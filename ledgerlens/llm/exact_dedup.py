@@ -6,11 +6,16 @@ by digest, so a new batch is compared by a sort-merge join for which only the
 batch is shuffled; the digests not yet known are then appended. Texts are never
 moved for a decision, only 64-character digests, and copies are combined before
 the shuffle, so a text repeated a billion times is a few rows.
+
+A batch is registered in a few ranges of ids, the highest first. Each range is compared
+with the index as the ranges before it left it, so only a part of a batch is shuffled at
+a time, and the largest id of a new text is the one that stays.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +37,14 @@ class DigestIndex:
     ``name`` is the table's name; an existing table is continued, otherwise one is
     created with ``buckets`` buckets, its files in a new folder below the shared
     work folder. Choose ``buckets`` for the final size (about 1 GB a bucket).
+    Each batch is registered in up to ``ranges`` parts.
     """
 
-    def __init__(self, spark: SparkSession, name: str | None = None, buckets: int = 32):
+    def __init__(self, spark: SparkSession, name: str | None = None, buckets: int = 32, ranges: int = 4):
         self.spark = spark
         self.name = name or f"digest_index_{uuid.uuid4().hex}"
         self.buckets = buckets
+        self.ranges = ranges
 
     def _append(self, fresh: DataFrame) -> None:
         writer = (
@@ -57,10 +64,29 @@ class DigestIndex:
         batch with this text) and ``known`` (true if an earlier batch had it).
         An empty batch gives no rows; null ids are smaller than any other.
         """
-        groups = (
-            docs.select(F.col(id_col).alias("id"), text_digest(text_col).alias(DIGEST))
-            .groupBy(DIGEST).agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        )
+        return self._add(self._digests(docs, id_col, text_col))
+
+    def _digests(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        return stored(docs.select(F.col(id_col).alias("id"), text_digest(text_col).alias(DIGEST)), "digests")
+
+    def _bounds(self, digests: DataFrame) -> list:
+        """Ids that cut a batch into ranges of about equal size, the highest first."""
+        some = digests.select("id").where("id is not null").orderBy(F.rand(7)).limit(1000)
+        ids = [row.id for row in some.orderBy(F.desc("id")).collect()]
+        return list(dict.fromkeys(ids[len(ids) * k // self.ranges] for k in range(1, self.ranges))) if ids else []
+
+    def _add(self, digests: DataFrame) -> DataFrame:
+        bounds, id_, parts = self._bounds(digests), F.col("id"), []
+        for upper, lower in zip([None, *bounds], [*bounds, None]):
+            part = digests if upper is None else digests.where(id_.isNull() | (id_ < F.lit(upper)))
+            parts.append(self._add_range(part if lower is None else part.where(id_ >= F.lit(lower))))
+        # A text new to the index is known to all ranges after its first.
+        return stored(reduce(DataFrame.unionByName, parts).groupBy(DIGEST).agg(
+            F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.min("known").alias("known"),
+        ), "digest-batch")
+
+    def _add_range(self, digests: DataFrame) -> DataFrame:
+        groups = digests.groupBy(DIGEST).agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         if not self.spark.catalog.tableExists(self.name):
             batch = stored(groups.withColumn("known", F.lit(False)), "digest-batch")
             self._append(batch.select(DIGEST, "keep_id"))
@@ -84,10 +110,10 @@ class DigestIndex:
         and ``text_sha256``. Rows repeated with the same id and text are all marked
         alike; :meth:`unseen` keeps one of them.
         """
-        batch = self.add(docs, id_col, text_col)
+        digests = self._digests(docs, id_col, text_col)
         return (
-            docs.select(F.col(id_col), text_digest(text_col).alias(DIGEST))
-            .join(batch, DIGEST)
+            digests.withColumnRenamed("id", id_col)
+            .join(self._add(digests), DIGEST)
             .select(
                 id_col, "keep_id", "group_size",
                 (~F.col("known") & F.col(id_col).eqNullSafe(F.col("keep_id"))).alias("kept"),

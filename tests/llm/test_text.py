@@ -146,6 +146,17 @@ def test_exact_duplicates(spark, docs, rows):
     assert DigestIndex(spark, buckets=2).unseen(docs.limit(0)).count() == 0
 
 
+def test_ranges_of_one_batch_are_compared_with_the_index(spark, docs, rows, monkeypatch):
+    appended, append = [], DigestIndex._append
+    monkeypatch.setattr(DigestIndex, "_append", lambda self, fresh: append(self, fresh) or appended.append(fresh.count()))
+    index = DigestIndex(spark, buckets=2)
+    sizes = Counter(r[1] or "" for r in rows)
+    batch = index.add(docs).collect()
+    assert len(appended) == 4 and sum(appended) == spark.table(index.name).count() == len(sizes)
+    assert sorted(r.group_size for r in batch) == sorted(sizes.values()) and not any(r.known for r in batch)
+    assert all(r.known for r in index.add(docs).collect())
+
+
 def groups_of_all_pairs(texts):
     """Per text: its number of 3-word shingles, its group's first text, and whether it is that one."""
     def shingles(text):
