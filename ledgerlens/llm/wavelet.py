@@ -14,7 +14,9 @@ store that Spark reaches will do, and a retried task leaves no half-written shar
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -196,6 +198,15 @@ def write_token_shards(docs: DataFrame, tokenizer: str, end_id: int = 0, id_col:
     return folder
 
 
+def _part_starts(files: DataFrame) -> DataFrame:
+    """(part, before): the number of ids in all parts before each one."""
+    # One row per written partition, whose number is bounded by the writing job's task count.
+    totals = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    return totals.select(
+        "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"),
+    )
+
+
 def read_documents(spark, folder: str) -> DataFrame:
     """What the shard files of ``folder`` hold, per document.
 
@@ -204,11 +215,7 @@ def read_documents(spark, folder: str) -> DataFrame:
     """
     files = spark.read.parquet(folder)
     id_type = files.schema["doc_ids"].dataType.elementType
-    # One row per written partition, whose number is bounded by the writing job's task count.
-    totals = files.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    starts = totals.select(
-        "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"),
-    )
+    starts = _part_starts(files)
     schema = T.StructType([
         T.StructField("doc_id", id_type), T.StructField("part", T.IntegerType()),
         T.StructField("start", T.LongType()), T.StructField("n_tokens", T.LongType()),
@@ -236,3 +243,50 @@ def read_documents(spark, folder: str) -> DataFrame:
         files.mapInArrow(unpack, schema).join(F.broadcast(starts), "part")
         .select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
     )
+
+
+def _ask_shards(spark, folder: str, answer: Callable[[WaveletMatrix, int], Iterable[tuple[int, int]]],
+                first: str, second: str) -> DataFrame:
+    """Pairs of numbers that ``answer`` gives for each shard's matrix and its first position."""
+    files = spark.read.parquet(folder)
+    shards = files.join(F.broadcast(_part_starts(files)), "part").select(
+        (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "planes", "zeros")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                found = iter(answer(WaveletMatrix(row["n_tokens"], row["planes"], row["zeros"]), row["start"]))
+                while some := list(islice(found, 10_000)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column, pa.int64()) for column in zip(*some)], names=[first, second])
+
+    return shards.mapInArrow(ask, f"{first} long, {second} long")
+
+
+def read_tokens(spark, folder: str, positions: Iterable[int]) -> DataFrame:
+    """(position, token) for positions in the whole sequence; those outside it give no row."""
+    wanted = sorted(set(positions))
+
+    def access(matrix: WaveletMatrix, start: int) -> Iterator[tuple[int, int]]:
+        here = wanted[bisect_left(wanted, start):bisect_left(wanted, start + matrix.size)]
+        return ((at, matrix.access(at - start)) for at in here)
+
+    return _ask_shards(spark, folder, access, "position", "token")
+
+
+def count_occurrences(spark, folder: str, tokens: Iterable[int]) -> DataFrame:
+    """(token, occurrences) in all shards of ``folder``, 0 for a token that none holds."""
+    wanted = sorted(set(tokens))
+    counts = _ask_shards(spark, folder, lambda matrix, start: ((t, matrix.count(t)) for t in wanted), "token", "n")
+    return counts.groupBy("token").agg(F.sum("n").alias("occurrences"))
+
+
+def find_occurrences(spark, folder: str, tokens: Iterable[int]) -> DataFrame:
+    """(token, position) of every occurrence in the whole sequence."""
+    wanted = sorted(set(tokens))
+
+    def locate(matrix: WaveletMatrix, start: int) -> Iterator[tuple[int, int]]:
+        return ((t, start + matrix.locate(t, k)) for t in wanted for k in range(matrix.count(t)))
+
+    return _ask_shards(spark, folder, locate, "token", "position")

@@ -101,6 +101,20 @@ def test_token_shards_hold_all_texts_in_order(spark, docs, rows):
         start += len(ids)
 
 
+def test_written_shards_answer_like_the_whole_sequence(spark, docs, rows):
+    path = tokenizer_path("byte_bpe_50k.json")
+    folder = wavelet.write_token_shards(docs, path, shard_tokens=500)
+    whole = Tokenizer.from_file(path)
+    ids = [t for r in rows for t in [*whole.encode(r[1] or "", add_special_tokens=False).ids, 0]]
+    places = [0, 499, 500, 501, len(ids) // 2, len(ids) - 1]
+    got = wavelet.read_tokens(spark, folder, [*places, -1, len(ids)]).collect()
+    assert sorted(map(tuple, got)) == [(p, ids[p]) for p in places]
+    asked = {0, ids[700], ids[-2], 49_999_999}
+    assert dict(map(tuple, wavelet.count_occurrences(spark, folder, asked).collect())) == {t: ids.count(t) for t in asked}
+    got = wavelet.find_occurrences(spark, folder, asked).collect()
+    assert sorted(map(tuple, got)) == sorted((t, p) for p, t in enumerate(ids) if t in asked)
+
+
 def test_token_counts_equal_a_search_over_all_splits(docs, rows):
     scores = {"▁": -3.0, "▁a": -2.0, "a": -2.5, "b": -2.5, "ab": -3.0, "cd": -4.0, "c": -3.0, "d": -3.0, "e": -3.0, "▁ab": -5.0}
     counter = token_counts.UnigramCounter(scores, max_cached=10)
