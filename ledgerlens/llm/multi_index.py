@@ -155,7 +155,8 @@ def build(entries: DataFrame, centroids: int, sample_rows: int, k: int,
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id",
            vector_col: str = "embedding", centroids: int = 32, candidates: int = 1000,
-           recall: float = 0.96, sample_rows: int = 20_000, part_rows: int = 4000) -> DataFrame:
+           recall: float = 0.96, sample_rows: int = 20_000, part_rows: int = 4000,
+           query_rows: int = 4000) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each row of ``queries``.
 
     Columns: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the Euclidean distance
@@ -163,7 +164,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "v
     Each query compares at least ``candidates`` distinct vectors, and as large a share of
     them all as finds ``recall`` of the true neighbours on the sample of ``sample_rows``
     distinct vectors that the codebooks are fitted on. Rows that cannot be compared (see :func:`usable`) take no part; without any,
-    the result is empty.
+    the result is empty. About ``part_rows`` vectors and ``query_rows`` queries of a cell are
+    compared at a time, however many it has.
     """
     spark = vectors.sparkSession
     out = "query_id long, rank int, vec_id long, score double"
@@ -178,23 +180,40 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "v
         usable(queries, id_col, vector_col).where(F.size("vector") == width)
         .select(F.col("id").alias("query_id"), F.col("vector").alias("query"), F.xxhash64("vector").alias("query_key"))
     )
-    distinct = asked.select("query_key", "query").distinct()
+    distinct = stored(asked.select("query_key", "query").distinct(), "queries")
     parts = np.maximum(1, -(-index.counts // part_rows))
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(len(index.counts), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                for point in _matrix(batch.column("query")):
+                    met[index.probe(point, wanted)] += 1
+        cells = np.flatnonzero(met)
+        yield pa.RecordBatch.from_pydict({"cell": pa.array(cells, pa.int64()), "n": pa.array(met[cells], pa.int64())})
+
+    blocks = np.ones(len(index.counts), np.int64)
+    met = distinct.mapInArrow(tally, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    for row in met.collect():  # at most one row per cell
+        blocks[row["cell"]] = -(-row["n"] // query_rows)
+
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows, cells, numbers = [], [], []
-            for i, point in enumerate(_matrix(batch.column("query"))):
+            rows, cells, numbers, dealt_to = [], [], [], []
+            for i, (key, point) in enumerate(zip(batch.column("query_key").to_pylist(), _matrix(batch.column("query")))):
                 for cell in index.probe(point, wanted):
+                    block = key % int(blocks[cell])
                     for part in range(int(parts[cell])):
                         rows.append(i)
                         cells.append(cell)
                         numbers.append(part)
+                        dealt_to.append(block)
             taken = batch.take(pa.array(rows, pa.int64()))
             yield (taken.append_column("cell", pa.array(cells, pa.int64()))
-                   .append_column("part", pa.array(numbers, pa.int64())))
+                   .append_column("part", pa.array(numbers, pa.int64()))
+                   .append_column("block", pa.array(dealt_to, pa.int64())))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         keys, ids, scores = [], [], []
@@ -212,13 +231,15 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "v
         return pa.table({"query_key": pa.array(keys, pa.int64()), "vec_id": pa.array(ids, pa.int64()),
                          "score": pa.array(scores, pa.float64())})
 
-    crowded = np.flatnonzero(parts > 1)
+    crowded = np.flatnonzero((parts > 1) | (blocks > 1))
     sizes = spark.createDataFrame(
-        [(int(c), int(parts[c])) for c in crowded], "cell long, parts long")  # at most one row per cell
+        [(int(c), int(parts[c]), int(blocks[c])) for c in crowded], "cell long, parts long, blocks long")  # at most one row per cell
     dealt = indexed.join(F.broadcast(sizes), "cell", "left").select(
-        "vector", "ids", "cell", F.pmod(F.xxhash64("vector"), F.coalesce("parts", F.lit(1))).alias("part"))
-    asked_cells = distinct.mapInArrow(probes, "query_key long, query array<double>, cell long, part long")
-    found = asked_cells.groupBy("cell", "part").cogroup(dealt.groupBy("cell", "part")).applyInArrow(
+        "vector", "ids", "cell", F.pmod(F.xxhash64("vector"), F.coalesce("parts", F.lit(1))).alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)).alias("block"))
+    asked_cells = distinct.mapInArrow(probes, "query_key long, query array<double>, cell long, part long, block long")
+    group = ["cell", "part", "block"]
+    found = asked_cells.groupBy(*group).cogroup(dealt.groupBy(*group)).applyInArrow(
         compare, "query_key long, vec_id long, score double")
     best = F.row_number().over(Window.partitionBy("query_key").orderBy("score", "vec_id"))
     top = (

@@ -49,3 +49,13 @@ def test_search_finds_nearly_all_neighbours(spark):
             assert found.vec_id.tolist() == nearest.tolist()
     assert hits >= 0.9 * 10 * got.query_id.nunique()
     assert multi_index.search(vectors.where("vec_id >= 2000 and vec_id < 2004"), vectors).count() == 0
+
+
+def test_search_in_small_blocks_of_queries_finds_the_same(spark):
+    points = np.random.default_rng(4).normal(size=(300, 8))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    options = dict(candidates=300, centroids=2, part_rows=40)  # every query meets every cell
+    got = multi_index.search(vectors, vectors, query_rows=25, **options).toPandas().sort_values(["query_id", "rank"])
+    away = np.sqrt(((points[:, None] - points) ** 2).sum(2))
+    np.fill_diagonal(away, np.inf)
+    assert got.vec_id.tolist() == np.argsort(away, axis=1)[:, :10].ravel().tolist()
