@@ -6,6 +6,7 @@ import math
 from decimal import Decimal
 
 import pytest
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.distribution import approx_expense_percentiles
@@ -124,3 +125,15 @@ def test_approximate_percentiles_are_values_of_near_rank(spark):
     assert row.n == 2000
     for name, share in (("p25", .25), ("p50", .5), ("p75", .75), ("p90", .9)):
         assert row[name] == int(row[name]) and abs(row[name] - share * 2000) <= 20
+
+
+def test_themes_leave_the_vocabulary_where_it_is(spark, monkeypatch):
+    def fetched(model):
+        raise AssertionError("the whole vocabulary was fetched")
+
+    monkeypatch.setattr(CountVectorizerModel, "vocabulary", property(fetched))
+    found = spending_themes(texts(spark, "rent flat", "rent flat", "coffee bar"), topics=2, top_words=4, max_iter=3).collect()
+    assert len(found) == 2
+    for theme in found:
+        assert sorted(theme.words) == ["bar", "coffee", "flat", "rent"] and theme.name == " ".join(theme.words)
+        assert theme.weights == sorted(theme.weights, reverse=True)
