@@ -1,12 +1,15 @@
-"""Runnable jobs ``job(spark, data_dir) -> DataFrame`` over ``documents``, ``labels`` and ``embeddings``."""
+"""Runnable jobs ``job(spark, data_dir) -> DataFrame`` over ``documents``, ``labels``, ``embeddings`` and ``pages``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, exact_dedup, importance, katz, licenses, minhash, multi_index, packing, token_counts, wavelet
+from ledgerlens.llm import (
+    bpe, exact_dedup, importance, katz, licenses, minhash, multi_index, packing, token_counts, url_filter, wavelet, whitening,
+)
 from ledgerlens.llm.encoder import tokenizer_path
+from ledgerlens.llm.url_filter import ALLOW, BLOCK, UrlRule
 from ledgerlens.sources.tables import read_table
 
 
@@ -65,3 +68,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of every document under a model of nine tenths of them."""
     return katz.score(read_table(spark, data_dir, "documents"))
+
+
+#: Sites and sections to take pages from, and exceptions to leave out.
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL rules allow each page, and the rule that decides."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.filter_urls(pages, URL_RULES).drop("url")
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings along their 32 strongest directions, uncorrelated and of variance 1."""
+    white = whitening.whiten(read_table(spark, data_dir, "embeddings"), max_components=32)
+    return white.select(
+        "vec_id", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "value"),
+        "n", F.col("deviation").try_cast("long").alias("deviation"), "identity_error",
+    ).select("vec_id", (F.col("at") + 1).cast("int").alias("component"), "n", "deviation",
+             "value.whitened", "value.explained", "identity_error")
