@@ -166,11 +166,34 @@ def test_ranges_of_one_batch_are_compared_with_the_index(spark, docs, rows, monk
     index = DigestIndex(spark, buckets=2)
     sizes = Counter(r[1] or "" for r in rows)
     batch = index.add(docs).collect()
-    assert len(appended) == 4 and sum(appended) == spark.table(index.name).count() == len(sizes)
+    assert len(appended) == 4 and sum(appended) == spark.table(index.table).count() == len(sizes)
     assert sorted(r.group_size for r in batch) == sorted(sizes.values()) and not any(r.known for r in batch)
     assert all(r.known for r in index.add(docs).collect())
 
 
+def test_a_batch_run_again_keeps_the_same_rows(spark, docs, tmp_path):
+    folder = str(tmp_path / "index")
+    first = DigestIndex(spark, folder, buckets=2)
+    kept = sorted(r.doc_id for r in first.unseen(docs, batch="monday").collect())
+    # The result is lost; a new session opens the folder and runs the batch again.
+    again = DigestIndex(spark.newSession(), folder)
+    assert sorted(r.doc_id for r in again.unseen(docs, batch="monday").collect()) == kept
+    assert again.buckets == 2 and spark.read.parquet(f"{folder}/digests").count() == len(kept)
+    assert again.unseen(docs, batch="tuesday").count() == 0
+
+
+def test_index_writes_one_file_a_bucket(spark, docs, tmp_path):
+    index = DigestIndex(spark, str(tmp_path), buckets=3, ranges=1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        index.add(docs.repartition(16))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(list((tmp_path / "digests").glob("*.parquet"))) == 3
+
+
 def groups_of_all_pairs(texts):
     """Per text: its number of 3-word shingles, its group's first text, and whether it is that one."""
     def shingles(text):
