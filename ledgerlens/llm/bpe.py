@@ -12,12 +12,15 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.memory import WordMemory
+
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _NO_PAIR = 1 << 62
@@ -82,7 +85,7 @@ def merge(symbols: list[int], pairs: dict[tuple[int, int], tuple[int, int]]) ->
 class ByteBpe:
     """Encoder and decoder for a byte-level BPE vocabulary file (``tokenizers`` JSON)."""
 
-    def __init__(self, path: str, max_cached: int = 700_000):
+    def __init__(self, path: str):
         import regex
 
         with open(path, encoding="utf-8") as f:
@@ -102,8 +105,7 @@ class ByteBpe:
         marks = sorted(self.special, key=len, reverse=True)
         self.parts = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
         self.words = regex.compile(SPLIT).findall
-        self.cache: dict[str, tuple[int, ...]] = {}
-        self.max_cached = max_cached
+        self.cache = WordMemory()
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a text; the strings of special tokens become their ids."""
@@ -117,15 +119,10 @@ class ByteBpe:
         return self._plain(text)
 
     def _plain(self, text: str) -> list[int]:
-        if len(self.cache) > self.max_cached:
-            self.cache.clear()
-        ids, cache = [], self.cache
-        for word in self.words(text):
-            found = cache.get(word)
-            if found is None:
-                found = cache[word] = tuple(merge([self.byte_ids[b] for b in word.encode()], self.pairs))
-            ids += found
-        return ids
+        words = self.words(text)
+        for word in self.cache.missing(words):
+            self.cache[word] = tuple(merge([self.byte_ids[b] for b in word.encode()], self.pairs))
+        return list(chain.from_iterable(map(self.cache.__getitem__, words)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""

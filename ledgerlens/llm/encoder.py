@@ -11,12 +11,18 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: White space, a space, and white space again or the end: the run could form one token.
 _RUN = re.compile(r" (?<=\s )(?!\S)")
+#: A word of Latin letters, which may have a space before it, and punctuation without an apostrophe.
+_WORD = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)")
+_SAMPLES = ("word", "Überraschung,", "DÉJÀ***", "straße!?", "naïveté...")
 _WORKER_ENCODERS: dict[str, ChunkEncoder] = {}
 
 
@@ -25,22 +31,60 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
 
 
+def _printable_bytes() -> dict[int, str]:
+    """Byte-level BPE writes bytes as letters: printable ones as themselves, the rest from U+0100 on."""
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+_SHOWN = _printable_bytes()
+
+
+def _blocks(texts: list[str], size: int) -> Iterator[list[str]]:
+    """Runs of texts that close when they reach ``size`` characters."""
+    held, chars = [], 0
+    for text in texts:
+        held.append(text)
+        chars += len(text)
+        if chars >= size:
+            yield held
+            held, chars = [], 0
+    if held:
+        yield held
+
+
+def _gathered(found: list[bytes], places: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the chunks ``found[places]`` in a row, and where each text's begin and end."""
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    starts = np.cumsum(sizes) - sizes
+    size = sizes[places]
+    ends = np.concatenate([[0], np.cumsum(size)])
+    kind = np.int32 if max(ends[-1], sizes.sum()) < 1 << 31 else np.int64
+    at = np.repeat((starts[places] - ends[:-1]).astype(kind), size)
+    at += np.arange(ends[-1], dtype=kind)
+    return np.frombuffer(b"".join(found), "<u4")[at], ends[offsets]
+
+
 class ChunkEncoder:
     """Texts to token ids, as little-endian unsigned 32-bit integers.
 
-    ``max_cached`` bounds the chunks remembered; when it is passed the memory
-    starts anew, which costs time and changes no result.
+    ``max_bytes`` bounds the memory of the chunks remembered, about 200 bytes each; when it is
+    passed the memory starts anew, which costs time and changes no result. Chunks of over
+    ``longest`` characters, such as indented source code, are not remembered.
     """
 
-    def __init__(self, path: str, max_cached: int = 1_500_000):
+    def __init__(self, path: str, max_bytes: int = 320_000_000, longest: int = 64):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.max_cached = max_cached
+        self.max_bytes = max_bytes
+        self.longest = longest
         self.cache: dict[str, bytes] = {}
+        self.held_bytes = 0
         added = self.tokenizer.get_added_tokens_decoder()
         self.special = [t.content for t in added.values()]
         # An added token ends whatever stands before it, so it can part chunks in one call.
@@ -49,42 +93,73 @@ class ChunkEncoder:
         # Does white space before a word change the word's ids?
         a, b = (self._whole(x) for x in ("a", " a"))
         self.keeps_space = a != b
+        # Does capital A give the ids of small a?
+        self.lowers = self._whole("A") == a
+        self.line_end = self._whole("\n")
+        self.model = self.tokenizer.model
+        self.splits_words = all(self._word(*_WORD.fullmatch(w).groups()) == self._whole(w) for w in _SAMPLES)
+        self.cache.clear()
 
     def _whole(self, text: str) -> bytes:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)  # without offsets
         return np.array(found[0].ids, dtype="<u4").tobytes()
 
-    def _chunks(self, text: str) -> list[str]:
-        if not self.keeps_space:
-            return text.split(" ")
-        if _RUN.search(text) or "\0" in text:
-            return [text]
-        return text.replace(" ", "\0 ").split("\0")
+    def _piece(self, piece: str) -> bytes:
+        shown = piece if piece.isascii() and piece[0] != " " else piece.encode().decode("latin-1").translate(_SHOWN)
+        return array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
+
+    def _word(self, word: str, marks: str) -> bytes:
+        """A word and the punctuation after it are separate to the tokenizer, so its merges run on each alone."""
+        if self.lowers:
+            word = word.lower()
+        return self._piece(word) + self._piece(marks) if marks else self._piece(word)
 
     def _learn(self, chunks: list[str]) -> None:
-        plain = [c for c in chunks if not any(s in c for s in self.special)]
-        for c in set(chunks).difference(plain):
-            self.cache[c] = self._whole(c)
+        plain, written = [], []
+        for c in chunks:
+            # Only the first chunk of a text has no space before it; it is marked by a zero.
+            text = c if not self.keeps_space else c[1:] if c[:1] == "\0" else " " + c
+            words = [_WORD.fullmatch(line) for line in text.split("\n")] if self.splits_words else [None]
+            if all(words):
+                self.cache[c] = self.line_end.join(self._word(*word.groups()) for word in words)
+            elif any(s in text for s in self.special):
+                self.cache[c] = self._whole(text)
+            else:
+                plain.append(c)
+                written.append(text)
         if plain:
-            ids = np.frombuffer(self._whole(self.mark.join(plain)), dtype="<u4")
+            ids = np.frombuffer(self._whole(self.mark.join(written)), dtype="<u4")
             cuts = np.flatnonzero(ids == self.mark_id)
             raw = ids.tobytes()
             starts, ends = [0, *((cuts + 1) * 4).tolist()], [*(cuts * 4).tolist(), len(raw)]
             self.cache.update(zip(plain, [raw[i:j] for i, j in zip(starts, ends)]))
 
-    def encode(self, texts: Iterable[str | None], block: int = 256) -> Iterable[bytes]:
-        """The ids of each text in turn; a null text has none."""
-        texts = list(texts)
-        for i in range(0, len(texts), block):
-            parts = [self._chunks(t) if t else [] for t in texts[i:i + block]]
-            if len(self.cache) > self.max_cached:
-                self.cache.clear()
-            missing = set().union(*parts).difference(self.cache)
-            if missing:
-                self._learn(list(missing))
-            get = self.cache.__getitem__
-            for p in parts:
-                yield b"".join(map(get, p))
+    def encode(self, texts: Iterable[str | None], block: int = 8_000_000) -> Iterable[bytes]:
+        """The ids of each text in turn; a null text has none. About ``block`` characters are encoded at a time."""
+        for some in _blocks([t or "" for t in texts], block):
+            undivided = {k for k, t in enumerate(some) if self.keeps_space and ("\0" in t or _RUN.search(t))}
+            first = "\0" if self.keeps_space else ""
+            chunks = pc.split_pattern(pa.array(["" if k in undivided else first + t for k, t in enumerate(some)]), " ")
+            places = chunks.values.dictionary_encode()
+            distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+            missing = [c for c in distinct if c not in self.cache]
+            self._learn(missing)
+            found = list(map(self.cache.__getitem__, distinct))
+            self._forget(missing)
+            ids, ends = _gathered(found, places.indices.to_numpy(), chunks.offsets.to_numpy())
+            for k, (start, end) in enumerate(zip(ends.tolist(), ends[1:].tolist())):
+                yield self._whole(some[k]) if k in undivided else ids[start:end].tobytes()
+
+    def _forget(self, learned: list[str]) -> None:
+        """Drop long chunks, and all of them once they take too much memory."""
+        for c in learned:
+            if len(c) > self.longest:
+                del self.cache[c]
+            else:
+                self.held_bytes += 150 + 2 * len(c) + len(self.cache[c])
+        if self.held_bytes > self.max_bytes:
+            self.cache.clear()
+            self.held_bytes = 0
 
 
 def worker_encoder(path: str) -> ChunkEncoder:

@@ -21,21 +21,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.memory import WordMemory
+from ledgerlens.llm.storage import stored, unused_name
 
 _TOKENS = re.compile(r"\w+|[^\w\s]+").findall
 _REPEAT = np.uint64(7)  # every token that repeats the one before it counts as one bigram
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_WORKER_HASHES: dict[str, int] = {}
+_WORKER_HASHES = WordMemory()
 
 
 def ngram_buckets(text: str | None, buckets: int) -> np.ndarray:
     """Bucket numbers of a text's tokens and token pairs; none for null or blank text."""
     words = _TOKENS(text or "")
     hashes = _WORKER_HASHES
-    if len(hashes) > 700_000:
-        hashes.clear()
-    for w in set(words).difference(hashes):
+    for w in hashes.missing(words):
         hashes[w] = zlib.crc32(w.encode("utf-8", "replace"))
     one = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     two = np.where(one[:-1] == one[1:], _REPEAT, (one[:-1] * _MIX + one[1:]) >> np.uint64(20))
@@ -174,3 +173,15 @@ def resample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     key = F.col("log_weight") / temperature + gumbel(seed, F.col(id_col))
     least = kth_largest(scored.select(key.alias("key")), "key", k)
     return scored.withColumn("selected", key >= least)
+
+
+def select_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """The documents that :func:`resample` selects, with the columns and values they came with.
+
+    Takes the options of :func:`resample`. Repeated rows are drawn or left together, and an
+    empty table stays empty.
+    """
+    # Columns with the names of resample's results step aside for it.
+    aside = {c: unused_name(c, docs.columns) for c in docs.columns if c.lower() in ("log_weight", "selected")}
+    drawn = resample(docs.withColumnsRenamed(aside), labels, **options).where("selected").drop("selected", "log_weight")
+    return drawn.withColumnsRenamed({new: old for old, new in aside.items()})

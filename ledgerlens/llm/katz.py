@@ -143,13 +143,13 @@ class _Block:
 
 def _shares(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """An order of ``hashes`` by partition, and where each partition's part begins."""
-    part = (hashes >> np.uint64(48)) % np.uint64(parts)
+    part = (hashes >> np.uint64(32)) % np.uint64(parts)
     order = np.argsort(part.astype(np.uint16 if parts < 1 << 16 else np.uint32), kind="stable")
     return order, np.searchsorted(part[order], np.arange(parts + 1))
 
 
 def _six(values: np.ndarray) -> bytes:
-    """The low 48 bits of each hash; the partition stands for the others."""
+    """The low 48 bits of each hash; an odd number of partitions tells the others apart."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
 
@@ -232,7 +232,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block
     """
     blocks = stored(_blocks(docs, id_col, text_col, block_tokens), "word-blocks")
     sizes = blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first()
-    parts = {n: max(1, -(-(size or 0) // part_grams)) for n, size in zip((1, 2), sizes)}
+    parts = {n: -(-(size or 0) // part_grams) | 1 for n, size in zip((1, 2), sizes)}
     counts = stored(_counts(blocks, 1, parts[1]).unionByName(_counts(blocks, 2, parts[2])), "ngram-counts")
     seen = {1: np.zeros(RELIABLE + 4, np.int64), 2: np.zeros(RELIABLE + 4, np.int64)}
     sums = [F.sum(F.col("seen")[i]).alias(f"s{i}") for i in range(RELIABLE + 4)]

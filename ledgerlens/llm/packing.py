@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.encoder import worker_encoder
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.storage import stored, unused_name
 
 
 class _Lengths:
@@ -146,23 +146,24 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length",
     whole row; an empty input gives no rows.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    group_col = unused_name("packing_group", pieces.columns)
     groups = max(1, -(-pieces.where(F.col(length_col) < capacity).count() // group_rows))
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
 
     def pack_group(table: pa.Table) -> pa.Table:
         lengths = table.column(length_col).to_numpy()
-        group = table.column("packing_group")[0].as_py()
+        group = table.column(group_col)[0].as_py()
         bins, offsets = pack_lengths(lengths, capacity)
-        return (table.drop_columns(["packing_group"])
+        return (table.drop_columns([group_col])
                 .append_column("sequence_id", pa.array(bins * groups + group, pa.int64()))
                 .append_column("offset", pa.array(offsets, pa.int64())))
 
     whole = F.col(length_col) >= capacity
     packed = (
         pieces.where(~whole)
-        .withColumn("packing_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
-        .groupBy("packing_group").applyInArrow(pack_group, schema)
+        .withColumn(group_col, F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+        .groupBy(group_col).applyInArrow(pack_group, schema)
     )
     alone = pieces.where(whole).withColumns({
         "sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from ledgerlens.session import work_dir
@@ -17,3 +19,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, lengthened until no column of ``taken`` has it, whatever its case."""
+    taken = {c.lower() for c in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.memory import WordMemory
+
 _SPACE = "▁"
 _WORKER_COUNTERS: dict[str, UnigramCounter] = {}
 
@@ -41,14 +43,13 @@ def vocabulary_scores(path: str) -> dict[str, float]:
 
 
 class UnigramCounter:
-    """Counts the pieces of words; ``max_cached`` bounds the words remembered."""
+    """Counts the pieces of words."""
 
-    def __init__(self, scores: dict[str, float], max_cached: int = 1_000_000):
+    def __init__(self, scores: dict[str, float]):
         self.scores = scores
         self.longest = max(map(len, scores), default=1)
         self.unknown = min(scores.values(), default=0.0) - 10.0
-        self.cache: dict[str, int] = {}
-        self.max_cached = max_cached
+        self.cache = WordMemory()
 
     def _learn(self, words: Iterable[str]) -> None:
         trie: dict = {}
@@ -86,9 +87,7 @@ class UnigramCounter:
         texts = list(texts)
         for i in range(0, len(texts), block):
             parts = [t.split() if t else [] for t in texts[i:i + block]]
-            if len(self.cache) > self.max_cached:
-                self.cache.clear()
-            self._learn(set().union(*parts).difference(self.cache))
+            self._learn(self.cache.missing(set().union(*parts)))
             for words in parts:
                 yield len(words), sum(map(self.cache.__getitem__, words))
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-_WORKER_HASHES: dict[bytes, int] = {}
+from ledgerlens.llm.memory import WordMemory
+
+_WORKER_HASHES = WordMemory()
 _ODD = 0x9E3779B97F4A7C15  # its powers weigh the places of an n-gram
 
 
@@ -24,16 +26,14 @@ def split_words(text: str | None) -> list[bytes]:
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word; this worker remembers a bounded number of them."""
     known = _WORKER_HASHES
-    if len(known) > 700_000:
-        known.clear()
-    for w in set(words).difference(known):
+    for w in known.missing(words):
         known[w] = xxhash.xxh3_64_intdigest(w)
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
 def forget_words() -> None:
     """Free the memory of this worker's remembered hashes, before steps that hash no words."""
-    _WORKER_HASHES.clear()
+    _WORKER_HASHES.forget()
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -1,5 +1,8 @@
 """Quality selection and vector search, on made-up rows."""
 
+import math
+from collections import Counter
+
 import numpy as np
 
 from ledgerlens.llm import importance, multi_index
@@ -20,6 +23,18 @@ def test_resampling_keeps_good_text(spark):
     assert importance.resample(odd.limit(0), labels).count() == 0
 
 
+def test_weights_are_mean_log_ratios_of_counts(spark):
+    texts = ["a b a.", "b b b", None, "", "c, a b", "a b a."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    model = importance.fit(docs, {0, 4}, buckets=64)
+    grams = [importance.ngram_buckets(t, 64).tolist() for t in texts]
+    raw, target = (Counter(g for i in rows for g in grams[i]) for rows in (range(6), (0, 4)))
+    ratio = lambda g: math.log((target[g] + 1) / (target.total() + 64)) - math.log((raw[g] + 1) / (raw.total() + 64))
+    for row in docs.select("doc_id", model.log_weight(docs.text).alias("weight")).collect():
+        expected = [ratio(g) for g in grams[row.doc_id]]
+        assert abs(row.weight - sum(expected) / max(1, len(expected))) < 1e-12
+
+
 def test_kth_largest_with_ties(spark):
     values = [1.0, 5.0, 5.0, 5.0, 2.0, -1e9, 7.0, 7.5]
     df = spark.createDataFrame([(v,) for v in values], "v double")

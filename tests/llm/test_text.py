@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -46,10 +47,23 @@ def test_chunked_encoding_equals_the_library(rows):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         path = tokenizer_path(name)
         whole, texts = Tokenizer.from_file(path), [r[1] for r in rows]
-        for text, ids in zip(texts, ChunkEncoder(path, max_cached=50).encode(texts, block=7)):
+        texts += ["Word.\nWord\nÜber,\n\nnaïve's d'or\n1.\n", "don't DON'T we'll.'s \u0130stanbul e\u0301t\u00e9 \u00d7\u00f7"]
+        for text, ids in zip(texts, ChunkEncoder(path, max_bytes=5000).encode(texts, block=7)):
             assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_encoder_memory_is_bounded():
+    # Indented lines, made up like source code: each text is one chunk.
+    texts = [f"if x{i}:\n" + "".join(f"        y{i * k} = {k}\n" for k in range(100)) for i in range(200)]
+    path = tokenizer_path("byte_bpe_50k.json")
+    whole, encoder = Tokenizer.from_file(path), ChunkEncoder(path, max_bytes=100_000)
+    for i, ids in enumerate(encoder.encode(texts + [f"w{i}" for i in range(3000)], block=20)):
+        if i < 200:
+            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(texts[i], add_special_tokens=False).ids
+        assert sum(map(len, encoder.cache)) < 200_000
+    assert encoder.held_bytes < 100_000
+
+
 def test_bpe_round_trip(docs, rows):
     path = tokenizer_path("byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
@@ -70,6 +84,13 @@ def test_packing_places_every_piece_once(docs, rows):
     filled = got.groupby("sequence_id").length
     assert (filled.cumsum() - got.length == got.offset).all() and filled.sum().max() <= 64
     assert filled.ngroups <= 1.05 * got.length.sum() / 64 + 1
+    whole, places = Tokenizer.from_file(path), got.set_index(["doc_id", "piece"])
+    for i, text, *_ in rows:
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, 1]
+        for piece, start in enumerate(range(0, len(ids), 64)):
+            part, found = np.array(ids[start:start + 64], "<u4"), places.loc[i, piece]
+            assert (found.start, found.length, found.ids_crc32) == (start, len(part), zlib.crc32(part.tobytes()))
+        assert (i, piece + 1) not in places.index
 
 
 def test_best_pair_fills_the_gap():
@@ -117,7 +138,8 @@ def test_written_shards_answer_like_the_whole_sequence(spark, docs, rows):
 
 def test_token_counts_equal_a_search_over_all_splits(docs, rows):
     scores = {"▁": -3.0, "▁a": -2.0, "a": -2.5, "b": -2.5, "ab": -3.0, "cd": -4.0, "c": -3.0, "d": -3.0, "e": -3.0, "▁ab": -5.0}
-    counter = token_counts.UnigramCounter(scores, max_cached=10)
+    counter = token_counts.UnigramCounter(scores)
+    counter.cache.max_bytes = 1000
 
     def plain(word):
         best = [(0.0, 0)]
@@ -147,6 +169,25 @@ def test_licenses_found_exactly_and_with_edits(spark):
     assert got[5] == (4, 0, None, None, "", "", 0.0)
 
 
+def test_license_names_equal_a_search_of_all_places(spark):
+    rng = random.Random(4)
+    words = ["gnu", "General", "public", "license", "apache", "cc", "BY", "mit", "é", "x1"]
+    marks = [" ", "-", ".\n", "_", "\x7f", ", "]
+    texts = ["".join(rng.choice(words) + rng.choice(marks) for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:3])), "doc_id long, text string")
+    got = licenses.license_summary(licenses.scan_licenses(docs)).collect()
+    assert len(got) == 303
+    for r in got:
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts + texts[:3])[r.doc_id].lower())
+        places = sorted((i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(found))
+                        if found[i:i + len(phrase.split())] == phrase.split())
+        first, last = (places[0][0], places[-1][0]) if places else (None, None)
+        labels = {label for _, label in places}
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(found), len(places), first, last)
+        assert r.base_labels == ",".join(sorted(labels)) and labels <= set(r.labels.split(","))  | {""}
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
 def test_exact_duplicates(spark, docs, rows):
     index = DigestIndex(spark, buckets=2)
     got = {r.doc_id: r for r in index.decisions(docs).collect()}
@@ -277,6 +318,15 @@ def test_language_model_scores(docs, rows):
         assert r.score == pytest.approx(sum(np.log10(given(w, c)) for c, w in zip(["", *words], words)))
 
 
+def test_any_number_of_ngram_partitions():
+    hashes = np.random.default_rng(2).integers(0, 1 << 64, 400_000, np.uint64, endpoint=False)
+    for parts in (1, 5, 90_001):
+        order, ends = katz._shares(hashes, parts)
+        sizes = np.diff(ends)
+        assert np.array_equal(np.sort(order), np.arange(len(hashes)))
+        assert len(sizes) == parts and (sizes > 0).mean() > 0.95 and sizes.max() < 3 * sizes.mean() + 20
+
+
 def test_counts_of_very_common_words_stay_exact():
     """Made-up counts of three blocks for two words, one of them seen more than 2^31 times."""
     common, rare = 12345, 67890
