@@ -18,8 +18,7 @@ from ledgerlens.sources.tables import read_table
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn by their likeness to text labelled good; the others go."""
-    drawn = importance.resample(docs, read_table(spark, sf_dir, "labels"))
-    return drawn.where("selected").select(docs.columns)
+    return importance.select_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
