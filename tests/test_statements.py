@@ -4,6 +4,9 @@ the rows they were made from. All statement content is made up for the tests."""
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from ledgerlens.plans import statements as plans
 from ledgerlens.sources import statements as stm
 
 ROWS = [  # date, description, deposit, withdrawal
@@ -96,3 +99,33 @@ def test_csv_reader_keeps_file_order_across_splits(spark, tmp_path):
     for _, _, wd, bal in rows:
         run -= wd
         assert bal == run
+
+
+def test_folder_scan_equals_whole_files(spark, sf_small, tmp_path):
+    """Every dialect of the uploaded files, read in small splits from a folder."""
+    odd = b"Date,Description,Amount\nsoon,Made up,1\n\n2024-01-05,Made up too,-2.50"
+    files = spark.read.parquet(f"{sf_small}/statement_files.parquet").select("file_id", "user_id", "uploaded_at", "content")
+    files = files.union(spark.createDataFrame([(10**9, 1, dt.datetime(2024, 2, 1), odd)], files.schema))
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    for row in files.select("file_id", "content").collect():
+        (folder / f"{row.file_id}.csv").write_bytes(row.content)
+    whole = plans.write_ingest(spark, files, str(tmp_path / "whole"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert spark.read.text(str(folder)).rdd.getNumPartitions() > files.count()
+        split = plans.write_folder_ingest(spark, str(folder), str(tmp_path / "split"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    number = F.regexp_extract("file_id", r"(\d+)\.csv", 1).cast("bigint")
+    for table, columns in {
+        "ledger": ["file_id", "seq", "ts", "description", "deposit", "withdrawal", "balance", "category", "amount_flagged"],
+        "files": ["file_id", "encoding", "separator", "header", "valid", "data_lines"],
+        "rejected_lines": ["file_id", "seq", "date_text", "reason"], "report": ["file_id", "valid", "kept", "rejected"],
+    }.items():
+        a, b = (spark.read.parquet(p[table]) for p in (whole, split))
+        b = b.withColumn("file_id", number)
+        assert a.count() == b.count() > 0
+        assert a.select(columns).exceptAll(b.select(columns)).count() == 0, table
