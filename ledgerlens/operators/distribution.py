@@ -2,20 +2,18 @@
 
 Exact quantiles (``exact_quantiles``) never gather a key's values in one task:
 distinct values are counted per key, cumulative counts come from a two-level
-running total over value blocks of bounded width, and each requested order
-statistic is found by an equi-join on the key followed by a range test. The
-approximate variant uses ``percentile_approx``, whose state is bounded.
+sum over value blocks of bounded width, and each requested order statistic is
+looked up in its own block alone. The approximate variant uses ``percentile_approx``, whose state is bounded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ledger import expense_rows
-from ledgerlens.operators.sequence import running_total
 
 OWNER = ("user_id",)
 
@@ -31,14 +29,15 @@ def equal_width_histogram(df: DataFrame, value: str, n_bins: int = 20,
     """
     by = list(by)
     units = (F.col(value) * F.lit(scale)).cast("long")
-    staged = df.select(*by, units.alias("__u"))
+    # Equal values are counted first, so a key with most of the rows joins its distinct values only.
+    staged = df.groupBy(*by, units.alias("__u")).agg(F.count(F.lit(1)).alias("__c"))
     bounds = staged.groupBy(*by).agg(F.min("__u").alias("__lo"), F.max("__u").alias("__hi"))
     span = F.col("__hi") - F.col("__lo")
     binned = (staged.join(bounds, by, "inner")
               .withColumn("bin", F.when(span == 0, F.lit(1)).otherwise(
                   F.least(F.expr(f"(__u - __lo) * {int(n_bins)} div (__hi - __lo)") + 1,
                           F.lit(n_bins))).cast("int")))
-    counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = binned.groupBy(*by, "bin").agg(F.sum("__c").alias("count"))
     width = span.cast("double") / F.lit(float(scale)) / n_bins
     lo = F.col("__lo").cast("double") / F.lit(float(scale))
     grid = bounds.select(*by, "__lo", "__hi",
@@ -62,41 +61,39 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     them. ``value * scale`` must be integral (cents for money). Keys whose values
     are all NULL get no row.
 
-    Work per task is bounded: distinct (key, value) pairs are aggregated, running
-    counts use blocks of at most ``BLOCK_UNITS`` distinct values, and each key
-    carries only ``2 * len(probs)`` targets into the range join.
+    Work per task is bounded: distinct (key, value) pairs are counted, totals over blocks
+    of at most ``BLOCK_UNITS`` distinct values tell in which block each order statistic
+    lies, and only those blocks are joined, by key and block.
     """
     by = list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     units = (F.col(value) * F.lit(scale)).cast("long")
     counts = (df.select(*by, units.alias("__u")).filter(F.col("__u").isNotNull())
-              .groupBy(*by, "__u").agg(F.count(F.lit(1)).alias("__c")))
-    cum = running_total(counts, by, "__u", "__c", "__cum", block=F.floor(F.col("__u") / BLOCK_UNITS))
-    sizes = counts.groupBy(*by).agg(F.sum("__c").alias("__n"))
-    probs_arr = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"))
-                          for i, p in enumerate(probs)])
-    targets = (sizes.select(*by, "__n", F.explode(probs_arr).alias("__q"))
-               .select(*by, F.col("__q.i").alias("__i"),
-                       (F.col("__q.p") * (F.col("__n") - 1)).alias("__pos")))
-    targets = targets.withColumns({"__lr": F.floor("__pos").cast("long"),
-                                   "__hr": F.ceil("__pos").cast("long")})
-    ends = targets.select(*by, "__i", "__pos", F.explode(F.array(
-        F.struct(F.lit("lo").alias("side"), F.col("__lr").alias("rank")),
-        F.struct(F.lit("hi").alias("side"), F.col("__hr").alias("rank")))).alias("__e"))
-    ends = ends.select(*by, "__i", "__pos", "__e.side", "__e.rank")
-    hit = (ends.join(cum, by, "inner")
-           .filter((F.col("__cum") - F.col("__c") <= F.col("rank")) & (F.col("rank") < F.col("__cum")))
-           .select(*by, "__i", "__pos", "side", "rank", (F.col("__u") / F.lit(float(scale))).alias("v")))
-    both = hit.groupBy(*by, "__i", "__pos").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("hi"),
-        F.max(F.when(F.col("side") == "lo", F.col("rank"))).alias("lr"),
-        F.max(F.when(F.col("side") == "hi", F.col("rank"))).alias("hr"))
-    q = F.when(F.col("hr") == F.col("lr"), F.col("lo")).otherwise(
-        (F.col("hr") - F.col("__pos")) * F.col("lo") + (F.col("__pos") - F.col("lr")) * F.col("hi"))
-    long = both.select(*by, "__i", q.alias("__v"))
-    return long.groupBy(*by).agg(*[F.max(F.when(F.col("__i") == i, F.col("__v"))).alias(n)
-                                   for i, n in enumerate(names)])
+              .groupBy(*by, "__u").agg(F.count(F.lit(1)).alias("__c"))
+              .withColumn("__b", F.floor(F.col("__u") / BLOCK_UNITS)))
+    places = [F.lit(float(p)) * (F.col("__n") - 1) for p in probs]
+    # Two order statistics a quantile: the ones below and above its place.
+    ends = F.array(*[F.struct(F.lit(2 * i + up).alias("end"), rank(place).cast("long").alias("rank"))
+                     for i, place in enumerate(places) for up, rank in enumerate((F.floor, F.ceil))])
+    key = Window.partitionBy(*by)
+    earlier = key.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counts.groupBy(*by, "__b").agg(F.sum("__c").alias("__t")).withColumns({
+        "__n": F.sum("__t").over(key), "__before": F.coalesce(F.sum("__t").over(earlier), F.lit(0))})
+    wanted = blocks.withColumn("__ends", F.filter(ends, lambda e: e["rank"].between(
+        F.col("__before"), F.col("__before") + F.col("__t") - 1))).filter(F.size("__ends") > 0).drop("__t")
+    within = Window.partitionBy(*by, "__b").orderBy("__u")
+    hits = (counts.join(wanted, [*by, "__b"]).withColumn("__cum", F.col("__before") + F.sum("__c").over(within))
+            .select(*by, "__n", (F.col("__u") / F.lit(float(scale))).alias("__v"),
+                    F.explode(F.filter("__ends", lambda e: e["rank"].between(
+                        F.col("__cum") - F.col("__c"), F.col("__cum") - 1))).alias("__e")))
+    found = hits.groupBy(*by).agg(F.max("__n").alias("__n"), *[
+        F.max(F.when(F.col("__e.end") == end, F.col("__v"))).alias(f"__v{end}") for end in range(2 * len(probs))])
+    quantiles = []
+    for i, place in enumerate(places):
+        low, high = F.col(f"__v{2 * i}"), F.col(f"__v{2 * i + 1}")
+        between = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
+        quantiles.append(F.when(F.ceil(place) == F.floor(place), low).otherwise(between))
+    return found.select(*by, *[q.alias(n) for q, n in zip(quantiles, names)])
 
 
 def describe_ledger(ledger: DataFrame, by: Sequence[str] = OWNER) -> DataFrame:
@@ -141,10 +138,11 @@ def expense_box_stats(ledger: DataFrame, by: Sequence[str] = OWNER, whisker: flo
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
         "__lo": F.col("q1") - whisker * F.col("iqr"), "__hi": F.col("q3") + whisker * F.col("iqr")})
     inside = (F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))
-    w = exp.join(q.select(*by, "__lo", "__hi"), by, "inner").groupBy(*by).agg(
+    values = exp.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    w = values.join(q.select(*by, "__lo", "__hi"), by, "inner").groupBy(*by).agg(
         F.min(F.when(F.col("__v") >= F.col("__lo"), F.col("__v"))).alias("lower_whisker"),
         F.max(F.when(F.col("__v") <= F.col("__hi"), F.col("__v"))).alias("upper_whisker"),
-        F.count_if(~inside).alias("n_outliers"))
+        F.sum(F.when(~inside, F.col("__c")).otherwise(0)).alias("n_outliers"))
     return q.join(w, by, "inner").select(*by, "q1", "median", "q3", "iqr", "lower_whisker",
                                          "upper_whisker", "n_outliers")
 
