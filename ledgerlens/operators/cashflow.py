@@ -159,10 +159,12 @@ def trailing_window(ledger: DataFrame, days: int = 30, by: Sequence[str] = OWNER
 
 
 def recent_activity_summary(ledger: DataFrame, days: int = 30, by: Sequence[str] = OWNER) -> DataFrame:
-    kept = trailing_window(ledger, days, by)
-    return (kept.groupBy(*by)
+    """Totals over the last ``days`` of each key's data, from its daily totals."""
+    daily = ledger.groupBy(*by, "day").agg(
+        F.sum("deposit").alias("deposit"), F.sum("withdrawal").alias("withdrawal"), F.count(F.lit(1)).alias("n"))
+    return (trailing_window(daily, days, by).groupBy(*by)
             .agg(F.sum("deposit").alias("income"), F.sum("withdrawal").alias("expenses"),
-                 F.count(F.lit(1)).alias("n_txn"), F.min("day").alias("start_day"),
+                 F.sum("n").alias("n_txn"), F.min("day").alias("start_day"),
                  F.max("day").alias("end_day"))
             .withColumn("net", F.col("income") - F.col("expenses"))
             .withColumn("mean_withdrawal", F.col("expenses").cast("double") / F.col("n_txn")))

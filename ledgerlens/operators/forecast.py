@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OWNER = ("user_id",)
@@ -85,32 +85,45 @@ def day_ordinal(day_col: str = "day"):
     return (F.datediff(F.col(day_col), F.lit("0001-01-01").cast("date")) + 1).cast("double")
 
 
-def spend_regression(ledger: DataFrame, by: Sequence[str] = OWNER, holdout_mod: int = 5) -> DataFrame:
-    """Back-test: fit withdrawal ~ day ordinal on rows with ``id % holdout_mod != 0``,
-    predict the others. Fewer than two distinct training days give slope 0 and the
-    training mean."""
-    staged = ledger.withColumns({"x": day_ordinal(), "y": F.col("withdrawal").cast("double"),
-                                 "__held": (F.col("id") % holdout_mod) == 0})
-    train = staged.filter(~F.col("__held"))
+def _split_rows(ledger: DataFrame, holdout_mod: int) -> tuple[DataFrame, DataFrame]:
+    """(training rows, held-out rows) with ``x``, the day, and ``y``, the withdrawal."""
+    held = (F.col("id") % holdout_mod) == 0
+    staged = ledger.withColumns({"x": day_ordinal(), "y": F.col("withdrawal").cast("double")})
+    return staged.filter(~held), staged.filter(held)
+
+
+def _spend_line(train: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Slope and intercept of withdrawal over days per key; without two distinct days, the mean."""
     coef = train.groupBy(*by).agg(
         F.regr_slope("y", "x").alias("__s"), F.regr_intercept("y", "x").alias("__i"),
         F.min("x").alias("__lo"), F.max("x").alias("__hi"),
         (F.sum("withdrawal").cast("double") / F.count(F.lit(1))).alias("__mean"))
     flat = (F.col("__lo").isNull()) | (F.col("__lo") == F.col("__hi"))
-    coef = coef.select(*by,
+    return coef.select(*by,
                        F.when(flat, F.lit(0.0)).otherwise(F.col("__s")).alias("slope"),
                        F.when(flat, F.col("__mean")).otherwise(F.col("__i")).alias("intercept"))
-    held = staged.filter(F.col("__held"))
-    return (held.join(coef, list(by), "left")
-            .select("id", *by, "day", F.col("y").alias("actual"),
-                    (F.coalesce("intercept", F.lit(0.0)) + F.coalesce("slope", F.lit(0.0)) * F.col("x"))
-                    .alias("predicted")))
+
+
+def _predicted() -> Column:
+    return F.coalesce("intercept", F.lit(0.0)) + F.coalesce("slope", F.lit(0.0)) * F.col("x")
+
+
+def spend_regression(ledger: DataFrame, by: Sequence[str] = OWNER, holdout_mod: int = 5) -> DataFrame:
+    """Back-test: fit withdrawal ~ day ordinal on rows with ``id % holdout_mod != 0``,
+    predict the others. Fewer than two distinct training days give slope 0 and the
+    training mean."""
+    train, held = _split_rows(ledger, holdout_mod)
+    return held.join(_spend_line(train, by), list(by), "left").select(
+        "id", *by, "day", F.col("y").alias("actual"), _predicted().alias("predicted"))
 
 
 def prediction_summary(ledger: DataFrame, by: Sequence[str] = OWNER, holdout_mod: int = 5) -> DataFrame:
-    """Mean back-test prediction against mean withdrawal over all rows, per key."""
-    pred = spend_regression(ledger, by, holdout_mod).groupBy(*by).agg(
-        F.avg("predicted").alias("mean_predicted"))
+    """Mean back-test prediction against mean withdrawal over all rows, per key.
+
+    Predictions lie on a line, so their mean is the prediction for the mean day."""
+    train, held = _split_rows(ledger, holdout_mod)
+    pred = held.groupBy(*by).agg(F.avg("x").alias("x")).join(_spend_line(train, by), list(by), "left").select(
+        *by, _predicted().alias("mean_predicted"))
     actual = ledger.groupBy(*by).agg(
         (F.sum("withdrawal").cast("double") / F.count(F.lit(1))).alias("mean_actual"))
     return (pred.join(actual, list(by), "inner")

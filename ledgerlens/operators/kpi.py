@@ -24,24 +24,28 @@ def executive_kpis(ledger: DataFrame, by: Sequence[str] = OWNER, days: int = 30)
     """Eight KPIs per key.
 
     T is the key's latest ``date``; M its calendar month and P the month before,
-    whether or not P has rows. Balances follow file order (id). Computed as one
-    aggregate joined to the per-key anchors, then one conditional aggregate.
+    whether or not P has rows. Balances follow file order (id). Rows of one moment are
+    added up first; the anchors are joined to these sums, then one conditional aggregate.
     """
     by = list(by)
+    has_bal = F.when(F.col("balance").isNotNull(), F.col("id"))
+    ledger = ledger.groupBy(*by, "month", "date").agg(
+        F.sum("deposit").alias("deposit"), F.sum("withdrawal").alias("withdrawal"),
+        F.min(has_bal).alias("__first"), F.min_by("balance", has_bal).alias("__first_balance"),
+        F.max(has_bal).alias("__last"), F.max_by("balance", has_bal).alias("__last_balance"))
     anchors = ledger.groupBy(*by).agg(F.max("date").alias("__t")).withColumns({
         "__m": F.trunc(F.to_date("__t"), "MM")}).withColumn("__p", F.add_months("__m", -1))
     staged = ledger.join(anchors, by, "inner")
-    has_bal = F.col("balance").isNotNull()
-    recent = has_bal & (F.col("date") > F.col("__t") - F.expr(f"INTERVAL {int(days)} DAYS"))
+    recent = F.col("date") > F.col("__t") - F.expr(f"INTERVAL {int(days)} DAYS")
     zero = F.lit(0).cast("decimal(28,2)")
 
     def in_month(m: str, c: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("month") == F.col(m), F.col(c))), zero)
 
     agg = staged.groupBy(*by).agg(
-        F.max_by("balance", F.when(has_bal, F.col("id"))).alias("current_balance"),
-        (F.max_by("balance", F.when(recent, F.col("id")))
-         - F.min_by("balance", F.when(recent, F.col("id")))).alias("balance_change_30d"),
+        F.max_by("__last_balance", "__last").alias("current_balance"),
+        (F.max_by("__last_balance", F.when(recent, F.col("__last")))
+         - F.min_by("__first_balance", F.when(recent, F.col("__first")))).alias("balance_change_30d"),
         in_month("__m", "deposit").alias("income"),
         in_month("__m", "withdrawal").alias("expenses"),
         in_month("__p", "deposit").alias("__pi"),
