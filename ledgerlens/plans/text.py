@@ -160,20 +160,21 @@ def description_length_histogram(spark: SparkSession, data_dir: str) -> DataFram
     return conform(wd.description_length_histogram(stored_txns(spark, data_dir)), HISTOGRAM_COLUMNS)
 
 
+MERCHANTS = {"organization": "merchants"}
+
+
 def _directory(spark: SparkSession, data_dir: str):
     return en.directory_patterns(read_table(spark, data_dir, "merchant_directory"))
 
 
 def tag_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    merchants, _ = _directory(spark, data_dir)
-    out = en.with_names(stored_txns(spark, data_dir).select("id", "description"), merchants, "merchants")
+    out = en.with_names(stored_txns(spark, data_dir).select("id", "description"), _directory(spark, data_dir), MERCHANTS)
     return conform(out, "id bigint, merchants array<string>")
 
 
 def merchant_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    merchants, _ = _directory(spark, data_dir)
     led = ledger(spark, data_dir).select("user_id", "withdrawal", "description")
-    out = (en.with_names(led, merchants, "merchants")
+    out = (en.with_names(led, _directory(spark, data_dir), MERCHANTS)
            .select("user_id", "withdrawal", F.explode("merchants").alias("merchant"))
            .groupBy("user_id", "merchant")
            .agg(F.sum("withdrawal").alias("spent"), F.count(F.lit(1)).alias("n_txn")))
@@ -181,8 +182,7 @@ def merchant_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    merchants, cities = _directory(spark, data_dir)
-    out = en.entities_long(stored_txns(spark, data_dir), merchants, cities)
+    out = en.entities_long(stored_txns(spark, data_dir), _directory(spark, data_dir))
     return conform(out, "id bigint, kind string, value string")
 
 
@@ -192,14 +192,12 @@ def extract_financial_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    merchants, cities = _directory(spark, data_dir)
-    out = en.top_entities(stored_txns(spark, data_dir), merchants, cities)
+    out = en.top_entities(stored_txns(spark, data_dir), _directory(spark, data_dir))
     return conform(out, "user_id bigint, kind string, rank int, value string, mentions bigint")
 
 
 def corpus_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    merchants, cities = _directory(spark, data_dir)
-    out = en.entities_long(stored_txns(spark, data_dir), merchants, cities, keep=("user_id",),
+    out = en.entities_long(stored_txns(spark, data_dir), _directory(spark, data_dir), keep=("user_id",),
                            with_terms=True).distinct()
     return conform(out, "user_id bigint, kind string, value string")
 

@@ -109,13 +109,12 @@ def test_search_ranks_ties_by_id_and_skips_odd_vectors(spark):
         (1, 3, 1.0), (2, 5, 1.0), (3, 1, pytest.approx(0.5 ** 0.5))]
 
 
-@pytest.mark.parametrize("max_shipped", [100, 0])
-def test_top_entities_count_one_mention_a_row(spark, max_shipped):
+def test_top_entities_count_one_mention_a_row(spark):
     directory = spark.createDataFrame(
         [("Café Uno", "Bern", ["uno"]), ("Duo", None, None)], "name string, city string, aliases array<string>")
-    merchants, cities = directory_patterns(directory, max_shipped)
+    patterns = directory_patterns(directory)
     df = texts(spark, "CAFÉ UNO uno bern", "uno", "duo", "nothing", None)
-    found = top_entities(df, merchants, cities, limits={"organization": 1, "location": 5}).collect()
+    found = top_entities(df, patterns, limits={"organization": 1, "location": 5}).collect()
     assert {(r.kind, r["rank"], r.value, r.mentions) for r in found} == {("organization", 1, "Café Uno", 2), ("location", 1, "Bern", 1)}
 
 
