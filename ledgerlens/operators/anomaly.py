@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.parallel import task_count
+
 OWNER = ("user_id",)
 NODE_SCHEMA = ("user_id bigint, node int, feature int, threshold double, left int, right int, "
                "size bigint")
@@ -157,7 +159,7 @@ def _grow_and_score(trees: int, sample_size: int, seed: int):
         nodes = _forest(pool[["deposit", "withdrawal"]].to_numpy(dtype=float),
                         pool["id"].to_numpy(dtype=np.int64), owner, trees, sample_size, seed)
         x = pdf[["deposit", "withdrawal"]].to_numpy(dtype=float)
-        return pd.DataFrame({"id": pdf["id"].to_numpy(dtype=np.int64),
+        return pd.DataFrame({"id": pdf["id"].to_numpy(dtype=np.int64), "user_id": owner,
                              "anomaly_score": _score(nodes, trees, x)})
     return run
 
@@ -180,11 +182,12 @@ def _grow_nodes(trees: int, sample_size: int, seed: int):
 def _score_nodes(trees: int):
     def score(rows: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or nodes.empty:
-            return pd.DataFrame({"id": pd.Series(dtype="int64"), "anomaly_score": pd.Series(dtype=float)})
+            return pd.DataFrame({"id": pd.Series(dtype="int64"), "user_id": pd.Series(dtype="int64"),
+                                 "anomaly_score": pd.Series(dtype=float)})
         table = nodes.sort_values("node")[["feature", "threshold", "left", "right", "size"]].to_numpy(
             dtype=float)
         x = rows[["deposit", "withdrawal"]].to_numpy(dtype=float)
-        return pd.DataFrame({"id": rows["id"].to_numpy(dtype=np.int64),
+        return pd.DataFrame({"id": rows["id"].to_numpy(dtype=np.int64), "user_id": rows["user_id"].to_numpy(),
                              "anomaly_score": _score(table, trees, x)})
     return score
 
@@ -203,12 +206,13 @@ def isolation_scores(ledger: DataFrame, trees: int = 100, sample_size: int = 256
     base = ledger.select("id", *by, F.col("deposit").cast("double").alias("deposit"),
                          F.col("withdrawal").cast("double").alias("withdrawal"), h.alias("__h"))
     pool_size = trees * sample_size
+    tasks = task_count(ledger.sparkSession)
     sizes = base.groupBy(*by).agg(F.count(F.lit(1)).alias("__n")).withColumn(
         "__salts", F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_group))).cast("int"))
     sized = base.join(sizes, by, "inner")
-    out_schema = "id bigint, anomaly_score double"
+    out_schema = "id bigint, user_id bigint, anomaly_score double"
     small = (sized.filter(F.col("__salts") == 1).drop("__n", "__salts")
-             .groupBy(*by).applyInPandas(_grow_and_score(trees, sample_size, seed), out_schema))
+             .repartition(tasks, *by).groupBy(*by).applyInPandas(_grow_and_score(trees, sample_size, seed), out_schema))
     big = sized.filter(F.col("__salts") > 1)
     # The smallest hashes, as in small owners: those below twice the share that the pool takes.
     unit = F.col("__h").cast("double") / float(1 << 64) + 0.5
@@ -216,22 +220,22 @@ def isolation_scores(ledger: DataFrame, trees: int = 100, sample_size: int = 256
     w = Window.partitionBy(*by).orderBy(F.col("__h"), F.col("id"))
     pool = (thinned.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= pool_size)
             .drop("__r", "__n", "__salts"))
-    nodes = pool.groupBy(*by).applyInPandas(_grow_nodes(trees, sample_size, seed), NODE_SCHEMA)
+    nodes = pool.repartition(tasks, *by).groupBy(*by).applyInPandas(_grow_nodes(trees, sample_size, seed), NODE_SCHEMA)
     salted = big.withColumn("__salt", F.pmod(F.xxhash64("id"), F.col("__salts")).cast("int")) \
-        .drop("__n", "__salts", "__h")
+        .drop("__n", "__salts", "__h").repartition(tasks, *by, "__salt")
     model = (nodes.join(sizes.filter(F.col("__salts") > 1).select(*by, "__salts"), by, "inner")
              .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.col("__salts") - 1)))
-             .drop("__salts"))
+             .drop("__salts").repartition(tasks, *by, "__salt"))
     large = (salted.groupBy(*by, "__salt").cogroup(model.groupBy(*by, "__salt"))
              .applyInPandas(_score_nodes(trees), out_schema))
-    scored = small.unionByName(large)
-    return scored.join(base.select("id", *by), "id", "inner")
+    return small.unionByName(large)
 
 
 def label_anomalies(scores: DataFrame, contamination: float = 0.01, by: Sequence[str] = OWNER,
                     accuracy: int = 10_000) -> DataFrame:
     """anomaly = -1 for rows at or above the key's (1 - contamination) score quantile.
 
+    ``scores`` are read three times, so pass stored ones.
     Where rows tied at the quantile would more than double the share, only those above
     it are anomalies; so many equal transactions are nothing unusual."""
     by = list(by)

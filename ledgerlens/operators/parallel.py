@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _has_exchange(df: DataFrame) -> bool:
@@ -27,3 +27,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for rows that are small next to the work they make.
+
+    Partitions that adaptive execution chooses are merged by their size in bytes, which would
+    leave such work to a few cores; an explicit ``repartition`` to this number is kept.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

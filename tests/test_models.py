@@ -67,3 +67,21 @@ def test_text_anomaly_laws(spark):
         assert out.loc[ids, "cluster"].nunique() == 1
     assert out.groupby("cluster")["flagged"].nunique().max() == 1
     assert out.loc[[120, 121], "flagged"].all() and not out.loc[0, "flagged"]
+
+
+def test_saved_text_clusters_label_new_rows_alike(spark, tmp_path):
+    from ledgerlens.operators.textmodels import DescriptionClusters, fit_description_clusters
+    # made-up descriptions
+    texts = ["rent payment flat"] * 30 + ["coffee corner shop"] * 30 + ["odd purple giraffe"] + [None, ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, description string")
+    folder = str(tmp_path / "clusters")
+    assert DescriptionClusters.load(spark, folder) is None
+    fitted = fit_description_clusters(df)
+    fitted.save(spark, folder)
+    loaded = DescriptionClusters.load(spark, folder)
+    assert sorted(map(tuple, loaded.label(df).collect())) == sorted(map(tuple, fitted.label(df).collect()))
+    new = spark.createDataFrame([(1, "Coffee corner SHOP"), (2, "odd giraffe purple")], "id long, description string")
+    labels = {r.id: r for r in loaded.label(new).collect()}
+    old = {r.id: r for r in fitted.label(df).collect()}
+    assert (labels[1].cluster, labels[2].flagged) == (old[40].cluster, True) and not labels[1].flagged
+    assert fit_description_clusters(df.limit(1)).label(df).filter("flagged").count() == 0
