@@ -61,3 +61,10 @@ def split_signed(amount: Column) -> tuple[Column, Column]:
     dep = F.when(amount > 0, amount).otherwise(zero).cast(MONEY)
     wd = F.when(amount < 0, -amount).otherwise(zero).cast(MONEY)
     return dep, wd
+
+
+def stated_balance(cell: Column | str, decimal_comma: Column | bool = False) -> Column:
+    """The balance a cell states, or NULL if it is missing, blank or unreadable."""
+    cell = F.col(cell) if isinstance(cell, str) else cell
+    value, flagged = clean_money(cell, decimal_comma, BALANCE)
+    return F.when(~_is_blank(cell) & ~flagged, value)

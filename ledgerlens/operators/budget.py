@@ -21,7 +21,8 @@ def latest_budgets(budgets: DataFrame, by: Sequence[str] = OWNER) -> DataFrame:
         F.max_by("budget_limit", "budget_id").alias("budget_limit"))
 
 
-def _join_budget(spent: DataFrame, budgets: DataFrame, by: Sequence[str]) -> DataFrame:
+def with_budget(spent: DataFrame, budgets: DataFrame, by: Sequence[str] = OWNER) -> DataFrame:
+    """Add the ``budget_limit`` of each row's key and category, or NULL."""
     lim = latest_budgets(budgets, by)
     cond = [spent[c] == lim[c] for c in by] + [spent["category"] == lim["category"]]
     return spent.join(lim, cond, "left").select(spent["*"], lim["budget_limit"])
@@ -47,7 +48,7 @@ def budget_vs_actual(ledger: DataFrame, budgets: DataFrame, by: Sequence[str] =
     """Spent, limit, remaining, usage %, over flag and band per key and category
     present (NULL included); ``period=("month",)`` gives the monthly view."""
     spent = ledger.groupBy(*by, *period, "category").agg(F.sum("withdrawal").alias("spent"))
-    return _usage(_join_budget(spent, budgets, by))
+    return _usage(with_budget(spent, budgets, by))
 
 
 def budget_compliance(vs_actual: DataFrame, by: Sequence[str] = OWNER) -> DataFrame:

@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.budget import with_budget
+from ledgerlens.operators.ledger import expense_rows
+
 OWNER = ("user_id",)
 
 
@@ -131,3 +134,20 @@ def prediction_summary(ledger: DataFrame, by: Sequence[str] = OWNER, holdout_mod
                         F.when(F.col("mean_actual") > 0,
                                (F.col("mean_predicted") - F.col("mean_actual")) / F.col("mean_actual") * 100)
                         .otherwise(F.lit(0.0))))
+
+
+def spending_forecast(ledger: DataFrame, budgets: DataFrame, horizon: int = 6, by: Sequence[str] = OWNER) -> DataFrame:
+    """``net_flow_forecast`` of the expenses of each category, with its budget and whether it is passed.
+
+    A category has a value in each month of the key, 0 where nothing was spent, so the forecasts
+    of all categories add up to that of all expenses. ``over`` allows for less than a cent.
+    """
+    by = list(by)
+    slot = F.struct("category").alias("slot")  # a NULL category joins like any other
+    spent = expense_rows(ledger).groupBy(*by, "month", slot).agg(F.sum("withdrawal").alias("spent"))
+    months = ledger.select(*by, "month").distinct()
+    grid = spent.select(*by, "slot").distinct().join(months, by).join(spent, [*by, "slot", "month"], "left")
+    monthly = grid.withColumn("net_flow", F.coalesce("spent", F.lit(0)))
+    forecast = net_flow_forecast(monthly, horizon, [*by, "slot"]).withColumn("category", F.col("slot.category"))
+    return with_budget(forecast, budgets, by).withColumn(
+        "over", F.coalesce(F.col("forecast") >= F.col("budget_limit").cast("double") + 0.01, F.lit(False)))

@@ -53,3 +53,21 @@ def sequence_number(df: DataFrame, by: Sequence[str], order: Sequence[str], out:
     the same numbers.
     """
     return running_total(df, by, order, F.lit(1).cast("bigint"), out, block=block)
+
+
+def previous_value(df: DataFrame, by: Sequence[str], order: str, value: Column | str, out: str,
+                   block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``out`` = ``value`` of the row before this one in ``order`` within the key, or NULL.
+
+    As in :func:`running_total`, a task sorts one block of the integer ``order`` column; the
+    last row of the block before stands in for the first row's predecessor.
+    """
+    by, blk = list(by), "__blk"
+    value = F.col(value) if isinstance(value, str) else value
+    staged = df.withColumns({blk: F.floor(F.col(order) / F.lit(block_size)), "__v": value})
+    last = staged.groupBy(*by, blk).agg(F.max_by("__v", order).alias("__last"))
+    before = last.select(*by, blk, F.lag("__last").over(Window.partitionBy(*by).orderBy(blk)).alias("__before"))
+    inner = Window.partitionBy(*by, blk).orderBy(order)
+    joined = staged.withColumns({"__at": F.row_number().over(inner), "__in": F.lag("__v").over(inner)}).join(before, [*by, blk])
+    return joined.withColumn(out, F.when(F.col("__at") == 1, F.col("__before")).otherwise(F.col("__in"))).drop(
+        blk, "__v", "__at", "__in", "__before")

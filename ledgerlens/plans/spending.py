@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.schema import conform
 from ledgerlens.operators import filters as fl
+from ledgerlens.operators import forecast as fc
 from ledgerlens.operators import spending as sp
 from ledgerlens.plans.cashflow import ledger
 from ledgerlens.session import work_dir
@@ -73,3 +74,10 @@ def saved_view_dashboards(spark: SparkSession, data_dir: str, out_dir: str | Non
                    "request_id bigint, user_id bigint, n_txn bigint, income decimal(28,2), "
                    "expenses decimal(28,2), net decimal(29,2), mean_withdrawal double, first_day date, "
                    "last_day date, top_category string")
+
+
+def spending_forecast(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
+    """Each owner's spending per category over the coming months, against the budgets."""
+    out = fc.spending_forecast(ledger(spark, data_dir), read_table(spark, data_dir, "budgets"), horizon)
+    return conform(out, "user_id bigint, category string, month date, forecast double, lower double, upper double, "
+                        "budget_limit decimal(18,2), over boolean")

@@ -1,5 +1,7 @@
 """Oracle SQL (DuckDB) for the spending jobs and the word-list sentiment."""
 
+from ledgerlens.plans.oracle_sql import BUDGET_LIMITS, LEDGER_CTE
+
 APPLY_FILTERS_SQL = """
 SELECT id, user_id, date, description,
        CASE WHEN transaction_type = 'deposit' THEN amount ELSE 0 END AS deposit,
@@ -59,3 +61,28 @@ SELECT id, CASE WHEN p > 0.1 * n THEN 'POSITIVE' WHEN p < -0.1 * n THEN 'NEGATIV
        coalesce(p::DOUBLE / n, 0) AS polarity, coalesce(s::DOUBLE / n, 0) AS subjectivity
 FROM texts LEFT JOIN scores USING (id)
 """
+
+SPENDING_FORECAST_SQL = LEDGER_CTE + BUDGET_LIMITS + """, months AS (
+  SELECT user_id, month, CAST(row_number() OVER (PARTITION BY user_id ORDER BY month) - 1 AS DOUBLE) AS x
+  FROM (SELECT DISTINCT user_id, month FROM l)),
+spent AS (SELECT user_id, category, month, sum(withdrawal) AS spent FROM l WHERE withdrawal > 0 GROUP BY ALL),
+grid AS (
+  SELECT c.user_id, c.category, m.month, m.x, CAST(coalesce(s.spent, 0) AS DOUBLE) AS y
+  FROM (SELECT DISTINCT user_id, category FROM spent) c JOIN months m USING (user_id)
+  LEFT JOIN spent s ON s.user_id = c.user_id AND s.category IS NOT DISTINCT FROM c.category AND s.month = m.month),
+line AS (
+  SELECT user_id, category, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, count(*) AS n,
+         max(month) AS last_month FROM grid GROUP BY user_id, category HAVING count(*) >= 3),
+band AS (
+  SELECT g.user_id, g.category, 1.96 * stddev_pop(g.y - (t.intercept + t.slope * g.x)) AS band
+  FROM grid g JOIN line t ON g.user_id = t.user_id AND g.category IS NOT DISTINCT FROM t.category
+  GROUP BY g.user_id, g.category),
+f AS (
+  SELECT t.user_id, t.category, CAST(t.last_month + to_months(CAST(k AS INTEGER)) AS DATE) AS month,
+         t.intercept + t.slope * (t.n - 1 + k) AS forecast, band
+  FROM line t JOIN band r ON r.user_id = t.user_id AND r.category IS NOT DISTINCT FROM t.category, range(1, 7) s(k))
+SELECT f.user_id, f.category, f.month, forecast, forecast - band AS lower, forecast + band AS upper,
+       CAST(b.budget_limit AS DECIMAL(18,2)) AS budget_limit,
+       coalesce(forecast >= CAST(b.budget_limit AS DOUBLE) + 0.01, false) AS over
+FROM f LEFT JOIN b ON b.user_id = f.user_id AND b.category = f.category
+"""

@@ -18,6 +18,7 @@ CASES = [
     (spending.expense_allocation, q.EXPENSE_ALLOCATION_SQL),
     (spending.recurring_payments, q.RECURRING_PAYMENTS_SQL),
     (spending.reimported_transactions, q.REIMPORTED_TRANSACTIONS_SQL),
+    (spending.spending_forecast, q.SPENDING_FORECAST_SQL),
     (text.score_sentiment_lexicon, q.SCORE_SENTIMENT_LEXICON_SQL),
 ]
 
@@ -25,7 +26,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf, job, sql):
     con = duckdb.connect()
-    for t in ("stored_txns", "sentiment_lexicon"):
+    for t in ("stored_txns", "sentiment_lexicon", "budgets"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf, t)}.parquet')")
     actual, expected = job(spark, sf).toPandas(), con.execute(sql).df()
     assert len(expected) and list(expected.columns) == list(actual.columns)

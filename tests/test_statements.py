@@ -6,6 +6,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.money import clean_money, stated_balance
+from ledgerlens.operators.reconcile import balance_gaps
 from ledgerlens.plans import statements as plans
 from ledgerlens.sources import statements as stm
 
@@ -129,3 +131,29 @@ def test_folder_scan_equals_whole_files(spark, sf_small, tmp_path):
         b = b.withColumn("file_id", number)
         assert a.count() == b.count() > 0
         assert a.select(columns).exceptAll(b.select(columns)).count() == 0, table
+
+
+def test_balances_that_do_not_follow_are_listed(spark):
+    # made-up lines: (file, line, deposit, withdrawal, balance)
+    lines = [(1, 1, 100, 0, 100), (1, 2, 0, 30, None), (1, 3, 0, 20, 50), (1, 5, 5, 0, 60), (1, 2_000_000, 0, 10, 50), (2, 1, 9, 0, 1)]
+    df = spark.createDataFrame([("x", *r) for r in lines], "source string, file_id long, line long, deposit int, withdrawal int, balance int")
+    df = df.selectExpr("source", "file_id", "line", *[f"cast({c} as decimal(18,2)) {c}" for c in ("deposit", "withdrawal", "balance")])
+    assert [(r.file_id, r.line, int(r.expected), int(r.difference)) for r in balance_gaps(df).collect()] == [(1, 5, 55, 5)]
+
+
+def test_balance_differences_add_up(spark, sf_small):
+    """A file's last balance less its first is what happened in between plus the differences."""
+    lines = stm.distinct_lines(spark.read.parquet(f"{sf_small}/statement_lines.parquet"))
+    found = plans.reconcile_statements(spark, sf_small)
+    gaps = {r.file_id: r.d for r in found.filter("source = 'statement_lines'").groupBy("file_id").agg(F.sum("difference").alias("d")).collect()}
+    rows = lines.select("file_id", "line_no", clean_money("deposits")[0].alias("d"), clean_money("withdrawls")[0].alias("w"),
+                        stated_balance("balance").alias("b")).orderBy("file_id", "line_no").collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r.file_id, []).append(r)
+    assert gaps and found.count() == found.select("source", "file_id", "line").distinct().count()
+    for file_id, own in files.items():
+        stated = [i for i, r in enumerate(own) if r.b is not None]
+        if stated:
+            between = sum(r.d - r.w for r in own[stated[0] + 1:stated[-1] + 1])
+            assert own[stated[-1]].b - own[stated[0]].b == between + gaps.get(file_id, 0)
