@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.anomaly import isolation_scores, label_anomalies
+from ledgerlens.operators.learned import CategoryModel, category_label, learn_categories
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,26 @@ def test_saved_text_clusters_label_new_rows_alike(spark, tmp_path):
     old = {r.id: r for r in fitted.label(df).collect()}
     assert (labels[1].cluster, labels[2].flagged) == (old[40].cluster, True) and not labels[1].flagged
     assert fit_description_clusters(df.limit(1)).label(df).filter("flagged").count() == 0
+
+
+def test_hidden_labels_are_learned(spark, sf, tmp_path):
+    stored = spark.read.parquet(f"{sf}/stored_txns.parquet").select("id", "description", "category")
+    hidden = F.pmod(F.xxhash64("id"), F.lit(10)) == 0
+    model = learn_categories(stored.withColumn("category", F.when(~hidden, F.col("category"))))
+    model.save(spark, str(tmp_path / "model"))
+    tested = stored.where(hidden).select("id", "description", category_label().alias("label")).where("label is not null")
+    found = CategoryModel.load(spark, str(tmp_path / "model")).categorize(tested)
+    right, rows, low, high = found.select(
+        F.count_if(F.col("category") == F.col("label")), F.count("*"), F.min("confidence"), F.max("confidence")).first()
+    assert rows > 500 and right >= 0.85 * rows and 0 <= low <= high <= 1
+
+
+def test_little_to_learn_from(spark):
+    rows = spark.createDataFrame([(1, "a b", None), (2, None, "uncategorized")], "id long, description string, category string")
+    assert {tuple(r) for r in learn_categories(rows).categorize(rows.select("id")).collect()} == {(1, "other", 0.1), (2, "other", 0.1)}
+    assert category_label_of(spark, ["Food & Dining", " OTHER ", "colour", ""]) == ["food_dining", "other", None, None]
+
+
+def category_label_of(spark, names):
+    rows = spark.createDataFrame(list(enumerate(names)), "id int, category string").orderBy("id")
+    return [r[0] for r in rows.select(category_label()).collect()]
