@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import filterfalse
 
 
 class WordMemory(dict):
@@ -17,7 +18,8 @@ class WordMemory(dict):
         """The distinct words without a result yet; the caller adds them before it asks again."""
         if self.held_bytes > self.max_bytes:
             self.forget()
-        new = set(words).difference(self)
+        # set.difference would walk through this whole memory, as it does for any but a plain dict.
+        new = set(filterfalse(self.__contains__, set(words)))
         self.held_bytes += 150 * len(new) + sum(map(len, new))
         return new
 
