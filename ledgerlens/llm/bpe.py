@@ -105,7 +105,7 @@ class ByteBpe:
         marks = sorted(self.special, key=len, reverse=True)
         self.parts = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
         self.words = regex.compile(SPLIT).findall
-        self.cache = WordMemory()
+        self.cache = WordMemory(110_000_000)
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a text; the strings of special tokens become their ids."""

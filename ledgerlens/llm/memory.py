@@ -9,7 +9,7 @@ from itertools import filterfalse
 class WordMemory(dict):
     """Results for words, kept until they take about ``max_bytes``; then the memory starts anew."""
 
-    def __init__(self, max_bytes: int = 120_000_000):
+    def __init__(self, max_bytes: int = 54_000_000):
         super().__init__()
         self.max_bytes = max_bytes
         self.held_bytes = 0

@@ -49,7 +49,7 @@ class UnigramCounter:
         self.scores = scores
         self.longest = max(map(len, scores), default=1)
         self.unknown = min(scores.values(), default=0.0) - 10.0
-        self.cache = WordMemory()
+        self.cache = WordMemory(150_000_000)
 
     def _learn(self, words: Iterable[str]) -> None:
         trie: dict = {}
