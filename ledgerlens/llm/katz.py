@@ -172,6 +172,7 @@ def _whole(low: bytes, high: bytes | None) -> np.ndarray:
 
 def _total(table: pa.Table, n: int) -> pa.Table:
     """Add up one partition's counts and answer every block that asked; see :func:`_counts`."""
+    forget_words()
     table = table.sort_by("block")
     grams = [_eight(g) for g in table.column("grams").to_pylist()]
     values = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
@@ -244,6 +245,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block
     totals = Totals(tokens, int(seen[1][1:-1].sum()), one, discounts(seen[2]), 1 - kept / tokens if tokens else 1.0)
 
     def evaluate(left: pa.Table, right: pa.Table) -> pa.Table:
+        forget_words()
         row = left.to_pylist()[0]
         block = _Block(row)
         answers = {1: [], 2: []}
