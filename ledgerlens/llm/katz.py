@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.storage import stored
-from ledgerlens.llm.words import forget_words, ngram_hashes, split_words, word_hashes
+from ledgerlens.llm.words import forget_words, pair_hashes, split_words, word_hashes
 
 #: Hashes of the marks before and after a text; words hash to any other value.
 START, END = np.uint64(1), np.uint64(2)
@@ -136,9 +136,8 @@ class _Block:
         size = len(self.words)
         pairs, of = np.unique(self.before * size + self.codes, return_inverse=True)
         self.first, self.second = pairs // size, pairs % size
-        both = np.stack([self.words[self.first], self.words[self.second]], 1).ravel()
         counts = np.bincount(of[self.training], minlength=len(pairs))
-        return ngram_hashes(both, 2)[::2], counts, of
+        return pair_hashes(self.words[self.first], self.words[self.second]), counts, of
 
 
 def _shares(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:

@@ -42,3 +42,11 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         total = total + hashes[k:len(hashes) - n + 1 + k] * np.uint64(pow(_ODD, k + 1, 1 << 64))
     return mixed(total)
+
+
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The :func:`ngram_hashes` of word pairs that are given as two columns."""
+    total = first * np.uint64(_ODD)
+    total += second * np.uint64(pow(_ODD, 2, 1 << 64))
+    total += np.uint64(2)
+    return mixed(total)
