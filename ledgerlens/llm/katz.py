@@ -65,6 +65,16 @@ class Totals:
         return np.where(counts > 0, known, self.unknown)
 
 
+def _planes(values: np.ndarray, kind: type) -> bytes:
+    """Numbers as all their lowest bytes, then all their next ones. Most high bytes are 0
+    and side by side here, so files and shuffles hold them in almost no space."""
+    return values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+
+
+def _numbers(raw: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _blocks(docs: DataFrame, id_col: str, text_col: str, block_tokens: int) -> DataFrame:
     """Texts as numbers of distinct words, about ``block_tokens`` tokens a row."""
     schema = T.StructType([
@@ -90,7 +100,7 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, block_tokens: int) -> D
             return pa.RecordBatch.from_pydict({
                 "block": pa.array([block], pa.int64()), "ids": pa.array([ids], pa.list_(id_type)),
                 "lengths": [np.array([len(t) for t in texts], np.int32).tobytes()], "held_out": [held.tobytes()],
-                "codes": [place[codes].tobytes()], "words": [words[order].tobytes()],
+                "codes": [_planes(place[codes], np.int32)], "words": [words[order].tobytes()],
                 "n_tokens": pa.array([len(hashes)], pa.int64()), "n_words": pa.array([len(words)], pa.int64()),
             })
 
@@ -115,7 +125,7 @@ class _Block:
     def __init__(self, row: dict):
         get = lambda name, kind: np.frombuffer(row[name], kind)
         self.lengths, self.held = get("lengths", np.int32), get("held_out", bool)
-        self.codes = get("codes", np.int32).astype(np.int64)
+        self.codes = _numbers(row["codes"], np.int32).astype(np.int64)
         self.words = np.append(get("words", np.uint64), START)
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)[:-1]]).astype(np.int64)
         self.before = np.empty_like(self.codes)
@@ -161,12 +171,12 @@ def _eight(raw: bytes) -> np.ndarray:
 def _halves(answers: np.ndarray) -> tuple[bytes, bytes | None]:
     """The low 32 bits of each number and, if any number is larger, the high 32 bits."""
     high = answers >> 32
-    return answers.astype(np.uint32).tobytes(), high.astype(np.uint32).tobytes() if high.any() else None
+    return _planes(answers, np.uint32), _planes(high, np.uint32) if high.any() else None
 
 
 def _whole(low: bytes, high: bytes | None) -> np.ndarray:
-    answers = np.frombuffer(low, np.uint32).astype(np.int64)
-    return answers if high is None else answers + (np.frombuffer(high, np.uint32).astype(np.int64) << 32)
+    answers = _numbers(low, np.uint32).astype(np.int64)
+    return answers if high is None else answers + (_numbers(high, np.uint32).astype(np.int64) << 32)
 
 
 def _total(table: pa.Table, n: int) -> pa.Table:
@@ -174,7 +184,7 @@ def _total(table: pa.Table, n: int) -> pa.Table:
     forget_words()
     table = table.sort_by("block")
     grams = [_eight(g) for g in table.column("grams").to_pylist()]
-    values = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32)
+    values = np.concatenate([_numbers(c, np.uint32) for c in table.column("counts").to_pylist()])
     distinct, first, of = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
     counts = np.bincount(of, values >> 1, len(distinct)).astype(np.int64)
     asked = np.bincount(of, values & 1, len(distinct)) > 0
@@ -212,7 +222,7 @@ def _counts(blocks: DataFrame, n: int, parts: int) -> DataFrame:
                     "part": pa.array([p for p, _ in spans], pa.int64()),
                     "block": pa.array([row["block"]] * len(spans), pa.int64()),
                     "grams": [_six(hashes[s]) for _, s in spans],
-                    "counts": [values[s].astype(np.uint32).tobytes() for _, s in spans],
+                    "counts": [_planes(values[s], np.uint32) for _, s in spans],
                 })
 
     asked = blocks.mapInArrow(ask, "part long, block long, grams binary, counts binary")
@@ -220,7 +230,7 @@ def _counts(blocks: DataFrame, n: int, parts: int) -> DataFrame:
         lambda table: _total(table, n), "block long, n int, part long, found binary, high binary, seen array<long>")
 
 
-def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_tokens: int = 2_000_000,
+def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_tokens: int = 1_000_000,
           part_grams: int = 1_000_000) -> DataFrame:
     """Train on the documents whose crc32(id) mod 10 is not 0, and score every one.
 

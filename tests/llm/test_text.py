@@ -333,7 +333,7 @@ def test_counts_of_very_common_words_stay_exact():
     asked = [([common, rare], [2**30, 3]), ([common], [2**30 + 7]), ([rare], [1])]
     table = pa.table({
         "part": [0, 0, 0], "block": [0, 1, 2], "grams": [katz._six(np.array(g, np.uint64)) for g, _ in asked],
-        "counts": [(np.array(c, np.uint32) * 2).tobytes() for _, c in asked],
+        "counts": [katz._planes(np.array(c) * 2, np.uint32) for _, c in asked],
     })
     got = katz._total(table, 1)
     found = [katz._whole(*halves) >> 2 for halves in zip(got["found"].to_pylist(), got["high"].to_pylist())]
