@@ -11,6 +11,7 @@ from ledgerlens.functions.rules import BASIC_TAXONOMY, TAXONOMY
 from ledgerlens.functions.schema import conform
 from ledgerlens.functions.text import display_text, is_valid_text, normalized_text
 from ledgerlens.operators import categorize as ct
+from ledgerlens.operators import meaning as mn
 from ledgerlens.operators import entities as en
 from ledgerlens.operators import sentiment as st
 from ledgerlens.operators import words as wd
@@ -40,12 +41,21 @@ def categorize_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(out, "id bigint, category string, confidence double")
 
 
-def categorize_by_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearest category prototype in a bag-of-words embedding of the normalized text."""
-    staged = stored_txns(spark, data_dir).withColumn(
-        "__t", ct.text_tokens(normalized_text("description")))
-    out = staged.withColumn("r", ct.prototype_category("__t")).select(
-        "id", "r.category", "r.confidence")
+def categorize_by_embedding(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Nearest category phrase: by the words shared with it or, where a description shares none
+    with any phrase, by word vectors learned from all descriptions.
+
+    With ``model_dir`` the word vectors are learned once and kept there."""
+    stored = stored_txns(spark, data_dir).select("id", "description")
+    model = mn.MeaningModel.load(spark, model_dir) if model_dir else None
+    if model is None:
+        model = mn.learn_meaning(stored)
+        if model_dir:
+            model.save(spark, model_dir)
+    staged = model.categorize(stored).withColumn("__t", ct.text_tokens(normalized_text("description")))
+    staged = staged.withColumn("r", ct.prototype_category("__t"))
+    shares = F.col("r.category") != "other"
+    out = staged.select("id", *(F.when(shares, F.col(f"r.{c}")).otherwise(F.col(c)).alias(c) for c in ("category", "confidence")))
     return conform(out, "id bigint, category string, confidence double")
 
 
