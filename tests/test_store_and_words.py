@@ -15,7 +15,7 @@ from ledgerlens.operators.search import semantic_search
 from ledgerlens.operators.textmodels import spending_themes, tfidf
 from ledgerlens.operators.words import (description_length_histogram, description_overview, top_words,
                                         word_cloud_weights, word_frequency_histogram)
-from ledgerlens.sources.store import append_transactions, bulk_import, page_transactions, scan_transactions
+from ledgerlens.sources.store import append_transactions, bulk_import, page_transactions, scan_transactions, with_imports
 from tests.test_rows import _store
 
 ENTRY = ("entry_id long, user_id long, entered_at timestamp_ntz, date date, description string, "
@@ -64,7 +64,12 @@ def test_import_keeps_repeated_entries(spark, store, tmp_path):
         (1, "deposit", 10, "uncategorized"), (1, "deposit", 10, "uncategorized"),
         (9, "withdrawal", 0, "uncategorized"), (9, "withdrawal", Decimal("2.50"), "food")]
     assert {r.created_at for r in got} == {dt.datetime(2025, 1, 1)}
-    assert spark.read.parquet(str(tmp_path / "new" / "store")).count() == 9
+    now = with_imports(store, str(tmp_path / "new"))
+    assert now.count() == 9
+    bulk_import(now, spark.createDataFrame(rows[:1], ENTRY), "2025-01-02 00:00:00", str(tmp_path / "new"))
+    later = with_imports(store, str(tmp_path / "new"))
+    assert later.count() == later.select("id").distinct().count() == 10
+    assert with_imports(store, str(tmp_path / "none")).count() == 5
 
 
 def test_appended_entries_continue_the_last_known_balance(spark, store):
