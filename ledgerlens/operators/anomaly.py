@@ -63,7 +63,7 @@ def _forest(x_pool: np.ndarray, keys: np.ndarray, owner: int, trees: int, sample
     n = len(keys)
     psi = min(sample_size, n)
     depth = max(1, math.ceil(math.log2(max(psi, 2))))
-    picks = [np.lexsort((keys, _tree_hash(keys, t)))[:psi] for t in range(trees)]
+    picks = [np.argsort(_tree_hash(keys, t), kind="stable")[:psi] for t in range(trees)]
     x = x_pool[np.concatenate(picks)]
     node = np.repeat(np.arange(trees), psi)
     rng = np.random.default_rng([seed, (owner >> 32) & 0xFFFFFFFF, owner & 0xFFFFFFFF])
@@ -79,7 +79,8 @@ def _forest(x_pool: np.ndarray, keys: np.ndarray, owner: int, trees: int, sample
         n_nodes = len(feat)
         lo = np.full((n_nodes, 2), np.inf)
         hi = np.full((n_nodes, 2), -np.inf)
-        order = np.argsort(node, kind="stable")
+        # Frontier nodes are numbered in a row; short numbers sort in linear time.
+        order = np.argsort((node - frontier[0]).astype(np.min_scalar_type(frontier.size)), kind="stable")
         ns, xs = node[order], x[order]
         starts = np.flatnonzero(np.r_[True, ns[1:] != ns[:-1]])
         lo[ns[starts]] = np.minimum.reduceat(xs, starts, axis=0)
@@ -108,10 +109,9 @@ def _forest(x_pool: np.ndarray, keys: np.ndarray, owner: int, trees: int, sample
         where[split] = np.arange(split.size)
         k = where[node]
         moving = k >= 0
-        go_right = x[moving, f[k[moving]]] >= t[k[moving]]
-        node[moving] = first_child[k[moving]] + go_right
-        counts = np.bincount(node, minlength=len(feat)).astype(np.int64)
-        size = np.concatenate([size, counts[n_nodes:]])
+        x, k = x[moving], k[moving]  # the others have reached their leaf
+        node = first_child[k] + (x[np.arange(len(k)), f[k]] >= t[k])
+        size = np.concatenate([size, np.bincount(node - n_nodes, minlength=len(feat) - n_nodes)])
         frontier = np.arange(n_nodes, len(feat))
     return np.column_stack([feat, thr, left, right, size]).astype(float)
 
@@ -120,35 +120,40 @@ def _pool(pdf: pd.DataFrame, pool_size: int) -> pd.DataFrame:
     return pdf.sort_values(["__h", "id"], kind="stable").head(pool_size)
 
 
-def _score(nodes: np.ndarray, trees: int, x: np.ndarray, chunk: int = 20_000) -> np.ndarray:
+def _score(nodes: np.ndarray, trees: int, x: np.ndarray, chunk: int = 500) -> np.ndarray:
     """Isolation score of each row of ``x`` over the node table of ``_forest``.
 
-    All trees are traversed at once for a chunk of rows (trees x rows positions),
-    one vectorized step per tree level.
+    Equal rows are scored once. All trees are traversed at once for a chunk of rows, one
+    vectorized step per tree level; a chunk's positions (trees x rows) fit a core's cache.
     """
-    feat = nodes[:, 0].astype(np.int64)
-    thr = nodes[:, 1]
-    left, right = nodes[:, 2].astype(np.int64), nodes[:, 3].astype(np.int64)
-    size = nodes[:, 4]
-    psi = float(size[0]) if len(size) else 1.0
+    pairs, place = np.unique(np.ascontiguousarray(x, dtype=float).view(complex).ravel(), return_inverse=True, equal_nan=False)
+    x = pairs.view(float).reshape(-1, 2)
+    leaf = nodes[:, 0] < 0
+    here = np.arange(len(nodes))
+    feature = np.where(leaf, 0, nodes[:, 0]).astype(np.int32)
+    threshold = nodes[:, 1]
+    # Children of node n at 2n and 2n + 1; a leaf leads to itself.
+    child = np.where(leaf[:, None], here[:, None], nodes[:, 2:4]).astype(np.int32).ravel()
+    depth = np.zeros(len(nodes))
+    level, levels = np.flatnonzero(~leaf[:trees]), 0
+    while level.size:
+        levels += 1
+        below = child.reshape(-1, 2)[level].ravel()
+        depth[below] = levels
+        level = below[~leaf[below]]
+    path_length = depth + average_path(nodes[:, 4])
+    psi = float(nodes[0, 4]) if len(nodes) else 1.0
     norm = float(average_path(np.array([psi]))[0]) or 1.0
     out = np.empty(len(x))
     for a in range(0, len(x), chunk):
-        xc = x[a:a + chunk]
-        m = len(xc)
-        cur = np.repeat(np.arange(trees, dtype=np.int64), m)
-        row = np.tile(np.arange(m), trees)
-        depth = np.zeros(trees * m)
-        active = np.flatnonzero(feat[cur] >= 0)
-        while active.size:
-            nd = cur[active]
-            go_right = xc[row[active], feat[nd]] >= thr[nd]
-            cur[active] = np.where(go_right, right[nd], left[nd])
-            depth[active] += 1
-            active = active[feat[cur[active]] >= 0]
-        path = (depth + average_path(size[cur])).reshape(trees, m).sum(axis=0)
+        values = x[a:a + chunk].ravel()
+        first = np.arange(0, len(values), 2, dtype=np.int32)
+        at = np.repeat(np.arange(trees, dtype=np.int32)[:, None], len(first), axis=1)
+        for _ in range(levels):
+            at = child.take(2 * at + (values.take(first + feature.take(at)) >= threshold.take(at)))
+        path = path_length.take(at).sum(axis=0)
         out[a:a + chunk] = np.power(2.0, -(path / max(trees, 1)) / norm)
-    return out
+    return out[place]
 
 
 def _grow_and_score(trees: int, sample_size: int, seed: int):
@@ -193,20 +198,21 @@ def _score_nodes(trees: int):
 
 
 def isolation_scores(ledger: DataFrame, trees: int = 100, sample_size: int = 256, seed: int = 42,
-                     rows_per_group: int = 200_000, by: Sequence[str] = OWNER) -> DataFrame:
+                     rows_per_group: int = 200_000, rows_per_task: int = 50_000, by: Sequence[str] = OWNER) -> DataFrame:
     """(id, user_id, anomaly_score) for every ledger row.
 
     Owners with at most ``rows_per_group`` rows are grown and scored in one
     grouped task each. Larger owners are thinned by a hash threshold to about
     twice their pool, grown once, and scored in salted groups of bounded size
-    that each receive a copy of the owner's node table.
+    that each receive a copy of the owner's node table. The number of tasks grows with
+    the rows, so that a task has about ``rows_per_task`` of them, or one group.
     """
     by = list(by)
     h = F.xxhash64(F.col("id"), F.lit(seed))
     base = ledger.select("id", *by, F.col("deposit").cast("double").alias("deposit"),
                          F.col("withdrawal").cast("double").alias("withdrawal"), h.alias("__h"))
     pool_size = trees * sample_size
-    tasks = task_count(ledger.sparkSession)
+    tasks = max(task_count(ledger.sparkSession), ledger.count() // rows_per_task)
     sizes = base.groupBy(*by).agg(F.count(F.lit(1)).alias("__n")).withColumn(
         "__salts", F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(rows_per_group))).cast("int"))
     sized = base.join(sizes, by, "inner")

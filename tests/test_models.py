@@ -109,3 +109,9 @@ def test_little_to_learn_from(spark):
 def category_label_of(spark, names):
     rows = spark.createDataFrame(list(enumerate(names)), "id int, category string").orderBy("id")
     return [r[0] for r in rows.select(category_label()).collect()]
+
+
+def test_anomaly_tasks_grow_with_the_rows(spark):
+    ledger = spark.range(600).selectExpr("id", "id % 60 as user_id", "0 as deposit", "id % 7 as withdrawal")
+    scores = isolation_scores(ledger, trees=3, rows_per_task=10)
+    assert scores.rdd.getNumPartitions() >= 60 and scores.count() == 600
