@@ -137,3 +137,11 @@ def test_vector_prototypes(spark):
     assert got[1][0] == "a" and got[2][0] == "b"
     assert got[1][1] == pytest.approx(0.9 / (0.82 ** 0.5), rel=1e-6)
     assert got[3] == ("other", 0.1) and got[4] == ("other", 0.1) and got[5] == ("other", 0.1)
+
+
+def test_vectors_are_compared_with_each_prototype_once(spark):
+    from ledgerlens.operators.categorize import vector_prototype_category
+    protos = [(str(i), [float(i == j) for j in range(12)]) for i in range(12)]
+    df = spark.createDataFrame([([0.0] * 11 + [2.0],)], "v array<double>").select(vector_prototype_category("v", protos).alias("c"))
+    assert df._jdf.queryExecution().analyzed().toString().count("v#") < 5
+    assert df.first().c == ("11", 1.0)
