@@ -141,3 +141,10 @@ def test_themes_leave_the_vocabulary_where_it_is(spark, monkeypatch):
     for theme in found:
         assert sorted(theme.words) == ["bar", "coffee", "flat", "rent"] and theme.name == " ".join(theme.words)
         assert theme.weights == sorted(theme.weights, reverse=True)
+
+
+def test_themes_tell_subjects_apart_whatever_the_vocabulary(spark):
+    # Texts made up for the test: two subjects, and a number of its own in each text.
+    made = [f"{subject} {1000 + i}" for i in range(60) for subject in ("rent flat monthly", "coffee bar card")]
+    found = spending_themes(texts(spark, *made), topics=2, top_words=3, buckets=4096, max_iter=10).collect()
+    assert sorted(sorted(theme.words) for theme in found) == [["bar", "card", "coffee"], ["flat", "monthly", "rent"]]
