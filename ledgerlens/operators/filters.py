@@ -121,8 +121,8 @@ def invalid_patterns(requests: DataFrame) -> DataFrame:
         F.concat(F.lit("not a valid regular expression: "), F.col("query")).alias("error"))
 
 
-def request_predicate() -> Column:
-    """The conjunction of a saved request's conditions, evaluated on a row of the
+def conditions_met() -> Column:
+    """All of a saved request's conditions but its search, evaluated on a row of the
     request joined to a ledger row. NULL settings impose nothing."""
     day = F.col("day")
     pred = (F.col("start_date").isNull() | (day >= F.col("start_date"))) & \
@@ -133,17 +133,37 @@ def request_predicate() -> Column:
                         ("deposit", "deposit_min", "deposit_max")):
         pred = pred & (F.col(lo).isNull() | (F.col(col) >= F.col(lo))) & \
             (F.col(hi).isNull() | (F.col(col) <= F.col(hi)))
-    wd = F.weekday("date")
-    pred = pred & F.when(F.col("day_type") == "weekdays", wd < 5) \
-        .when(F.col("day_type") == "weekends", wd >= 5).otherwise(F.lit(True))
+    return pred & F.when(F.col("day_type") == "weekdays", F.col("__weekday") < 5) \
+        .when(F.col("day_type") == "weekends", F.col("__weekday") >= 5).otherwise(F.lit(True))
+
+
+def _search() -> Column:
+    """A request's search as one text: its kind (r: regular expression, t: literal text) and what it looks for."""
     q = F.col("query")
-    has_query = q.isNotNull() & (q != "")
-    literal = F.lower(F.col("description")).contains(F.lower(q))
-    regex = F.regexp_like(F.col("description"), F.concat(F.lit("(?iu)"), q))
-    search = F.when(~has_query, F.lit(True)).when(
-        F.col("search_type") == "regex", F.coalesce(regex, F.lit(False))
-    ).otherwise(F.coalesce(literal, F.lit(False)))
-    return pred & search
+    return F.when(q.isNull() | (q == ""), "").when(F.col("search_type") == "regex", F.concat(F.lit("r"), q)) \
+        .otherwise(F.concat(F.lit("t"), F.lower(q)))
+
+
+def _search_met() -> Column:
+    sought = F.substring("__search", 2, 2**31 - 1)
+    found = F.when(F.startswith("__search", F.lit("r")), F.regexp_like("description", F.concat(F.lit("(?iu)"), sought))) \
+        .otherwise(F.contains("__lower", sought))
+    return (F.col("__search") == "") | F.coalesce(found, F.lit(False))
+
+
+def _distinct_searches(requests: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per key and search, with conditions that every row meets which one of its requests keeps."""
+    def if_all(given: Column, bound: Column) -> Column:
+        return F.when(F.count_if(~given) == 0, bound)
+
+    every = {c: if_all(F.col(c).isNotNull(), least(c)) for least, columns in (
+        (F.min, ("start_date", "withdrawal_min", "deposit_min")), (F.max, ("end_date", "withdrawal_max", "deposit_max"))) for c in columns}
+    categories = if_all(F.size("categories") > 0, F.array_distinct(F.flatten(F.collect_set("categories"))))
+    same_days = if_all(F.col("day_type").isNotNull(), F.min("day_type")) == F.max("day_type")
+    return requests.groupBy(*by, "__search").agg(
+        *[bound.alias(c) for c, bound in every.items()],
+        F.coalesce(categories, F.array().cast("array<string>")).alias("categories"),
+        F.when(same_days, F.min("day_type")).alias("day_type"))
 
 
 def apply_saved_filters(spark: SparkSession, ledger: DataFrame, requests: DataFrame,
@@ -151,17 +171,22 @@ def apply_saved_filters(spark: SparkSession, ledger: DataFrame, requests: DataFr
                         columns: Sequence[str] = ("id",)) -> tuple[DataFrame, DataFrame]:
     """(matches(request_id and ``columns`` of the row), invalid(request_id, user_id, query, error)).
 
-    Each request is joined to its owner's rows only. Requests with an invalid
-    pattern are removed before any pattern is evaluated and reported instead.
+    Each request is joined to its owner's rows only. A text is searched once for all of an
+    owner's requests that look for the same; the rows found are then joined to these requests.
+    Requests with an invalid pattern are removed before any pattern is evaluated and reported instead.
     """
     bad = invalid_patterns(requests)
     good = requests.join(bad.select("request_id"), "request_id", "left_anti")
-    req = good.select("request_id", *by, "search_type", "query", "start_date", "end_date",
+    req = good.select("request_id", *by, _search().alias("__search"), "start_date", "end_date",
                       "categories", "withdrawal_min", "withdrawal_max", "deposit_min",
                       "deposit_max", "day_type")
-    needed = ("date", "day", "description", "category", "withdrawal", "deposit")
-    rows = ledger.select(*dict.fromkeys(["id", *by, *needed, *columns]))
-    matches = rows.join(req, list(by), "inner").filter(request_predicate()).select("request_id", *columns)
+    needed = ("day", "category", "withdrawal", "deposit")
+    kept = list(dict.fromkeys(["id", *by, *needed, *columns]))
+    rows = ledger.select(*dict.fromkeys([*kept, "description"]), F.lower("description").alias("__lower"),
+                         F.weekday("date").alias("__weekday"))
+    found = rows.join(_distinct_searches(req, by), list(by)).filter(conditions_met() & _search_met()).select(
+        *kept, "__weekday", "__search")
+    matches = found.join(req, [*by, "__search"]).filter(conditions_met()).select("request_id", *columns)
     return matches, bad
 
 
