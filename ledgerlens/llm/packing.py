@@ -99,6 +99,13 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return bins, offsets
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are held as Python objects at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's token ids cut into pieces of at most ``capacity``.
@@ -116,10 +123,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
     end, width = int(end_id).to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # left by earlier steps of this worker
         encoder = worker_encoder(tokenizer)
-        for batch in batches:
+        for batch in _slices(batches):
             source, piece, start, length, crc = [], [], [], [], []
-            for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
+            for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist(), block=2_000_000)):
                 ids += end
                 for k, at in enumerate(range(0, len(ids), width)):
                     part = ids[at:at + width]

@@ -348,3 +348,9 @@ def test_empty_tables(spark):
                   minhash.near_duplicates(none), licenses.scan_licenses(none), DigestIndex(spark).decisions(none),
                   wavelet.read_documents(spark, wavelet.write_token_shards(none, os.path.join(folder, "byte_bpe_50k.json")))):
         assert found.count() == 0
+
+
+def test_packing_holds_few_texts_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2500))})
+    parts = list(packing._slices(iter([batch])))
+    assert [p.num_rows for p in parts] == [1000, 1000, 500] and pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
