@@ -103,6 +103,19 @@ def test_csv_reader_keeps_file_order_across_splits(spark, tmp_path):
         assert bal == run
 
 
+def test_csv_reader_tells_statements_of_a_file_apart(spark, tmp_path):
+    lines = [f"2024-03-{1 + i % 5:02d},Item {i},0,2.00,,{statement}" for statement in (12, 7) for i in range(200)]
+    (tmp_path / "many.csv").write_text("\n".join(["Date,Description,Deposits,Withdrawls,Balance,number", *lines]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        ledger, _ = stm.read_ledger_csv(spark, str(tmp_path), statement="number")
+        found = sorted((r.source_file, r.seq, r.description, r.balance) for r in ledger.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == [(s, i + 1, f"Item {i}", -2 * (i + 1)) for s in ("12", "7") for i in range(200)]
+
+
 def test_folder_scan_equals_whole_files(spark, sf_small, tmp_path):
     """Every dialect of the uploaded files, read in small splits from a folder."""
     odd = b"Date,Description,Amount\nsoon,Made up,1\n\n2024-01-05,Made up too,-2.50"
