@@ -33,8 +33,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's pieces in training sequences of 4096 tokens."""
-    return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), capacity=4096, end_id=1)
+    """The place of every document's pieces in training sequences of 4096 tokens.
+
+    The executors still hold memory of the stages before, so few words are remembered."""
+    return packing.pack_documents(
+        docs, tokenizer_path("word_bpe_49k.json"), capacity=4096, end_id=1, word_bytes=48_000_000)
 
 
 STAGES = [

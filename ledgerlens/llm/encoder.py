@@ -22,8 +22,10 @@ import pyarrow.compute as pc
 _RUN = re.compile(r" (?<=\s )(?!\S)")
 #: A word of Latin letters, which may have a space before it, and punctuation without an apostrophe.
 _WORD = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)")
+#: What an encoder may remember by default.
+WORD_BYTES = 320_000_000
 _SAMPLES = ("word", "Überraschung,", "DÉJÀ***", "straße!?", "naïveté...")
-_WORKER_ENCODERS: dict[str, ChunkEncoder] = {}
+_WORKER_ENCODERS: dict[tuple[str, int], ChunkEncoder] = {}
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -74,7 +76,7 @@ class ChunkEncoder:
     ``longest`` characters, such as indented source code, are not remembered.
     """
 
-    def __init__(self, path: str, max_bytes: int = 320_000_000, longest: int = 64):
+    def __init__(self, path: str, max_bytes: int = WORD_BYTES, longest: int = 64):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -162,8 +164,9 @@ class ChunkEncoder:
             self.held_bytes = 0
 
 
-def worker_encoder(path: str) -> ChunkEncoder:
+def worker_encoder(path: str, max_bytes: int = WORD_BYTES) -> ChunkEncoder:
     """The encoder of this Python worker for ``path``; its memory outlives a task."""
-    if path not in _WORKER_ENCODERS:
-        _WORKER_ENCODERS[path] = ChunkEncoder(path)
-    return _WORKER_ENCODERS[path]
+    key = path, max_bytes
+    if key not in _WORKER_ENCODERS:
+        _WORKER_ENCODERS[key] = ChunkEncoder(path, max_bytes)
+    return _WORKER_ENCODERS[key]

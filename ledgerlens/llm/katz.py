@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.memory import free_memory
 from ledgerlens.llm.storage import stored
-from ledgerlens.llm.words import forget_words, pair_hashes, split_words, word_hashes
+from ledgerlens.llm.words import pair_hashes, split_words, word_hashes
 
 #: Hashes of the marks before and after a text; words hash to any other value.
 START, END = np.uint64(1), np.uint64(2)
@@ -181,7 +182,7 @@ def _whole(low: bytes, high: bytes | None) -> np.ndarray:
 
 def _total(table: pa.Table, n: int) -> pa.Table:
     """Add up one partition's counts and answer every block that asked; see :func:`_counts`."""
-    forget_words()
+    free_memory()
     table = table.sort_by("block")
     grams = [_eight(g) for g in table.column("grams").to_pylist()]
     values = np.concatenate([_numbers(c, np.uint32) for c in table.column("counts").to_pylist()])
@@ -210,7 +211,7 @@ def _counts(blocks: DataFrame, n: int, parts: int) -> DataFrame:
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget_words()
+        free_memory()
         for batch in batches:
             for k in range(batch.num_rows):  # a batch can hold many blocks
                 row = batch.slice(k, 1).to_pylist()[0]
@@ -254,7 +255,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block
     totals = Totals(tokens, int(seen[1][1:-1].sum()), one, discounts(seen[2]), 1 - kept / tokens if tokens else 1.0)
 
     def evaluate(left: pa.Table, right: pa.Table) -> pa.Table:
-        forget_words()
+        free_memory()
         row = left.to_pylist()[0]
         block = _Block(row)
         answers = {1: [], 2: []}

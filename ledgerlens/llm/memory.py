@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from itertools import filterfalse
+from weakref import WeakValueDictionary
+
+import pyarrow as pa
 
 
 class WordMemory(dict):
@@ -13,6 +16,7 @@ class WordMemory(dict):
         super().__init__()
         self.max_bytes = max_bytes
         self.held_bytes = 0
+        _MEMORIES[id(self)] = self
 
     def missing(self, words: Iterable) -> set:
         """The distinct words without a result yet; the caller adds them before it asks again."""
@@ -26,3 +30,13 @@ class WordMemory(dict):
     def forget(self) -> None:
         self.clear()
         self.held_bytes = 0
+
+
+_MEMORIES: WeakValueDictionary[int, WordMemory] = WeakValueDictionary()
+
+
+def free_memory() -> None:
+    """Free what earlier steps of this worker remember of words, and what Arrow holds unused."""
+    for memory in list(_MEMORIES.values()):
+        memory.forget()
+    pa.default_memory_pool().release_unused()

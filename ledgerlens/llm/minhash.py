@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.memory import free_memory
 from ledgerlens.llm.storage import stored
-from ledgerlens.llm.words import forget_words, mixed, ngram_hashes, split_words, word_hashes
+from ledgerlens.llm.words import mixed, ngram_hashes, split_words, word_hashes
 
 _BLOCK = 1 << 15  # shingles hashed at a time, to stay within the processor's cache
 _PARITY_WORDS = 16  # 64-bit words of a set's parity bits
@@ -104,6 +105,7 @@ def sketch(docs: DataFrame, shingle_words: int, bands: int, rows: int, id_col: s
     ])
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_memory()
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
@@ -130,7 +132,7 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame, threshold: float, miss: f
     """The pairs ``a``, ``b`` whose signatures leave at least ``miss`` probability of a link."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget_words()
+        free_memory()
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -169,7 +171,7 @@ def own_shingles(sets: DataFrame) -> DataFrame:
     """``id``, its set's ``size``, and ``own``: how many of its shingles no other set has."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget_words()
+        free_memory()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -192,7 +194,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: tuple[int, int]) ->
     part, whole = threshold
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget_words()
+        free_memory()
         for batch in batches:
             linked = []
             for i, (a, b) in enumerate(zip(batch.column("set_a"), batch.column("set_b"))):

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.encoder import worker_encoder
+from ledgerlens.llm.encoder import WORD_BYTES, worker_encoder
+from ledgerlens.llm.memory import free_memory
 from ledgerlens.llm.storage import stored, unused_name
 
 
@@ -107,12 +108,13 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", word_bytes: int = WORD_BYTES) -> DataFrame:
     """Every document's token ids cut into pieces of at most ``capacity``.
 
     Returns per piece: ``doc_id``, ``piece``, ``start`` (ids before it), ``length`` and
     ``ids_crc32`` (of its ids as little-endian unsigned 32-bit integers). ``end_id``
-    closes each document, so even an empty or null text has one piece.
+    closes each document, so even an empty or null text has one piece. A Python worker
+    remembers the ids of words in about ``word_bytes``; less takes more time.
     """
     id_type = docs.schema[id_col].dataType
     schema = T.StructType([
@@ -123,11 +125,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int,
     end, width = int(end_id).to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()  # left by earlier steps of this worker
-        encoder = worker_encoder(tokenizer)
+        free_memory()
+        encoder = worker_encoder(tokenizer, word_bytes)
         for batch in _slices(batches):
             source, piece, start, length, crc = [], [], [], [], []
-            for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist(), block=2_000_000)):
+            for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist(), block=1_000_000)):
                 ids += end
                 for k, at in enumerate(range(0, len(ids), width)):
                     part = ids[at:at + width]
@@ -180,7 +182,7 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length",
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", word_bytes: int = WORD_BYTES) -> DataFrame:
     """Tokenize ``docs`` and pack them: the columns of :func:`token_pieces` plus
     ``sequence_id`` and ``offset``. Other columns of ``docs`` are ignored."""
-    return pack(token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col), capacity)
+    return pack(token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col, word_bytes), capacity)

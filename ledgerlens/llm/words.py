@@ -31,11 +31,6 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
-def forget_words() -> None:
-    """Free the memory of this worker's remembered hashes, before steps that hash no words."""
-    _WORKER_HASHES.forget()
-
-
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """A hash of every run of ``n`` words, in order."""
     total = np.full(max(0, len(hashes) - n + 1), n, np.uint64)

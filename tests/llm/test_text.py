@@ -12,9 +12,10 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import bpe, katz, licenses, minhash, packing, token_counts, wavelet
-from ledgerlens.llm.encoder import ChunkEncoder, tokenizer_path
+from ledgerlens.llm import bpe, importance, katz, licenses, minhash, packing, token_counts, wavelet, words
+from ledgerlens.llm.encoder import ChunkEncoder, tokenizer_path, worker_encoder
 from ledgerlens.llm.exact_dedup import DigestIndex
+from ledgerlens.llm.memory import free_memory
 
 #: Made-up odd texts: null, empty, blank, runs of white space, a special token's string, emoji, one long word.
 ODD = [None, "", "  \n\t ", "a  b \n\n c ", "x<|endoftext|> y", "日本 👩‍👩‍👧 é", "ab" * 4000, "a\n ", "The THE the", "\x85 a\x1c b"]
@@ -354,3 +355,19 @@ def test_packing_holds_few_texts_at_a_time():
     batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2500))})
     parts = list(packing._slices(iter([batch])))
     assert [p.num_rows for p in parts] == [1000, 1000, 500] and pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+
+
+def test_steps_start_with_the_memory_of_earlier_ones_freed():
+    importance.ngram_buckets("some words", 64)
+    minhash.shingle_set("some words", 2)
+    assert importance._WORKER_HASHES and words._WORKER_HASHES
+    free_memory()
+    assert not importance._WORKER_HASHES and not words._WORKER_HASHES
+
+
+def test_packing_remembers_words_within_the_memory_given():
+    path = tokenizer_path("word_bpe_49k.json")
+    small = worker_encoder(path, 1000)
+    assert small is worker_encoder(path, 1000) and small is not worker_encoder(path) and small.max_bytes == 1000
+    texts = made_up_texts()
+    assert list(small.encode(texts, block=200)) == list(worker_encoder(path).encode(texts)) and small.held_bytes <= 1000
