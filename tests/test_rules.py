@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import parse_date
+from ledgerlens.functions.keywords import keyword_counts
 from ledgerlens.functions.money import clean_balance, clean_money, split_signed
-from ledgerlens.functions.text import normalized_text
+from ledgerlens.functions.text import is_valid_text, normalized_text
 from ledgerlens.operators import cashflow as cf
 from ledgerlens.operators import forecast as fc
 from ledgerlens.operators.budget import budget_vs_actual
@@ -145,3 +146,16 @@ def test_vectors_are_compared_with_each_prototype_once(spark):
     df = spark.createDataFrame([([0.0] * 11 + [2.0],)], "v array<double>").select(vector_prototype_category("v", protos).alias("c"))
     assert df._jdf.queryExecution().analyzed().toString().count("v#") < 5
     assert df.first().c == ("11", 1.0)
+
+
+def test_keywords_are_counted_per_category(spark):
+    counts = keyword_counts([["bus", "taxi"], ["bus", "café"], []])
+    texts = spark.createDataFrame([(0, "bus bus taxi"), (1, "a café"), (2, ""), (3, None), (4, "minibus")], "id int, t string")
+    found = {r.id: r.n for r in texts.select("id", counts("t").alias("n")).collect()}
+    assert found == {0: [2, 1, 0], 1: [0, 1, 0], 2: [0, 0, 0], 3: [0, 0, 0], 4: [1, 1, 0]}
+
+
+def test_blank_and_nan_texts_are_not_valid(spark):
+    texts = ["", " \t\n", " ", "nan", " NaN\n", " nAn", None, "nano", "a nan", "nan nan", "x\n", "-"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    assert [r.id for r in rows.where(is_valid_text("t")).orderBy("id").collect()] == [7, 8, 9, 10, 11]
