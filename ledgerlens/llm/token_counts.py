@@ -2,9 +2,8 @@
 
 A unigram tokenizer splits a word into the pieces whose scores sum highest. For a
 count only the forward pass is needed, and its value at a position depends on the
-letters before it alone. So the distinct words of a batch go into a trie, the
-forward score is computed once per trie node, and the count at a word's last node
-serves every occurrence of the word.
+letters before it alone. So the distinct words of a batch are taken in order, each
+goes on where it parts from the one before, and its count serves every occurrence.
 """
 
 from __future__ import annotations
@@ -42,45 +41,64 @@ def vocabulary_scores(path: str) -> dict[str, float]:
     return scores
 
 
+class PieceEndings(dict):
+    """For a text, its longest ending that begins a piece, and the pieces it ends with as (length, score).
+
+    Asked with such an ending and the next letter, it walks through words letter by letter. Answers are
+    remembered, so the vocabulary is searched once for an ending and not at every place where it stands.
+    """
+
+    def __init__(self, scores: dict[str, float], max_answers: int = 300_000):
+        super().__init__()
+        self.scores = scores
+        self.max_answers = max_answers
+        self.beginnings = {piece[:i] for piece in scores for i in range(1, len(piece) + 1)}
+
+    def __missing__(self, text: str) -> tuple[str, tuple[tuple[int, float], ...]]:
+        if len(self) >= self.max_answers:
+            self.clear()
+        endings = [text[i:] for i in range(len(text))]
+        open_piece = next((e for e in endings if e in self.beginnings), "")
+        self[text] = open_piece, tuple((len(e), self.scores[e]) for e in endings if e in self.scores)
+        return self[text]
+
+
 class UnigramCounter:
     """Counts the pieces of words."""
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = scores
-        self.longest = max(map(len, scores), default=1)
+        self.endings = PieceEndings(scores)
         self.unknown = min(scores.values(), default=0.0) - 10.0
         self.cache = WordMemory(150_000_000)
 
     def _learn(self, words: Iterable[str]) -> None:
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for letter in _SPACE + word:
-                node = node.setdefault(letter, {})
-            node[""] = word
-        # forward[d] is (score, -pieces) of the best split of the first d letters on the way down.
-        forward: list[tuple[float, int]] = [(0.0, 0)]
-        prefix = ""
-        get, longest = self.scores.get, self.longest
-        stack = [(trie, 0, "")]
-        while stack:
-            node, depth, letter = stack.pop()
-            if depth:
-                prefix = prefix[:depth - 1] + letter
-                del forward[depth:]
+        endings, unknown = self.endings, self.unknown
+        # Of the first d letters: score and number of pieces of the best split, and the piece begun at their end.
+        scores, counts, begun = [0.0], [0], [""]
+        last = ""
+        for word in sorted(words):
+            text = _SPACE + word
+            shared = 0
+            for letter, other in zip(text, last):
+                if letter != other:
+                    break
+                shared += 1
+            del scores[shared + 1:], counts[shared + 1:], begun[shared + 1:]
+            open_piece = begun[-1]
+            for letter in text[shared:]:
+                open_piece, pieces = endings[open_piece + letter]
                 # A letter that no piece holds is written as its UTF-8 bytes.
-                size = len(letter.encode("utf-8", "surrogatepass"))
-                score, count = forward[depth - 1]
-                best = (score + self.unknown * size, count - size)
-                for start in range(max(0, depth - longest), depth):
-                    piece = get(prefix[start:])
-                    if piece is not None:
-                        score, count = forward[start]
-                        best = max(best, (score + piece, count - 1))
-                forward.append(best)
-                if "" in node:
-                    self.cache[node[""]] = -best[1]
-            stack.extend((child, depth + 1, c) for c, child in node.items() if c)
+                size = 1 if letter < "\x80" else len(letter.encode("utf-8", "surrogatepass"))
+                best, count = scores[-1] + unknown * size, counts[-1] + size
+                for length, score in pieces:
+                    score += scores[-length]
+                    if score > best or score == best and counts[-length] + 1 < count:
+                        best, count = score, counts[-length] + 1
+                scores.append(best)
+                counts.append(count)
+                begun.append(open_piece)
+            self.cache[word] = counts[-1]
+            last = text
 
     def count(self, texts: Iterable[str | None], block: int = 256) -> Iterator[tuple[int, int]]:
         """(words, tokens) of each text; words are parted by white space, null texts have none."""

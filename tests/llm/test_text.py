@@ -157,6 +157,27 @@ def test_token_counts_equal_a_search_over_all_splits(docs, rows):
     assert token_counts.count_tokens(docs, tokenizer_path("piece_bpe_32k.model")).count() == len(rows)
 
 
+def test_token_counts_search_the_vocabulary_once_for_an_ending():
+    class Vocabulary(dict):
+        asked = 0
+
+        def __contains__(self, piece):
+            self.asked += 1
+            return super().__contains__(piece)
+
+        def get(self, piece, default=None):
+            self.asked += 1
+            return super().get(piece, default)
+
+    scores = Vocabulary({"▁": -3.0, "a": -2.5, "b": -2.5, "ab": -3.0, "abba": -4.0})
+    counter = token_counts.UnigramCounter(scores)
+    list(counter.count(["abba baab"]))
+    few = scores.asked
+    words = [f"{i:b}".replace("0", "a").replace("1", "b") for i in range(1, 2000)]
+    assert [n for n, _ in counter.count([" ".join(words)])] == [len(words)]
+    assert scores.asked < few + 100
+
+
 def test_licenses_found_exactly_and_with_edits(spark):
     # made-up notices, some misspelt on purpose
     texts = {1: "Foo. Released under the MIT License!", 2: "CC BY, cc-by and the Apache License.", 3: None,
