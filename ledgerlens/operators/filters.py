@@ -10,8 +10,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from ledgerlens.operators.view_sums import SUMS, month_sums
 
 OWNER = ("user_id",)
 
@@ -163,33 +168,90 @@ def _distinct_searches(requests: DataFrame, by: Sequence[str]) -> DataFrame:
     return requests.groupBy(*by, "__search").agg(
         *[bound.alias(c) for c, bound in every.items()],
         F.coalesce(categories, F.array().cast("array<string>")).alias("categories"),
-        F.when(same_days, F.min("day_type")).alias("day_type"))
+        F.when(same_days, F.min("day_type")).alias("day_type"), F.count(F.lit(1)).alias("__requests"))
+
+
+def _found(rows: DataFrame, searches: DataFrame, by: Sequence[str], *more: str) -> DataFrame:
+    """Rows that a search finds and that one of its requests may keep, with ``more`` columns of the search."""
+    searched = rows.withColumns({"__lower": F.lower("description"), "__weekday": F.weekday("date")})
+    return searched.join(searches, list(by)).filter(conditions_met() & _search_met()).select(
+        *rows.columns, "__weekday", "__search", *more)
 
 
 def apply_saved_filters(spark: SparkSession, ledger: DataFrame, requests: DataFrame,
-                        by: Sequence[str] = OWNER,
-                        columns: Sequence[str] = ("id",)) -> tuple[DataFrame, DataFrame]:
+                        by: Sequence[str] = OWNER, columns: Sequence[str] = ("id",),
+                        summed: bool = False, few: int = 32) -> tuple[DataFrame, DataFrame]:
     """(matches(request_id and ``columns`` of the row), invalid(request_id, user_id, query, error)).
 
     Each request is joined to its owner's rows only. A text is searched once for all of an
     owner's requests that look for the same; the rows found are then joined to these requests.
     Requests with an invalid pattern are removed before any pattern is evaluated and reported instead.
+
+    The matches grow with rows times requests. With ``summed`` they are sums instead: request_id, ``by``,
+    month, category, deposit, withdrawal, n_rows, first_day and last_day, where several rows of the
+    matches may stand for one month and category. Rows are then only compared one by one with requests
+    where at most ``few`` of an owner's requests look for the same. Each row needs a day and one amount,
+    the other being 0, as in the ledger view.
     """
     bad = invalid_patterns(requests)
     good = requests.join(bad.select("request_id"), "request_id", "left_anti")
     req = good.select("request_id", *by, _search().alias("__search"), "start_date", "end_date",
                       "categories", "withdrawal_min", "withdrawal_max", "deposit_min",
                       "deposit_max", "day_type")
+    if summed:
+        return _summed_matches(ledger, req, by, few), bad
     needed = ("day", "category", "withdrawal", "deposit")
-    kept = list(dict.fromkeys(["id", *by, *needed, *columns]))
-    rows = ledger.select(*dict.fromkeys([*kept, "description"]), F.lower("description").alias("__lower"),
-                         F.weekday("date").alias("__weekday"))
-    found = rows.join(_distinct_searches(req, by), list(by)).filter(conditions_met() & _search_met()).select(
-        *kept, "__weekday", "__search")
+    rows = ledger.select(*dict.fromkeys(["id", *by, *needed, *columns, "description", "date"]))
+    found = _found(rows, _distinct_searches(req, by), by)
     matches = found.join(req, [*by, "__search"]).filter(conditions_met()).select("request_id", *columns)
     return matches, bad
 
 
+def _summed_matches(ledger: DataFrame, req: DataFrame, by: Sequence[str], few: int) -> DataFrame:
+    key = [*by, "__search"]
+    searches = _distinct_searches(req, by).withColumn("__shared", F.col("__requests") > few)
+    rows = ledger.select("id", *by, "date", "day", "month", "category", "withdrawal", "deposit", "description")
+    money = "decimal(28,2)"
+
+    single = _found(rows, searches.filter(~F.col("__shared")), by).join(req, key).filter(conditions_met()).select(
+        "request_id", *by, "month", "category", F.col("deposit").cast(money), F.col("withdrawal").cast(money),
+        F.lit(1).cast("long").alias("n_rows"), F.col("day").alias("first_day"), F.col("day").alias("last_day"))
+
+    # A month of an owner with very many rows is summed in parts.
+    owners = ledger.groupBy(*by, "month").agg(F.count(F.lit(1)).alias("__n")).groupBy(*by).agg(
+        F.collect_set("month").alias("__months"), F.ceil(F.sum("__n") / 4_000_000).alias("__parts"))
+    many = searches.filter("__shared").join(owners.select(*by, "__parts"), list(by))
+    cents = lambda c: (F.col(c) * 100).cast("long")
+    # These are at most one for every ``few`` requests, so the ledger's rows need not be moved to them.
+    found = _found(rows, F.broadcast(many), by, "__parts").select(
+        *key, "month", F.pmod(F.xxhash64("id"), "__parts").alias("__part"), "category",
+        F.unix_date("day").alias("day"), (F.col("__weekday") >= 5).cast("int").alias("weekend"),
+        (F.col("deposit") != 0).alias("is_income"), ((F.col("deposit") + F.col("withdrawal")) * 100).cast("long").alias("amount"))
+    least, greatest = F.lit(-2**62), F.lit(2**62)
+    filters = req.join(searches.filter("__shared").select(*key), key).join(owners, list(by)).withColumn(
+        "month", F.explode("__months")).filter(
+        (F.col("start_date").isNull() | (F.col("start_date") <= F.last_day("month")))
+        & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("month")))).select(
+        "request_id", *[F.col(c).alias(c) for c in (*key, "month")], F.explode(F.sequence(F.lit(0).cast("long"), F.col("__parts") - 1)).alias("__part"),
+        "categories", F.coalesce(F.unix_date("start_date"), least).alias("first_day"),
+        F.coalesce(F.unix_date("end_date"), greatest).alias("last_day"),
+        F.when(F.col("day_type") == "weekdays", 0).when(F.col("day_type") == "weekends", 1).otherwise(-1).alias("weekend"),
+        *[F.coalesce(cents(c), end).alias(c) for c, end in (
+            ("withdrawal_min", least), ("withdrawal_max", greatest), ("deposit_min", least), ("deposit_max", greatest))])
+    keep = ["request_id", *by, "month"]
+    schema = T.StructType([*(filters.schema[c] for c in keep), *from_arrow_schema(pa.schema(SUMS)).fields])
+
+    def sums(month_rows: pa.Table, month_filters: pa.Table) -> pa.Table:
+        return month_sums(month_rows, month_filters, keep)
+
+    group = [*key, "month", "__part"]
+    amount = lambda c: (F.col(c).cast("decimal(20,0)") * F.lit("0.01").cast("decimal(3,2)")).cast(money)
+    by_month = found.groupBy(*group).cogroup(filters.groupBy(*group)).applyInArrow(sums, schema).select(
+        *keep, "category", amount("income").alias("deposit"), amount("expenses").alias("withdrawal"), "n_rows",
+        F.date_from_unix_date("first_day").alias("first_day"), F.date_from_unix_date("last_day").alias("last_day"))
+    return single.unionByName(by_month)
+
+
 def filter_impact(ledger: DataFrame, requests: DataFrame, matches: DataFrame,
                   by: Sequence[str] = OWNER) -> DataFrame:
     before = ledger.groupBy(*by).agg(F.count(F.lit(1)).alias("rows_before"))

@@ -61,11 +61,11 @@ def reimported_transactions(
 
 
 def view_totals(kept: DataFrame) -> DataFrame:
-    """Rows kept by saved views (``request_id`` beside the ledger columns), summed per
-    request, month and category: the small table behind all figures of a view."""
+    """Sums of the rows that saved views keep, added up per request, month and category:
+    the small table behind all figures of a view."""
     return kept.groupBy("request_id", "user_id", "month", "category").agg(
-        F.sum("deposit").alias("income"), F.sum("withdrawal").alias("expenses"),
-        F.count(F.lit(1)).alias("n_txn"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        F.sum("deposit").cast("decimal(28,2)").alias("income"), F.sum("withdrawal").cast("decimal(28,2)").alias("expenses"),
+        F.sum("n_rows").alias("n_txn"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
 
 
 def view_dashboards(requests: DataFrame, totals: DataFrame) -> DataFrame:

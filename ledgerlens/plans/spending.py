@@ -55,9 +55,7 @@ def saved_view_dashboards(spark: SparkSession, data_dir: str, out_dir: str | Non
     category and the views whose pattern is invalid are written beside them."""
     out_dir = out_dir or work_dir(spark, "saved-views")
     requests = read_table(spark, data_dir, "search_requests")
-    kept, invalid = fl.apply_saved_filters(
-        spark, ledger(spark, data_dir), requests,
-        columns=("user_id", "month", "day", "category", "deposit", "withdrawal"))
+    kept, invalid = fl.apply_saved_filters(spark, ledger(spark, data_dir), requests, summed=True)
     sp.view_totals(kept).write.mode("errorifexists").parquet(f"{out_dir}/totals")
     totals = spark.read.parquet(f"{out_dir}/totals")
     totals.groupBy("request_id", "user_id", "month").agg(
