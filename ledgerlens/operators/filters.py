@@ -254,8 +254,10 @@ def _summed_matches(ledger: DataFrame, req: DataFrame, by: Sequence[str], few: i
 
 def filter_impact(ledger: DataFrame, requests: DataFrame, matches: DataFrame,
                   by: Sequence[str] = OWNER) -> DataFrame:
+    """Rows before and after each request, from its matches or from their sums."""
     before = ledger.groupBy(*by).agg(F.count(F.lit(1)).alias("rows_before"))
-    after = matches.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows_after"))
+    kept = F.sum("n_rows") if "n_rows" in matches.columns else F.count(F.lit(1))
+    after = matches.groupBy("request_id").agg(kept.alias("rows_after"))
     out = (requests.select("request_id", *by).join(before, list(by), "left")
            .join(after, "request_id", "left")
            .withColumns({"rows_before": F.coalesce("rows_before", F.lit(0)),

@@ -104,10 +104,10 @@ def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
                    "min_deposit decimal(18,2), max_deposit decimal(18,2), categories array<string>")
 
 
-def saved_filter_matches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(matches, invalid pattern report) of every saved search request."""
+def saved_filter_matches(spark: SparkSession, data_dir: str, summed: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(matches or their sums, invalid pattern report) of every saved search request."""
     return fl.apply_saved_filters(spark, ledger(spark, data_dir),
-                                  read_table(spark, data_dir, "search_requests"))
+                                  read_table(spark, data_dir, "search_requests"), summed=summed)
 
 
 def apply_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def saved_filter_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    matches, _ = saved_filter_matches(spark, data_dir)
+    matches, _ = saved_filter_matches(spark, data_dir, summed=True)
     out = fl.filter_impact(ledger(spark, data_dir), read_table(spark, data_dir, "search_requests"),
                            matches)
     return conform(out, "request_id bigint, user_id bigint, rows_before bigint, rows_after bigint, "

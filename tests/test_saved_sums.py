@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.filters import apply_saved_filters
+from ledgerlens.operators.filters import apply_saved_filters, filter_impact
 from ledgerlens.operators.ledger import ledger_view
 from ledgerlens.operators.spending import view_totals
 
@@ -48,3 +48,11 @@ def test_summed_filters_equal_the_sums_of_their_matches(spark, saved, few):
     assert len(expected) > 100 and {tuple(r) for r in view_totals(summed).collect()} == expected
     if few == 0:  # one row for all that a filter keeps of a month and category
         assert summed.count() == len(expected) < matches.count() / 4
+
+
+def test_impact_of_summed_filters(spark, saved):
+    ledger, requests = saved
+    matches, _ = apply_saved_filters(spark, ledger, requests)
+    summed, _ = apply_saved_filters(spark, ledger, requests, summed=True, few=4)
+    expected = {tuple(r) for r in filter_impact(ledger, requests, matches).collect()}
+    assert {tuple(r) for r in filter_impact(ledger, requests, summed).collect()} == expected
