@@ -1,7 +1,8 @@
 """Encoding whole texts with a public tokenizer file, one distinct word at a time.
 
-A BPE tokenizer never merges across a space, so a text is cut before its spaces,
-each distinct chunk is encoded once per Python worker by the ``tokenizers``
+A BPE tokenizer never merges across a space, so a text is cut before its spaces
+and, if the tokenizer parts them too, between letters, punctuation and line ends.
+Each distinct chunk is encoded once per Python worker by the ``tokenizers``
 library, and a text's ids are the joined ids of its chunks. The result equals
 encoding the text as a whole; texts in which that could differ (a space between
 other white space) go to the library undivided.
@@ -11,12 +12,12 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 #: White space, a space, and white space again or the end: the run could form one token.
 _RUN = re.compile(r" (?<=\s )(?!\S)")
@@ -24,7 +25,8 @@ _RUN = re.compile(r" (?<=\s )(?!\S)")
 _WORD = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)")
 #: What an encoder may remember by default.
 WORD_BYTES = 320_000_000
-_SAMPLES = ("word", "Überraschung,", "DÉJÀ***", "straße!?", "naïveté...")
+_SAMPLES = ("word", " word", "Überraschung,", "DÉJÀ***", "straße!?", "naïveté...")
+_LETTER, _MARK, _LINE_END, _SPACE = 1, 2, 3, 4  # kinds of bytes between which a text may be cut
 _WORKER_ENCODERS: dict[tuple[str, int], ChunkEncoder] = {}
 
 
@@ -97,7 +99,7 @@ class ChunkEncoder:
         self.keeps_space = a != b
         # Does capital A give the ids of small a?
         self.lowers = self._whole("A") == a
-        self.line_end = self._whole("\n")
+        self.kinds = self._byte_kinds()
         self.model = self.tokenizer.model
         self.splits_words = all(self._word(*_WORD.fullmatch(w).groups()) == self._whole(w) for w in _SAMPLES)
         self.cache.clear()
@@ -106,31 +108,67 @@ class ChunkEncoder:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)  # without offsets
         return np.array(found[0].ids, dtype="<u4").tobytes()
 
+    def _byte_kinds(self) -> np.ndarray:
+        """The kind of each byte, 0 for those beside which a text is not cut."""
+        kinds = np.zeros(256, np.uint8)
+        kinds[ord(" ")] = _SPACE
+        before, parts = kinds.copy(), self.tokenizer.pre_tokenizer
+        # An apostrophe may belong to the letters after it, and an added token stays whole.
+        marks = [m for m in string.punctuation if m != "'" and not any(m in s for s in self.special)]
+        kinds[[ord(c) for c in string.ascii_letters]] = _LETTER
+        kinds[[ord(m) for m in marks]] = _MARK
+        kinds[ord("\n")] = _LINE_END
+        self.kinds = kinds
+        for m in marks:
+            text = f"ab{m}cd{m}\n\n{m}ef {m}\ngh\n\nij\n"
+            chunks = self._cut([text])[0].to_pylist()
+            if parts is None or [w for c in chunks for w, _ in parts.pre_tokenize_str(c)] != [
+                    w for w, _ in parts.pre_tokenize_str(text)]:
+                return before
+        return kinds
+
+    def _cut(self, texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+        """The chunks of all texts in a row, and where each text's begin and end."""
+        written = pa.array(texts, pa.string())
+        _, offsets, data = written.buffers()
+        ends = np.frombuffer(offsets, np.int32)[:len(texts) + 1]
+        data = data or pa.py_buffer(b"")
+        kinds = self.kinds[np.frombuffer(data, np.uint8)[:ends[-1]]]
+        before, here = kinds[:-1], kinds[1:]
+        cut = np.ones(len(kinds) + 1, bool)
+        cut[1:-1] = (here == _SPACE) | (before != here) & (before != 0) & (before != _SPACE) & (here != 0)
+        # The last line end before a word of the same text stands alone; those before it form one run.
+        alone = (here[:-1] == _LINE_END) & ((here[1:] == _LETTER) | (here[1:] == _MARK))
+        alone[ends[(ends > 1) & (ends < len(kinds))] - 2] = False
+        cut[1:-2] |= alone
+        cut[ends] = True
+        cuts = np.flatnonzero(cut).astype(np.int32)
+        return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), np.searchsorted(cuts, ends)
+
     def _piece(self, piece: str) -> bytes:
-        shown = piece if piece.isascii() and piece[0] != " " else piece.encode().decode("latin-1").translate(_SHOWN)
+        shown = piece.replace(" ", _SHOWN[32]) if piece.isascii() else piece.encode().decode("latin-1").translate(_SHOWN)
         return array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
 
     def _word(self, word: str, marks: str) -> bytes:
         """A word and the punctuation after it are separate to the tokenizer, so its merges run on each alone."""
         if self.lowers:
             word = word.lower()
+        if not self.keeps_space:
+            word = word.lstrip(" ")
         return self._piece(word) + self._piece(marks) if marks else self._piece(word)
 
     def _learn(self, chunks: list[str]) -> None:
-        plain, written = [], []
+        plain = []
         for c in chunks:
-            # Only the first chunk of a text has no space before it; it is marked by a zero.
-            text = c if not self.keeps_space else c[1:] if c[:1] == "\0" else " " + c
-            words = [_WORD.fullmatch(line) for line in text.split("\n")] if self.splits_words else [None]
-            if all(words):
-                self.cache[c] = self.line_end.join(self._word(*word.groups()) for word in words)
-            elif any(s in text for s in self.special):
-                self.cache[c] = self._whole(text)
+            word = _WORD.fullmatch(c) if self.splits_words else None
+            if word:
+                self.cache[c] = self._word(*word.groups())
+            elif any(s in c for s in self.special):
+                self.cache[c] = self._whole(c)
             else:
                 plain.append(c)
-                written.append(text)
         if plain:
-            ids = np.frombuffer(self._whole(self.mark.join(written)), dtype="<u4")
+            ids = np.frombuffer(self._whole(self.mark.join(plain)), dtype="<u4")
             cuts = np.flatnonzero(ids == self.mark_id)
             raw = ids.tobytes()
             starts, ends = [0, *((cuts + 1) * 4).tolist()], [*(cuts * 4).tolist(), len(raw)]
@@ -139,16 +177,15 @@ class ChunkEncoder:
     def encode(self, texts: Iterable[str | None], block: int = 8_000_000) -> Iterable[bytes]:
         """The ids of each text in turn; a null text has none. About ``block`` characters are encoded at a time."""
         for some in _blocks([t or "" for t in texts], block):
-            undivided = {k for k, t in enumerate(some) if self.keeps_space and ("\0" in t or _RUN.search(t))}
-            first = "\0" if self.keeps_space else ""
-            chunks = pc.split_pattern(pa.array(["" if k in undivided else first + t for k, t in enumerate(some)]), " ")
-            places = chunks.values.dictionary_encode()
+            undivided = {k for k, t in enumerate(some) if self.keeps_space and _RUN.search(t)}
+            chunks, bounds = self._cut(["" if k in undivided else t for k, t in enumerate(some)])
+            places = chunks.dictionary_encode()
             distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
             missing = [c for c in distinct if c not in self.cache]
             self._learn(missing)
             found = list(map(self.cache.__getitem__, distinct))
             self._forget(missing)
-            ids, ends = _gathered(found, places.indices.to_numpy(), chunks.offsets.to_numpy())
+            ids, ends = _gathered(found, places.indices.to_numpy(), bounds)
             for k, (start, end) in enumerate(zip(ends.tolist(), ends[1:].tolist())):
                 yield self._whole(some[k]) if k in undivided else ids[start:end].tobytes()
 

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,18 @@ def test_chunked_encoding_equals_the_library(rows):
             assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_encoder_learns_a_word_once_whatever_follows_it():
+    made_up = ["".join(p) for p in product("bdg", "aeo", "lmn", "iu")]
+    ends = ["", ",", ".", "?!", ")\n", ".\n\n"]
+    texts = ["".join(f" {w}{end}" for w in made_up) for end in ends] + ["end\n\n", "Next\nline\n\n(a)", "\n\n", "b"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = tokenizer_path(name)
+        whole, encoder = Tokenizer.from_file(path), ChunkEncoder(path)
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(encoder.cache) < len(made_up) + 20
+
+
 def test_encoder_memory_is_bounded():
     # Indented lines, made up like source code: each text is one chunk.
     texts = [f"if x{i}:\n" + "".join(f"        y{i * k} = {k}\n" for k in range(100)) for i in range(200)]
